@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorframe.operators import snapshots
 from factorframe.operators.scoring import reconstruction_error
-from factorframe.plans.models import EXPORT_EPOCH, EXPORT_PREFIX, factor_lines
+from factorframe.plans.models import EXPORT_EPOCH, EXPORT_PREFIX, factor_lines, model_sql as _model_sql
 from factorframe.sources import rating_text
 from factorframe.sources.factor_text import file_vectors, load_model
 from factorframe.sources.tables import read_observations, read_table
@@ -92,3 +92,96 @@ def score_saved_model_files(spark: SparkSession, tables_dir: str,
     """The evaluator's error of one saved model against the rating drops."""
     W, H = load_model(factor_lines(spark, tables_dir), prefix, epoch)
     return reconstruction_error(text_observations(spark, tables_dir), W, H)
+
+
+from factorframe.sources.factor_text import DOUBLE_PATTERN as _DOUBLE, FILE_PATTERN as _FILE
+from factorframe.sources.rating_text import INTEGER_PATTERN as _INT
+
+#: Reference SQL (DuckDB, over the tables as views) of the reports above.
+CLASSIFIED_LINES_SQL = rf"""
+t AS (SELECT file_name, line_no, line, regexp_replace(line, '\r$', '') AS txt FROM rating_lines),
+f AS (SELECT *, string_split(txt, ',') AS fs FROM t),
+g AS (
+  SELECT *, regexp_replace(fs[1], '^\s+|\s+$', '', 'g') AS a,
+         regexp_replace(fs[2], '^\s+|\s+$', '', 'g') AS b,
+         regexp_replace(fs[3], '^\s+|\s+$', '', 'g') AS c
+  FROM f),
+classified AS (
+  SELECT *, CASE
+    WHEN regexp_matches(txt, '^\s*$') THEN 'blank'
+    WHEN len(fs) < 3 THEN 'fields'
+    WHEN NOT (regexp_matches(a, '{_INT}') AND regexp_matches(b, '{_INT}')
+              AND regexp_matches(c, '{_INT}'))
+         OR TRY_CAST(a AS BIGINT) IS NULL OR TRY_CAST(b AS BIGINT) IS NULL THEN 'number'
+    WHEN TRY_CAST(a AS BIGINT) < 1 OR TRY_CAST(b AS BIGINT) < 1 THEN 'id'
+  END AS reason
+  FROM g)"""
+
+PARSE_RATING_LINES_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
+SELECT file_name, line_no, TRY_CAST(a AS BIGINT) - 1 AS row_id, TRY_CAST(b AS BIGINT) - 1 AS col_id,
+       TRY_CAST(c AS DOUBLE) AS value
+FROM classified WHERE reason IS NULL"""
+
+RATING_LINES_QUALITY_REPORT_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_good,
+       count(*) FILTER (WHERE reason = 'blank') AS n_blank,
+       count(*) FILTER (WHERE reason = 'fields') AS n_fields,
+       count(*) FILTER (WHERE reason = 'number') AS n_number,
+       count(*) FILTER (WHERE reason = 'id') AS n_id
+FROM classified GROUP BY file_name"""
+
+FILE_STATS_SQL = rf"""
+fl AS (
+  SELECT file_name, line_no,
+         regexp_extract(file_name, '{_FILE}', 1) AS prefix,
+         regexp_extract(file_name, '{_FILE}', 2) AS side,
+         CAST(regexp_extract(file_name, '{_FILE}', 3) AS INTEGER) AS epoch,
+         string_split(regexp_replace(line, '\r$', ''), ',') AS fs
+  FROM factor_lines WHERE regexp_matches(file_name, '{_FILE}')),
+vals AS (
+  SELECT *, list_transform(fs, lambda s: CASE WHEN regexp_matches(regexp_replace(s, '^\s+|\s+$', '', 'g'),
+                                                               '{_DOUBLE}')
+                                          THEN TRY_CAST(regexp_replace(s, '^\s+|\s+$', '', 'g') AS DOUBLE)
+                                     END) AS v
+  FROM fl),
+stats AS (
+  SELECT prefix, side, epoch, count(*) AS n_lines,
+         CAST(min(len(v)) AS INTEGER) AS min_fields, CAST(max(len(v)) AS INTEGER) AS max_fields,
+         CAST(sum(len(list_filter(v, lambda x: x IS NULL))) AS BIGINT) AS n_bad_fields,
+         CAST(sum(len(list_filter(v, lambda x: isnan(x) OR isinf(x)))) AS BIGINT) AS n_nonfinite,
+         count(*) FILTER (WHERE list_bool_and(list_transform(v, lambda x: coalesce(x = 0, false))))
+           AS n_zero_lines
+  FROM vals GROUP BY prefix, side, epoch)"""
+
+VALIDATE_SAVED_FACTORS_SQL = f"""WITH {FILE_STATS_SQL}
+SELECT *, min_fields = max_fields AND n_bad_fields = 0 AS readable FROM stats"""
+
+SNAPSHOT_INVENTORY_SQL = f"""WITH {FILE_STATS_SQL},
+files AS (
+  SELECT prefix, side, epoch, min_fields = max_fields AND n_bad_fields = 0 AS ok,
+         CASE WHEN side = 'W' THEN min_fields ELSE n_lines END AS rnk
+  FROM stats),
+epochs AS (SELECT prefix, unnest(range(0, max(epoch) + 1)) AS epoch FROM files GROUP BY prefix),
+inv AS (
+  SELECT e.prefix, CAST(e.epoch AS INTEGER) AS epoch, w.ok IS NOT NULL AS has_w,
+         h.ok IS NOT NULL AS has_h,
+         coalesce(w.ok AND h.ok AND w.rnk = h.rnk, false) AS usable
+  FROM epochs e
+  LEFT JOIN files w ON w.prefix = e.prefix AND w.epoch = e.epoch AND w.side = 'W'
+  LEFT JOIN files h ON h.prefix = e.prefix AND h.epoch = e.epoch AND h.side = 'H')
+SELECT *, bool_and(usable) OVER (PARTITION BY prefix ORDER BY epoch
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS reported
+FROM inv"""
+
+SCORE_SAVED_MODEL_FILES_SQL = f"""WITH {CLASSIFIED_LINES_SQL},
+obs AS (SELECT TRY_CAST(a AS BIGINT) - 1 AS row_id, TRY_CAST(b AS BIGINT) - 1 AS col_id,
+               TRY_CAST(c AS DOUBLE) AS value FROM classified WHERE reason IS NULL),
+{_model_sql(EXPORT_PREFIX, EXPORT_EPOCH)},
+cell_sum AS (SELECT row_id, col_id, sum(value) AS v, count(*) AS m FROM obs GROUP BY ALL),
+cell_pred AS (
+  SELECT c.row_id, c.col_id, sum(w.x * h.x) AS prediction
+  FROM cell_sum c JOIN w ON w.id = c.row_id JOIN h ON h.id = c.col_id AND h.k = w.k
+  GROUP BY c.row_id, c.col_id)
+SELECT CAST(sum(m) AS BIGINT) AS n_entries, count(*) AS n_cells,
+       sum(m * (v - coalesce(p.prediction, 0.0)) * (v - coalesce(p.prediction, 0.0))) / sum(m) AS mse
+FROM cell_sum LEFT JOIN cell_pred p USING (row_id, col_id)"""

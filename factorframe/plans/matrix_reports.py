@@ -72,3 +72,74 @@ def init_factors(spark: SparkSession, tables_dir: str, rank: int = 10, seed: int
 def ratings_current_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest rating per viewer and title, with how many rows the pair had."""
     return current_ratings(read_table(spark, tables_dir, "ratings"))
+
+
+#: Reference SQL (DuckDB, over the tables as views) of the reports above.
+OBSERVATIONS_SQL = """
+obs AS (
+  SELECT viewer_id - 1 AS row_id, title_id - 1 AS col_id, CAST(rating AS DOUBLE) AS value
+  FROM ratings WHERE rating IS NOT NULL)"""
+
+MATRIX_SHAPE_SQL = f"""WITH {OBSERVATIONS_SQL}
+SELECT max(row_id) + 1 AS n_rows, max(col_id) + 1 AS n_cols, count(*) AS n_entries FROM obs"""
+
+ROW_DEGREES_SQL = f"""WITH {OBSERVATIONS_SQL}
+SELECT row_id AS id, count(*) AS degree FROM obs GROUP BY row_id"""
+
+COL_DEGREES_SQL = f"""WITH {OBSERVATIONS_SQL}
+SELECT col_id AS id, count(*) AS degree FROM obs GROUP BY col_id"""
+
+COALESCE_CELLS_SQL = f"""WITH {OBSERVATIONS_SQL}
+SELECT row_id, col_id, sum(value) AS value, count(*) AS multiplicity FROM obs GROUP BY row_id, col_id"""
+
+BLOCKED_SQL = """
+shape AS (SELECT max(row_id) + 1 AS n, max(col_id) + 1 AS m FROM obs),
+blocked AS (
+  SELECT row_id, col_id, value,
+         CAST(row_id // ((n + 2) // 3) AS INTEGER) AS row_block,
+         CAST(col_id // ((m + 2) // 3) AS INTEGER) AS col_block
+  FROM obs, shape)"""
+
+ASSIGN_BLOCKS_SQL = f"""WITH {OBSERVATIONS_SQL}, {BLOCKED_SQL}
+SELECT row_id, col_id, value, row_block, col_block,
+       CAST(((row_block - col_block) % 3 + 3) % 3 AS INTEGER) AS stratum
+FROM blocked"""
+
+STRATUM_OBSERVATIONS_SQL = f"""WITH {OBSERVATIONS_SQL}, {BLOCKED_SQL}
+SELECT row_id, col_id, value, row_block, col_block FROM blocked
+WHERE (col_block + 1) % 3 = row_block"""
+
+BLOCK_LOAD_PROFILE_SQL = f"""WITH {OBSERVATIONS_SQL},
+shape AS (SELECT max(row_id) + 1 AS n, max(col_id) + 1 AS m FROM obs),
+ds AS (SELECT * FROM (VALUES (2), (3), (4)) t(d)),
+grid AS (
+  SELECT d, r.range AS row_block, c.range AS col_block
+  FROM ds, LATERAL range(d) r, LATERAL range(d) c),
+tagged AS (
+  SELECT d, row_id, col_id, row_id // ((n + d - 1) // d) AS row_block,
+         col_id // ((m + d - 1) // d) AS col_block
+  FROM obs, shape, ds),
+counts AS (
+  SELECT d, row_block, col_block, count(*) AS n_entries,
+         count(DISTINCT row_id) AS n_row_ids, count(DISTINCT col_id) AS n_col_ids
+  FROM tagged GROUP BY d, row_block, col_block)
+SELECT CAST(g.d AS INTEGER) AS d, CAST(g.row_block AS INTEGER) AS row_block,
+       CAST(g.col_block AS INTEGER) AS col_block,
+       CAST(((g.row_block - g.col_block) % g.d + g.d) % g.d AS INTEGER) AS stratum,
+       coalesce(n_entries, 0) AS n_entries, coalesce(n_row_ids, 0) AS n_row_ids,
+       coalesce(n_col_ids, 0) AS n_col_ids
+FROM grid g LEFT JOIN counts USING (d, row_block, col_block)"""
+
+BASELINE_RMSE_SQL = f"""WITH {OBSERVATIONS_SQL}
+SELECT count(*) AS n_entries, avg(value) AS mean_value, sqrt(avg(value * value)) AS rmse_zero,
+       sqrt(var_pop(value)) AS rmse_mean
+FROM obs"""
+
+RATINGS_CURRENT_CELLS_SQL = """
+SELECT viewer_id, title_id, rating, rated_at, ingested_at, n_rows FROM (
+  SELECT viewer_id, title_id, rating, rated_at, ingested_at,
+         count(*) OVER (PARTITION BY viewer_id, title_id) AS n_rows,
+         row_number() OVER (PARTITION BY viewer_id, title_id
+                            ORDER BY rated_at DESC, ingested_at DESC, rating DESC) AS pick
+  FROM ratings WHERE rating IS NOT NULL)
+WHERE pick = 1"""

@@ -117,3 +117,99 @@ def warm_start_factors(spark: SparkSession, tables_dir: str, rank: int = 10,
     W, H = serving_model(spark, tables_dir)
     ids = observed_ids(read_observations(spark, tables_dir))
     return _warm(ids, as_factors(W, H), rank, seed)
+
+
+from factorframe.plans.models import model_sql as _model_sql
+from factorframe.plans.matrix_reports import OBSERVATIONS_SQL as _OBS
+
+#: Reference SQL (DuckDB, over the tables as views) of the reports above.
+#: ``cell_pred(row_id, col_id, prediction)`` covers observed cells with both vectors.
+_CELL_PRED = f"""{_model_sql()},
+cells AS (SELECT DISTINCT row_id, col_id FROM obs),
+cell_pred AS (
+  SELECT c.row_id, c.col_id, sum(w.x * h.x) AS prediction
+  FROM cells c JOIN w ON w.id = c.row_id JOIN h ON h.id = c.col_id AND h.k = w.k
+  GROUP BY c.row_id, c.col_id),
+scored AS (
+  SELECT obs.*, coalesce(p.prediction, 0.0) AS prediction,
+         obs.value - coalesce(p.prediction, 0.0) AS residual
+  FROM obs LEFT JOIN cell_pred p USING (row_id, col_id))"""
+
+PREDICT_CELLS_SQL = f"""WITH {_model_sql()},
+probes AS (SELECT probe_id, viewer_id, title_id FROM probe_cells),
+pred AS (
+  SELECT p.probe_id, sum(w.x * h.x) AS prediction
+  FROM probes p JOIN w ON w.id = p.viewer_id - 1 JOIN h ON h.id = p.title_id - 1 AND h.k = w.k
+  GROUP BY p.probe_id)
+SELECT probe_id, viewer_id, title_id, coalesce(prediction, 0.0) AS prediction
+FROM probes LEFT JOIN pred USING (probe_id)"""
+
+TRAINING_LOSS_SQL = f"""WITH {_OBS}, {_CELL_PRED}
+SELECT count(*) AS n_entries, sum(residual * residual) AS nzsl,
+       sqrt(sum(residual * residual) / count(*)) AS rmse
+FROM scored"""
+
+RECONSTRUCTION_ERROR_SQL = f"""WITH {_OBS}, {_CELL_PRED},
+cell_sum AS (SELECT row_id, col_id, sum(value) AS v, count(*) AS m FROM obs GROUP BY ALL)
+SELECT CAST(sum(m) AS BIGINT) AS n_entries, count(*) AS n_cells,
+       sum(m * (v - coalesce(p.prediction, 0.0)) * (v - coalesce(p.prediction, 0.0))) / sum(m) AS mse
+FROM cell_sum LEFT JOIN cell_pred p USING (row_id, col_id)"""
+
+RATING_RESIDUALS_SQL = f"""WITH
+obs AS (
+  SELECT viewer_id - 1 AS row_id, title_id - 1 AS col_id, CAST(rating AS DOUBLE) AS value,
+         viewer_id, title_id, rated_at
+  FROM ratings WHERE rating IS NOT NULL), {_CELL_PRED}
+SELECT viewer_id, title_id, rated_at, value, prediction, residual FROM scored"""
+
+PER_VIEWER_ERROR_SQL = f"""WITH {_OBS}, {_CELL_PRED}
+SELECT row_id + 1 AS viewer_id, count(*) AS n_entries, sum(residual * residual) AS nzsl,
+       sqrt(sum(residual * residual) / count(*)) AS rmse
+FROM scored GROUP BY row_id"""
+
+PER_TITLE_ERROR_SQL = f"""WITH {_OBS}, {_CELL_PRED}
+SELECT col_id + 1 AS title_id, count(*) AS n_entries, sum(residual * residual) AS nzsl,
+       sqrt(sum(residual * residual) / count(*)) AS rmse
+FROM scored GROUP BY col_id"""
+
+ERROR_BY_DEGREE_BUCKET_SQL = f"""WITH {_OBS}, {_CELL_PRED},
+per_viewer AS (
+  SELECT row_id, count(*) AS n, sum(residual * residual) AS sse FROM scored GROUP BY row_id)
+SELECT CAST(floor(log2(n)) AS INTEGER) AS bucket, count(*) AS n_viewers,
+       CAST(sum(n) AS BIGINT) AS n_entries, sqrt(sum(sse) / sum(n)) AS rmse
+FROM per_viewer GROUP BY 1"""
+
+PROBE_COVERAGE_SQL = f"""WITH {_model_sql()},
+wv AS (SELECT id FROM w GROUP BY id HAVING bool_or(x <> 0)),
+hv AS (SELECT id FROM h GROUP BY id HAVING bool_or(x <> 0)),
+p AS (
+  SELECT viewer_id, title_id,
+         viewer_id - 1 IN (SELECT id FROM wv) AS r, title_id - 1 IN (SELECT id FROM hv) AS c
+  FROM probe_cells)
+SELECT count(*) AS n_probes, count(DISTINCT (viewer_id, title_id)) AS n_pairs,
+       count(*) FILTER (WHERE r) AS with_row, count(*) FILTER (WHERE c) AS with_col,
+       count(*) FILTER (WHERE r AND c) AS with_both
+FROM p"""
+
+RECONSTRUCT_DENSE_SQL = f"""WITH {_model_sql()},
+rows_ AS (SELECT DISTINCT id FROM w),
+cols_ AS (SELECT DISTINCT id FROM h),
+pred AS (SELECT w.id AS row_id, h.id AS col_id, sum(w.x * h.x) AS prediction
+         FROM w JOIN h ON w.k = h.k GROUP BY ALL)
+SELECT r.id AS row_id, c.id AS col_id, coalesce(prediction, 0.0) AS prediction
+FROM rows_ r CROSS JOIN cols_ c LEFT JOIN pred ON pred.row_id = r.id AND pred.col_id = c.id"""
+
+MERGE_FACTORS_SQL = f"""WITH
+base AS (
+  SELECT line_no - 1 AS id,
+         list_transform(string_split(line, ','), lambda s: CAST(trim(s) AS DOUBLE)) AS f
+  FROM factor_lines WHERE file_name = '{SERVING_PREFIX}W_{SERVING_EPOCH}.csv'),
+upd AS (
+  SELECT * FROM (
+    SELECT line_no - 1 AS id,
+           list_transform(string_split(line, ','), lambda s: CAST(trim(s) AS DOUBLE)) AS f
+    FROM factor_lines WHERE file_name = '{RETRY_PREFIX}W_0.csv')
+  WHERE NOT list_bool_and(list_transform(f, lambda x: x = 0)))
+SELECT coalesce(upd.id, base.id) AS id, coalesce(upd.f, base.f) AS factors,
+       upd.id IS NOT NULL AS from_update
+FROM base FULL JOIN upd ON base.id = upd.id"""

@@ -57,3 +57,36 @@ def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten nearest titles by cosine, scoring only the nearest clusters of titles."""
     return _similar(spark, tables_dir, PROBE_FRACTION)
+
+
+from factorframe.plans.models import model_sql as _model_sql
+
+#: Reference SQL (DuckDB, over the tables as views): every pair scored, then ranked.
+TOP_K_RECOMMENDATIONS_SQL = f"""WITH {_model_sql()},
+wv AS (SELECT id FROM w GROUP BY id HAVING bool_or(x <> 0)),
+hv AS (SELECT id FROM h WHERE id + 1 IN (SELECT title_id FROM titles)
+       GROUP BY id HAVING bool_or(x <> 0)),
+seen AS (SELECT DISTINCT viewer_id - 1 AS row_id, title_id - 1 AS col_id FROM ratings),
+pred AS (
+  SELECT w.id AS row_id, h.id AS col_id, sum(w.x * h.x) AS prediction
+  FROM w JOIN h ON w.k = h.k
+  WHERE w.id IN (SELECT id FROM wv) AND h.id IN (SELECT id FROM hv)
+  GROUP BY w.id, h.id),
+cand AS (SELECT * FROM pred ANTI JOIN seen USING (row_id, col_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY prediction DESC, col_id) AS rnk
+           FROM cand)
+SELECT row_id + 1 AS viewer_id, CAST(rnk AS INTEGER) AS rank, col_id + 1 AS title_id, prediction
+FROM ranked WHERE rnk <= 10"""
+
+SIMILAR_TITLES_SQL = f"""WITH {_model_sql()},
+hv AS (SELECT id FROM h WHERE id + 1 IN (SELECT title_id FROM titles)
+       GROUP BY id HAVING bool_or(x <> 0) AND NOT bool_or(isnan(x) OR isinf(x))),
+hh AS (SELECT * FROM h WHERE id IN (SELECT id FROM hv)),
+norms AS (SELECT id, sqrt(sum(x * x)) AS n FROM hh GROUP BY id),
+dots AS (SELECT a.id AS a, b.id AS b, sum(a.x * b.x) AS d FROM hh a JOIN hh b ON a.k = b.k AND a.id <> b.id
+         GROUP BY a.id, b.id),
+sim AS (SELECT a, b, d / (na.n * nb.n) AS similarity FROM dots
+        JOIN norms na ON na.id = a JOIN norms nb ON nb.id = b),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS rnk FROM sim)
+SELECT a + 1 AS title_id, CAST(rnk AS INTEGER) AS rank, b + 1 AS other_title_id, similarity
+FROM ranked WHERE rnk <= 10"""

@@ -45,7 +45,7 @@ def with_file_keys(lines: DataFrame) -> DataFrame:
 
 def parse_fields(lines: DataFrame) -> DataFrame:
     """Adds ``values array<double>`` (null where a field does not read as a double)."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.split(text, ",", -1)
     value = lambda f: F.when(strip(f).rlike(DOUBLE_PATTERN), strip(f).try_cast("double"))
     return lines.withColumn("values", F.transform(fields, value))

@@ -58,7 +58,7 @@ def read_lines(spark: SparkSession, path: str | list[str], as_one_file: bool = F
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each line with its parsed fields and the reason it is bad (null when good)."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.split(text, ",", -1)
     f0, f1, f2 = (strip(F.get(F.col("_fields"), i)) for i in range(3))
     is_int = lambda c: c.rlike(INTEGER_PATTERN)
