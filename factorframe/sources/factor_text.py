@@ -94,6 +94,17 @@ def file_vectors(lines: DataFrame, readable_only: bool = True) -> DataFrame:
     return w.unionByName(h)
 
 
+def read_factor_file(spark, path: str, side: str) -> DataFrame:
+    """Vectors ``id, factors`` of one dense text matrix (a file or an ordered folder of parts).
+
+    ``side`` is ``'W'`` (one line per id) or ``'H'`` (one line per component).
+    """
+    from factorframe.sources.rating_text import read_lines
+    lines = read_lines(spark, path, as_one_file=True).select(
+        F.lit(model_file("", side, 0)).alias("file_name"), "line_no", "line")
+    return file_vectors(lines, readable_only=False).select("id", "factors")
+
+
 def load_model(lines: DataFrame, prefix: str, epoch: int) -> tuple[DataFrame, DataFrame]:
     """``(W, H)`` of one saved epoch, each ``id long, factors array<double>``.
 

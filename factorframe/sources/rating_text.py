@@ -34,7 +34,7 @@ def read_lines(spark: SparkSession, path: str | list[str], as_one_file: bool = F
     and ``file_name`` is the given path.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = (spark.read.text(paths)
+    raw = (spark.read.option("recursiveFileLookup", "true").text(paths)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("split_start"),
