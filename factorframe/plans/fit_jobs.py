@@ -116,7 +116,8 @@ def run_requests(spark: SparkSession, requests: DataFrame, ratings: DataFrame, o
     Each request is a full distributed fit; a few run concurrently so their
     short stages overlap. Requests without a seed use seed 0; a side without
     an output path is not written. Returns one row per valid request with its
-    final training loss.
+    final training loss, or status ``diverged`` (and no files) when its
+    factors became non-finite.
     """
     valid = validate_requests(requests).where("valid").orderBy("request_id").collect()
     obs = observations(ratings, "ingested_at", "rated_at")
@@ -127,20 +128,25 @@ def run_requests(spark: SparkSession, requests: DataFrame, ratings: DataFrame, o
                      w_path=f"{out_root}/{r['w_path']}" if r["w_path"] else None,
                      h_path=f"{out_root}/{r['h_path']}" if r["h_path"] else None,
                      seed=int(r["seed"] or 0), init_mean=0.5, track_loss=False)
-        res = run_fit(spark, job, obs=obs)
+        head = (r["request_id"], job.rank, job.blocks, job.epochs, job.beta, job.reg)
+        try:
+            res = run_fit(spark, job, obs=obs)
+        except Exception as err:
+            if "diverged" not in str(err):
+                raise
+            return (*head, None, None, "diverged", None, None, None)
         from factorframe.operators.factors import split_factors
         from factorframe.operators.scoring import training_loss
         W, H = split_factors(res.factors)
         loss = training_loss(obs, W, H).first()
-        return (r["request_id"], job.rank, job.blocks, job.epochs, job.beta, job.reg,
-                job.w_path, job.h_path, int(loss["n_entries"]), float(loss["nzsl"]),
-                float(loss["rmse"]))
+        return (*head, job.w_path, job.h_path, "fitted", int(loss["n_entries"]),
+                float(loss["nzsl"]), float(loss["rmse"]))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         rows = list(pool.map(one, valid))
     return spark.createDataFrame(rows, "request_id long, rank int, blocks int, epochs int, "
                                        "beta double, reg double, w_path string, h_path string, "
-                                       "n_entries long, nzsl double, rmse double")
+                                       "status string, n_entries long, nzsl double, rmse double")
 
 
 def parse_args(argv: list[str]) -> FitJob:
