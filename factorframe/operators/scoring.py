@@ -78,7 +78,7 @@ def reconstruction_error(obs: DataFrame, W: DataFrame, H: DataFrame) -> DataFram
 
 
 def keyed_squared_error(cells: DataFrame, vectors: DataFrame, keys: list[str],
-                        weight: str | None = None) -> DataFrame:
+                        weight: str | None = None, base: float | None = None) -> DataFrame:
     """Weighted squared error of many models at once: ``keys..., sse``.
 
     ``vectors`` holds ``keys..., side ('W'|'H'), id, factors`` for several
@@ -86,6 +86,7 @@ def keyed_squared_error(cells: DataFrame, vectors: DataFrame, keys: list[str],
     that has both of its vectors by two inner equi-joins; a cell missing a
     vector predicts 0, whose squared error is ``value²``, so it is added from a
     single key-independent sum instead of replicating cells per model.
+    ``base``, when known, is that sum (``Σ weight · value²``).
     """
     wcol = F.col(weight) if weight else F.lit(1.0)
     W = vectors.where(F.col("side") == "W").select(*keys, F.col("id").alias("row_id"),
@@ -97,7 +98,8 @@ def keyed_squared_error(cells: DataFrame, vectors: DataFrame, keys: list[str],
     v = F.col("value")
     correction = joined.groupBy(*keys).agg(
         F.sum(wcol * ((v - p) * (v - p) - v * v)).alias("_corr"))
-    base = cells.agg(F.sum(wcol * v * v)).first()[0] or 0.0
+    if base is None:
+        base = cells.agg(F.sum(wcol * v * v)).first()[0] or 0.0
     models = vectors.select(*keys).distinct()
     return (models.join(correction, keys, "left")
             .select(*keys, (F.lit(float(base)) + F.coalesce(F.col("_corr"), F.lit(0.0))).alias("sse")))

@@ -65,11 +65,17 @@ def reported_vectors(lines: DataFrame) -> DataFrame:
     return file_vectors(lines).join(rep, ["prefix", "epoch"], "left_semi")
 
 
+def _totals(obs: DataFrame) -> tuple[int, float]:
+    """Observation count and sum of squared values, in one pass."""
+    row = obs.agg(F.count(F.lit(1)), F.sum(F.col("value") * F.col("value"))).first()
+    return int(row[0]), float(row[1] or 0.0)
+
+
 def loss_curve(obs: DataFrame, lines: DataFrame) -> DataFrame:
     """Training loss of every reported epoch: ``prefix, epoch, n_entries, nzsl, rmse``."""
-    t = obs.count()
+    t, base = _totals(obs)
     sse = keyed_squared_error(obs.select("row_id", "col_id", "value"),
-                              reported_vectors(lines), ["prefix", "epoch"])
+                              reported_vectors(lines), ["prefix", "epoch"], base=base)
     return sse.select("prefix", "epoch", F.lit(t).cast("long").alias("n_entries"),
                       F.col("sse").alias("nzsl"),
                       F.sqrt(F.col("sse") / F.lit(float(t))).alias("rmse"))
@@ -78,9 +84,11 @@ def loss_curve(obs: DataFrame, lines: DataFrame) -> DataFrame:
 def score_epochs(obs: DataFrame, lines: DataFrame) -> DataFrame:
     """Reconstruction error (cells summed, scored once per listing) of every reported epoch."""
     cells = coalesce_cells(obs)
-    t = obs.count()
+    row = cells.agg(F.sum("multiplicity"),
+                    F.sum(F.col("multiplicity") * F.col("value") * F.col("value"))).first()
+    t, base = int(row[0] or 0), float(row[1] or 0.0)
     sse = keyed_squared_error(cells, reported_vectors(lines), ["prefix", "epoch"],
-                              weight="multiplicity")
+                              weight="multiplicity", base=base)
     return sse.select("prefix", "epoch", (F.col("sse") / F.lit(float(t))).alias("mse"))
 
 
