@@ -177,3 +177,26 @@ def test_resume_continues_from_last_complete_epoch(spark, sf0001, scratch):
     from factorframe.sinks.factor_text import read_back
     w_lines = read_back(spark, f"{scratch}/models/k10-d2-b60/W_4.csv").orderBy("line_no").collect()
     assert len(w_lines) >= 1 and all(len(r["line"].split(",")) == 10 for r in w_lines)
+
+
+def test_group_fit_on_tables(spark, sf0001):
+    got = {(r["country"], r["side"], r["id"]): np.array(r["factors"])
+           for r in training_reports.factorize_by_group(spark, sf0001).collect()}
+    ratings = read_table(spark, sf0001, "ratings").where("rating IS NOT NULL").toPandas()
+    viewers = read_table(spark, sf0001, "viewers").toPandas()
+    viewers["country"] = viewers["country"].str.strip().str.upper()
+    rated = ratings.merge(viewers[["viewer_id", "country"]], on="viewer_id", how="left")
+    W, H = load_model(read_table(spark, sf0001, "factor_lines"), "models/k10-d2-b60/", 0)
+    sw = {r["id"]: r["factors"] for r in W.collect()}
+    sh = {r["id"]: r["factors"] for r in H.collect()}
+    want = {}
+    for country, g in rated.groupby(rated["country"].fillna("<none>"), sort=False):
+        g = g.sort_values(["ingested_at", "rated_at", "viewer_id", "title_id", "rating"], kind="stable")
+        rows = [(i - 1, j - 1, float(v)) for i, j, v in zip(g.viewer_id, g.title_id, g.rating)]
+        w, h = dsgd(rows, sw, sh, 10, 1, 1, 0.6, 0.1)
+        key = None if country == "<none>" else country
+        want.update({(key, "W", i): w[i] for i in {r[0] for r in rows}})
+        want.update({(key, "H", j): h[j] for j in {r[1] for r in rows}})
+    assert set(got) == set(want)
+    for k, vec in got.items():
+        np.testing.assert_allclose(vec, want[k], rtol=1e-9, atol=1e-12)
