@@ -15,7 +15,7 @@ import sys
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe.operators.requests import validate_requests
@@ -44,6 +44,7 @@ class FitJob:
     track_loss: bool = False
     snapshot_prefix: str | None = None
     quarantine_path: str | None = None
+    score: bool = False
 
     def config(self) -> SGDConfig:
         return SGDConfig(rank=self.rank, num_blocks=self.blocks, epochs=self.epochs,
@@ -53,29 +54,26 @@ class FitJob:
 
 def read_text_observations(spark: SparkSession, path: str,
                            quarantine_path: str | None = None) -> DataFrame:
-    """Good lines of rating text with their place in the input: ``file_order, line_no``.
+    """Good lines of rating text with their place in the input: ``file_name, line_no``.
 
-    Files are ordered by name; the fit visits observations in that order
-    within each block, as the one-machine trainer reads its file.
+    The fit visits observations in file-name and line order within each
+    block, as the one-machine trainer reads its file.
     """
     good, bad = parse_rating_lines(read_lines(spark, path))
     if quarantine_path:
         bad.write.mode("overwrite").parquet(quarantine_path)
-    files = good.select("file_name").distinct()
-    order = files.withColumn("file_order", F.row_number().over(Window.orderBy("file_name")))
-    return good.join(F.broadcast(order), "file_name").select(
-        "row_id", "col_id", "value", "file_order", "line_no")
+    return good.select("row_id", "col_id", "value", "file_name", "line_no")
 
 
 def run_fit(spark: SparkSession, job: FitJob, obs: DataFrame | None = None):
     """Fit ``job`` and write its factors; returns the :class:`FitResult`.
 
     ``obs`` overrides reading ``job.input_path`` (observations with any order
-    columns of ``file_order, line_no`` or ``ingested_at, rated_at``).
+    columns of ``file_name, line_no`` or ``ingested_at, rated_at``).
     """
     if obs is None:
         obs = read_text_observations(spark, job.input_path, job.quarantine_path)
-    order = [c for c in ("file_order", "line_no", "ingested_at", "rated_at") if c in obs.columns]
+    order = [c for c in ("file_name", "line_no", "ingested_at", "rated_at") if c in obs.columns]
 
     def snapshot(epoch: int, factors: DataFrame) -> None:
         if job.snapshot_prefix:
@@ -163,11 +161,9 @@ def parse_args(argv: list[str]) -> FitJob:
     p.add_argument("--quarantine", help="where to write the bad input lines")
     p.add_argument("--score", action="store_true", help="score the exported factors on the input")
     a = p.parse_args(argv)
-    job = FitJob(a.rank, 1 if a.sequential else a.blocks, a.epochs, a.beta, a.reg, a.input_path,
-                 a.w_path, a.h_path, a.seed, a.init_mean, a.init_std, a.trace_loss,
-                 a.snapshot_prefix, a.quarantine)
-    job.score = a.score
-    return job
+    return FitJob(a.rank, 1 if a.sequential else a.blocks, a.epochs, a.beta, a.reg, a.input_path,
+                  a.w_path, a.h_path, a.seed, a.init_mean, a.init_std, a.trace_loss,
+                  a.snapshot_prefix, a.quarantine, a.score)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -177,7 +173,7 @@ def main(argv: list[str] | None = None) -> int:
     res = run_fit(spark, job)
     for epoch, nzsl, rmse in res.history:
         print(f"epoch {epoch}: nzsl {nzsl:.6f} rmse {rmse:.6f}")
-    if getattr(job, "score", False):
+    if job.score:
         print("reconstruction error:", score_exported(spark, job.input_path, job.w_path,
                                                       job.h_path).first()["mse"])
     return 0

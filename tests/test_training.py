@@ -200,3 +200,26 @@ def test_group_fit_on_tables(spark, sf0001):
     assert set(got) == set(want)
     for k, vec in got.items():
         np.testing.assert_allclose(vec, want[k], rtol=1e-9, atol=1e-12)
+
+
+def test_text_order_follows_files_and_lines(spark, scratch):
+    from factorframe.plans.fit_jobs import FitJob, read_text_observations, run_fit
+    import os
+    folder = os.path.join(scratch, "drops")
+    os.makedirs(folder)
+    # Made-up drops: two files whose lines must be visited in name and line order.
+    files = {"b.csv": ["2,1,4", "1,2,3", "2,2,1"], "a.csv": ["1,1,5", "bad line", "3,2,2"]}
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    job = FitJob(rank=2, blocks=1, epochs=2, beta=0.6, reg=0.1, input_path=folder,
+                 w_path=None, h_path=None, seed=3, init_mean=0.5)
+    got = as_dict(run_fit(spark, job).factors)
+    ordered = [(0, 0, 5.0), (2, 1, 2.0), (1, 0, 4.0), (0, 1, 3.0), (1, 1, 1.0)]
+    start = {k: v for k, v in got.items()}
+    init = as_dict(factorize(spark, read_text_observations(spark, folder),
+                             SGDConfig(rank=2, epochs=0, seed=3, init_mean=0.5)).factors)
+    w, h = dsgd(ordered, {k[1]: init[k] for k in init if k[0] == "W"},
+                {k[1]: init[k] for k in init if k[0] == "H"}, 2, 1, 2, 0.6, 0.1)
+    for (side, i), vec in start.items():
+        np.testing.assert_allclose(vec, (w if side == "W" else h)[i], rtol=1e-12)
