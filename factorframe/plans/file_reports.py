@@ -185,3 +185,107 @@ cell_pred AS (
 SELECT CAST(sum(m) AS BIGINT) AS n_entries, count(*) AS n_cells,
        sum(m * (v - coalesce(p.prediction, 0.0)) * (v - coalesce(p.prediction, 0.0))) / sum(m) AS mse
 FROM cell_sum LEFT JOIN cell_pred p USING (row_id, col_id)"""
+
+#: ``vec(prefix, side, epoch, id, k, x)``: long-form vectors of every readable file.
+VECTORS_SQL = f"""{FILE_STATS_SQL},
+readable AS (SELECT prefix, side, epoch FROM stats
+             WHERE min_fields = max_fields AND n_bad_fields = 0),
+fields AS (
+  SELECT v.prefix, v.side, v.epoch, v.line_no, unnest(v.v) AS x,
+         generate_subscripts(v.v, 1) AS pos
+  FROM vals v JOIN readable USING (prefix, side, epoch)),
+vec AS (
+  SELECT prefix, side, epoch,
+         CASE WHEN side = 'W' THEN line_no - 1 ELSE pos - 1 END AS id,
+         CASE WHEN side = 'W' THEN pos - 1 ELSE line_no - 1 END AS k, x
+  FROM fields)"""
+
+PARSE_FACTOR_LINES_SQL = f"""WITH {VECTORS_SQL}
+SELECT prefix, side, epoch, id, list(x ORDER BY k) AS factors FROM vec
+GROUP BY prefix, side, epoch, id"""
+
+FACTOR_NORM_SUMMARY_SQL = f"""WITH {VECTORS_SQL},
+per AS (
+  SELECT prefix, side, epoch, id, bool_and(x = 0) AS zero, bool_or(isnan(x) OR isinf(x)) AS bad,
+         sqrt(sum(x * x)) AS norm
+  FROM vec GROUP BY prefix, side, epoch, id)
+SELECT prefix, side, epoch, count(*) AS n_vectors, count(*) FILTER (WHERE zero) AS n_zero,
+       count(*) FILTER (WHERE bad) AS n_nonfinite,
+       avg(norm) FILTER (WHERE NOT zero AND NOT bad) AS mean_norm,
+       max(norm) FILTER (WHERE NOT zero AND NOT bad) AS max_norm
+FROM per GROUP BY prefix, side, epoch"""
+
+SNAPSHOT_FACTOR_DRIFT_SQL = f"""WITH {VECTORS_SQL},
+ranks AS (
+  SELECT prefix, side, epoch, CASE WHEN side = 'W' THEN min_fields ELSE n_lines END AS r
+  FROM stats WHERE min_fields = max_fields AND n_bad_fields = 0),
+pairs AS (
+  SELECT a.prefix, a.side, a.epoch FROM ranks a
+  JOIN ranks b ON a.prefix = b.prefix AND a.side = b.side AND b.epoch = a.epoch - 1 AND a.r = b.r),
+dist AS (
+  SELECT c.prefix, c.side, c.epoch, c.id, sqrt(sum((c.x - p.x) * (c.x - p.x))) AS d
+  FROM vec c JOIN pairs USING (prefix, side, epoch)
+  JOIN vec p ON p.prefix = c.prefix AND p.side = c.side AND p.epoch = c.epoch - 1
+            AND p.id = c.id AND p.k = c.k
+  GROUP BY c.prefix, c.side, c.epoch, c.id)
+SELECT prefix, side, epoch, count(*) AS n_ids, avg(d) AS mean_shift, max(d) AS max_shift
+FROM dist GROUP BY prefix, side, epoch"""
+
+_REPORTED_VECTORS_SQL = f"""{VECTORS_SQL},
+files AS (
+  SELECT prefix, side, epoch, min_fields = max_fields AND n_bad_fields = 0 AS ok,
+         CASE WHEN side = 'W' THEN min_fields ELSE n_lines END AS rnk
+  FROM stats),
+epochs AS (SELECT prefix, unnest(range(0, max(epoch) + 1)) AS epoch FROM files GROUP BY prefix),
+inv AS (
+  SELECT e.prefix, e.epoch, coalesce(w.ok AND h.ok AND w.rnk = h.rnk, false) AS usable
+  FROM epochs e
+  LEFT JOIN files w ON w.prefix = e.prefix AND w.epoch = e.epoch AND w.side = 'W'
+  LEFT JOIN files h ON h.prefix = e.prefix AND h.epoch = e.epoch AND h.side = 'H'),
+reported AS (
+  SELECT prefix, epoch FROM (
+    SELECT *, bool_and(usable) OVER (PARTITION BY prefix ORDER BY epoch
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rep
+    FROM inv) WHERE rep),
+rvec AS (SELECT vec.* FROM vec JOIN reported USING (prefix, epoch))"""
+
+
+def _snapshot_error_sql(obs_sql: str, mean: bool) -> str:
+    """Squared error of every reported epoch; with ``mean``, cells are summed and scored per listing."""
+    if mean:
+        cells = "cells AS (SELECT row_id, col_id, sum(value) AS value, count(*) AS m FROM obs GROUP BY ALL)"
+    else:
+        cells = "cells AS (SELECT row_id, col_id, value, 1 AS m FROM obs)"
+    return f"""WITH {obs_sql}, {_REPORTED_VECTORS_SQL}, {cells},
+keys AS (SELECT DISTINCT row_id, col_id FROM cells),
+pred AS (
+  SELECT w.prefix, w.epoch, c.row_id, c.col_id, sum(w.x * h.x) AS p
+  FROM keys c JOIN rvec w ON w.side = 'W' AND w.id = c.row_id
+  JOIN rvec h ON h.side = 'H' AND h.prefix = w.prefix AND h.epoch = w.epoch
+              AND h.id = c.col_id AND h.k = w.k
+  GROUP BY ALL),
+scored AS (
+  SELECT r.prefix, CAST(r.epoch AS INTEGER) AS epoch, c.m,
+         c.value - coalesce(pred.p, 0.0) AS e
+  FROM reported r CROSS JOIN cells c
+  LEFT JOIN pred ON pred.prefix = r.prefix AND pred.epoch = r.epoch
+                AND pred.row_id = c.row_id AND pred.col_id = c.col_id)"""
+
+
+_RATING_OBS_SQL = """
+obs AS (
+  SELECT viewer_id - 1 AS row_id, title_id - 1 AS col_id, CAST(rating AS DOUBLE) AS value
+  FROM ratings WHERE rating IS NOT NULL)"""
+_TEXT_OBS_SQL = f"""{CLASSIFIED_LINES_SQL},
+obs AS (SELECT TRY_CAST(a AS BIGINT) - 1 AS row_id, TRY_CAST(b AS BIGINT) - 1 AS col_id,
+               TRY_CAST(c AS DOUBLE) AS value FROM classified WHERE reason IS NULL)"""
+
+SNAPSHOT_LOSS_CURVE_SQL = _snapshot_error_sql(_RATING_OBS_SQL, mean=False) + """
+SELECT prefix, epoch, count(*) AS n_entries, sum(e * e) AS nzsl, sqrt(sum(e * e) / count(*)) AS rmse
+FROM scored GROUP BY prefix, epoch"""
+
+SCORE_SNAPSHOTS_SQL = _snapshot_error_sql(_RATING_OBS_SQL, mean=True) + """
+SELECT prefix, epoch, sum(m * e * e) / sum(m) AS mse FROM scored GROUP BY prefix, epoch"""
+
+SCORE_SNAPSHOT_FILES_SQL = _snapshot_error_sql(_TEXT_OBS_SQL, mean=True) + """
+SELECT prefix, epoch, sum(m * e * e) / sum(m) AS mse FROM scored GROUP BY prefix, epoch"""
