@@ -111,37 +111,59 @@ def run_requests(spark: SparkSession, requests: DataFrame, ratings: DataFrame, o
                  parallel: int = 4) -> DataFrame:
     """Run every valid request on the ratings, each with its own parameters.
 
-    Each request is a full distributed fit; a few run concurrently so their
-    short stages overlap. Requests without a seed use seed 0; a side without
-    an output path is not written. Returns one row per valid request with its
-    final training loss, or status ``diverged`` (and no files) when its
-    factors became non-finite.
+    Requests with the same number of blocks share one blocking and train
+    together (one cogroup per sub-epoch for all of them); the groups run
+    concurrently so their short stages overlap. Requests without a seed use
+    seed 0; a side without an output path is not written. Returns one row per
+    valid request with its final training loss, or status ``diverged`` (and
+    no files) when its factors stopped being finite.
     """
+    from factorframe.operators.scoring import keyed_squared_error
+    from factorframe.operators.training import SharedBlocksFit
+
     valid = validate_requests(requests).where("valid").orderBy("request_id").collect()
     obs = observations(ratings, "ingested_at", "rated_at")
-
-    def one(r):
-        job = FitJob(rank=r["rank"], blocks=r["blocks"], epochs=r["epochs"], beta=r["beta"],
-                     reg=r["reg"], input_path=r["input_path"],
-                     w_path=f"{out_root}/{r['w_path']}" if r["w_path"] else None,
-                     h_path=f"{out_root}/{r['h_path']}" if r["h_path"] else None,
-                     seed=int(r["seed"] or 0), init_mean=0.5, track_loss=False)
-        head = (r["request_id"], job.rank, job.blocks, job.epochs, job.beta, job.reg)
-        try:
-            res = run_fit(spark, job, obs=obs)
-        except Exception as err:
-            if "diverged" not in str(err):
-                raise
-            return (*head, None, None, "diverged", None, None, None)
-        from factorframe.operators.factors import split_factors
-        from factorframe.operators.scoring import training_loss
-        W, H = split_factors(res.factors)
-        loss = training_loss(obs, W, H).first()
-        return (*head, job.w_path, job.h_path, "fitted", int(loss["n_entries"]),
-                float(loss["nzsl"]), float(loss["rmse"]))
+    by_blocks: dict[int, list] = {}
+    for r in valid:
+        by_blocks.setdefault(int(r["blocks"]), []).append(r)
+
+    def group(rows):
+        cfgs = {int(r["request_id"]): SGDConfig(
+            rank=int(r["rank"]), num_blocks=int(r["blocks"]), epochs=int(r["epochs"]),
+            beta=float(r["beta"]), reg=float(r["reg"]), seed=int(r["seed"] or 0), init_mean=0.5)
+            for r in rows}
+        fit = SharedBlocksFit(spark, obs, cfgs, order_cols=["ingested_at", "rated_at"])
+        factors = fit.run()
+        shape = fit.shape
+        health = {r["model"]: r["ok"] for r in factors.groupBy("model").agg(
+            F.min(F.forall("factors", lambda x: ~F.isnan(x) & (F.abs(x) != float("inf"))).cast("int"))
+            .alias("ok")).collect()}
+        vectors = factors.where(F.col("model").isin([m for m, ok in health.items() if ok]))
+        sse = {r["model"]: r["sse"] for r in keyed_squared_error(
+            obs.select("row_id", "col_id", "value"), vectors, ["model"]).collect()}
+        out = []
+        for r in rows:
+            m = int(r["request_id"])
+            head = (m, int(r["rank"]), int(r["blocks"]), int(r["epochs"]), float(r["beta"]),
+                    float(r["reg"]))
+            if not health.get(m):
+                out.append((*head, None, None, "diverged", None, None, None))
+                continue
+            w_path = f"{out_root}/{r['w_path']}" if r["w_path"] else None
+            h_path = f"{out_root}/{r['h_path']}" if r["h_path"] else None
+            mine = factors.where(F.col("model") == m)
+            if w_path:
+                write_row_factors(spark, mine.where(F.col("side") == "W").select("id", "factors"),
+                                  shape.n_rows, int(r["rank"]), w_path)
+            if h_path:
+                write_col_factors(spark, mine.where(F.col("side") == "H").select("id", "factors"),
+                                  shape.n_cols, int(r["rank"]), h_path)
+            t = shape.n_entries
+            out.append((*head, w_path, h_path, "fitted", t, float(sse[m]), float((sse[m] / t) ** 0.5)))
+        return out
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        rows = list(pool.map(one, valid))
+        rows = [row for part in pool.map(group, by_blocks.values()) for row in part]
     return spark.createDataFrame(rows, "request_id long, rank int, blocks int, epochs int, "
                                        "beta double, reg double, w_path string, h_path string, "
                                        "status string, n_entries long, nzsl double, rmse double")

@@ -223,3 +223,21 @@ def test_text_order_follows_files_and_lines(spark, scratch):
                 {k[1]: init[k] for k in init if k[0] == "H"}, 2, 1, 2, 0.6, 0.1)
     for (side, i), vec in start.items():
         np.testing.assert_allclose(vec, (w if side == "W" else h)[i], rtol=1e-12)
+
+
+def test_shared_fit_equals_separate_fits(spark):
+    from factorframe.operators.training import SharedBlocksFit
+    obs = spark.createDataFrame(small_matrix(), OBS_SCHEMA)
+    cfgs = {1: SGDConfig(rank=2, num_blocks=3, epochs=2, beta=0.6, reg=0.1, seed=1, init_mean=0.5),
+            2: SGDConfig(rank=3, num_blocks=3, epochs=1, beta=0.5, reg=0.0, seed=2, init_mean=0.5),
+            3: SGDConfig(rank=1, num_blocks=3, epochs=2, beta=0.1, reg=0.0, seed=3, init_mean=30.0)}
+    shared = SharedBlocksFit(spark, obs, cfgs, order_cols=["t"]).run().collect()
+    got = {}
+    for r in shared:
+        got.setdefault(r["model"], {})[(r["side"], r["id"])] = np.array(r["factors"])
+    for m in (1, 2):
+        alone = as_dict(factorize(spark, obs, cfgs[m], order_cols=["t"]).factors)
+        assert alone.keys() == got[m].keys()
+        for k in alone:
+            np.testing.assert_allclose(got[m][k], alone[k], rtol=1e-12)
+    assert any(not np.isfinite(v).all() for v in got[3].values())
