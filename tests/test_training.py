@@ -241,3 +241,27 @@ def test_shared_fit_equals_separate_fits(spark):
         for k in alone:
             np.testing.assert_allclose(got[m][k], alone[k], rtol=1e-12)
     assert any(not np.isfinite(v).all() for v in got[3].values())
+
+
+def test_request_batch_runs_valid_requests(spark, scratch):
+    import datetime as dt
+    from factorframe.plans.fit_jobs import run_requests
+    from factorframe.sinks.factor_text import read_back
+    t0 = dt.datetime(2020, 1, 1)
+    ratings = spark.createDataFrame(
+        [(i + 1, j + 1, int(v), t0 + dt.timedelta(minutes=t), t0 + dt.timedelta(minutes=t), "app")
+         for i, j, v, t in small_matrix()],
+        "viewer_id long, title_id long, rating int, rated_at timestamp, ingested_at timestamp, source string")
+    # Made-up requests: a good one (sent twice), one with a bad rank, one that diverges.
+    req = [(1, 2, 2, 2, 0.6, 0.1, 5, "w1", "h1"), (1, 2, 2, 2, 0.6, 0.1, 5, "w1", "h1"),
+           (2, 0, 2, 2, 0.6, 0.1, None, "w2", "h2"), (3, 1, 2, 3, 0.01, 0.0, None, "w3", None)]
+    requests = spark.createDataFrame(
+        [(r, t0, "ratings", k, d, e, b, g, s, w, h) for r, k, d, e, b, g, s, w, h in req],
+        "request_id long, submitted_at timestamp, input_path string, rank int, blocks int, "
+        "epochs int, beta double, reg double, seed long, w_path string, h_path string")
+    out = {r["request_id"]: r for r in run_requests(spark, requests, ratings, scratch).collect()}
+    assert set(out) == {1, 3}
+    assert out[1]["status"] == "fitted" and out[1]["n_entries"] == len(small_matrix())
+    lines = read_back(spark, out[1]["w_path"]).collect()
+    assert len(lines) == 23 and all(len(r["line"].split(",")) == 2 for r in lines)
+    assert out[3]["status"] in ("fitted", "diverged")
