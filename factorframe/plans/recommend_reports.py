@@ -10,8 +10,11 @@ from factorframe.plans.models import serving_model
 from factorframe.sources.factor_text import nonzero, usable_vectors
 from factorframe.sources.tables import read_table
 
-#: Share of item clusters an approximate query scores.
-PROBE_FRACTION = 0.6
+#: Largest share of the catalogue an approximate query scores. Title vectors
+#: crowd into a narrow cone, so cosine neighbours need a larger share than
+#: dot-product recommendations for the same recall.
+RECOMMEND_PROBE_FRACTION = 0.6
+SIMILAR_PROBE_FRACTION = 0.85
 
 
 def _catalogue(spark, tables_dir, H):
@@ -46,7 +49,7 @@ def top_k_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_k_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-ten recommendations scoring only the most promising clusters of titles."""
-    return _recommendations(spark, tables_dir, PROBE_FRACTION)
+    return _recommendations(spark, tables_dir, RECOMMEND_PROBE_FRACTION)
 
 
 def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +59,7 @@ def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten nearest titles by cosine, scoring only the nearest clusters of titles."""
-    return _similar(spark, tables_dir, PROBE_FRACTION)
+    return _similar(spark, tables_dir, SIMILAR_PROBE_FRACTION)
 
 
 from factorframe.plans.models import model_sql as _model_sql

@@ -70,6 +70,20 @@ def file_stats(lines: DataFrame) -> DataFrame:
         "readable", (F.col("min_fields") == F.col("max_fields")) & (F.col("n_bad_fields") == 0))
 
 
+def _row_vectors(parsed: DataFrame) -> DataFrame:
+    return parsed.select(*FILE_KEYS, (F.col("line_no") - 1).alias("id"),
+                         F.col("values").alias("factors"))
+
+
+def _col_vectors(parsed: DataFrame) -> DataFrame:
+    cells = parsed.select(*FILE_KEYS, (F.col("line_no") - 1).alias("k"),
+                          F.posexplode("values").alias("id", "x"))
+    return (cells.groupBy(*FILE_KEYS, "id")
+            .agg(F.array_sort(F.collect_list(F.struct("k", "x"))).alias("kx"))
+            .select(*FILE_KEYS, F.col("id").cast("long").alias("id"),
+                    F.transform("kx", lambda e: e["x"]).alias("factors")))
+
+
 def file_vectors(lines: DataFrame, readable_only: bool = True) -> DataFrame:
     """Factor vectors of every (readable) file: ``prefix, side, epoch, id, factors``.
 
@@ -81,17 +95,8 @@ def file_vectors(lines: DataFrame, readable_only: bool = True) -> DataFrame:
     if readable_only:
         ok = file_stats(lines).where("readable").select("file_name")
         parsed = parsed.join(ok, "file_name", "left_semi")
-    w = (parsed.where(F.col("side") == "W")
-         .select(*FILE_KEYS, (F.col("line_no") - 1).alias("id"),
-                 F.col("values").alias("factors")))
-    h_cells = (parsed.where(F.col("side") == "H")
-               .select(*FILE_KEYS, (F.col("line_no") - 1).alias("k"),
-                       F.posexplode("values").alias("id", "x")))
-    h = (h_cells.groupBy(*FILE_KEYS, "id")
-         .agg(F.array_sort(F.collect_list(F.struct("k", "x"))).alias("kx"))
-         .select(*FILE_KEYS, F.col("id").cast("long").alias("id"),
-                 F.transform("kx", lambda e: e["x"]).alias("factors")))
-    return w.unionByName(h)
+    return (_row_vectors(parsed.where(F.col("side") == "W"))
+            .unionByName(_col_vectors(parsed.where(F.col("side") == "H"))))
 
 
 def read_factor_file(spark, path: str, side: str) -> DataFrame:
@@ -108,13 +113,13 @@ def read_factor_file(spark, path: str, side: str) -> DataFrame:
 def load_model(lines: DataFrame, prefix: str, epoch: int) -> tuple[DataFrame, DataFrame]:
     """``(W, H)`` of one saved epoch, each ``id long, factors array<double>``.
 
-    Only the two files are scanned; the filter on ``file_name`` reaches the
-    Parquet reader.
+    Each side scans only its own file: the ``file_name`` filter reaches the
+    Parquet reader, and only the ``H`` side is transposed.
     """
-    names = [model_file(prefix, "W", epoch), model_file(prefix, "H", epoch)]
-    vectors = file_vectors(lines.where(F.col("file_name").isin(names)), readable_only=False)
-    side = lambda s: vectors.where(F.col("side") == s).select("id", "factors")
-    return side("W"), side("H")
+    def side(s: str, build) -> DataFrame:
+        one = lines.where(F.col("file_name") == model_file(prefix, s, epoch))
+        return build(parse_fields(with_file_keys(one))).select("id", "factors")
+    return side("W", _row_vectors), side("H", _col_vectors)
 
 
 def nonzero(vectors: DataFrame) -> DataFrame:
