@@ -10,7 +10,6 @@ from factorframe.session import scratch_path
 from factorframe.sinks import factor_text
 from factorframe.sinks.rating_text import write_rating_text
 from factorframe.sources.factor_text import load_model, nonzero
-from factorframe.sources.rating_text import read_lines
 from factorframe.sources.tables import read_table
 
 EXPORT_RANK = 20

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorframe.functions.vectors import dot_or_zero
-from factorframe.sources.rating_text import parse_rating_lines, read_lines
+from factorframe.sources.rating_text import parse_rating_lines
 from factorframe.streaming.upsert import batch_writer
 
 RATINGS_SCHEMA = ("viewer_id bigint, title_id bigint, rating int, rated_at timestamp, "

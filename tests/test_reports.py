@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import math
-import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from factorframe.plans import file_reports, matrix_reports, model_reports, recommend_reports
 from tests.compare import duck

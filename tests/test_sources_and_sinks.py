@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from factorframe.sinks.factor_text import col_factor_lines, read_back, row_factor_lines, write_model

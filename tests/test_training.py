@@ -6,10 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from factorframe.operators.factors import as_factors
 from factorframe.operators.matrix import assign_blocks
 from factorframe.operators.training import SGDConfig, factorize, factorize_by_group
-from factorframe.plans import model_reports, training_reports
+from factorframe.plans import training_reports
 from factorframe.sources.factor_text import load_model
 from factorframe.sources.tables import ordered_observations, read_table
 from tests.bruteforce import dsgd
