@@ -40,7 +40,7 @@ def reconstruct(W: DataFrame, H: DataFrame, n_cols: int) -> DataFrame:
     """
     if n_cols <= 0:
         return W.select(F.col("id").alias("row_id"), F.lit(None).cast("long").alias("col_id"),
-                        F.lit(None).cast("double").alias("prediction")).limit(0)
+                        F.lit(None).cast("double").alias("prediction")).where(F.lit(False))
     cells = W.select(F.col("id").alias("row_id"), F.col("factors").alias("_w"),
                      F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_cols - 1).cast("long")))
                      .alias("col_id"))
