@@ -32,6 +32,14 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool,
     return w.start()
 
 
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to drain its input, then release its checkpoint."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def ratings_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Rating events arriving as Parquet files."""
     r = spark.readStream.schema(RATINGS_SCHEMA)
