@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.bucketing.enabled": "true",
+    # A fit checkpoints its factor state once per sub-epoch; superseded
+    # checkpoints are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -60,3 +60,28 @@ def test_current_ratings_survive_a_replayed_batch(spark, scratch):
     assert_same_rows(got.collect(), want.collect())
     counts = {(r["viewer_id"], r["title_id"]): r["n_rows"] for r in got.collect()}
     assert counts[(1, 1)] == 3 and counts[(2, 3)] == 3 and (2, 1) not in counts
+
+
+def test_incremental_fit_continues_from_the_saved_model(spark, scratch):
+    import numpy as np
+    from factorframe.operators.training import SGDConfig, factorize
+    from factorframe.sources.tables import observations
+    source, models, ckpt = (os.path.join(scratch, x) for x in ("events", "models", "ckpt"))
+    first = [(1, 1, 4, 1, 0), (2, 1, 3, 2, 0), (2, 2, 5, 3, 0)]
+    second = [(1, 2, 2, 4, 0), (3, 1, 1, 5, 0)]
+    start = spark.createDataFrame([("W", 0, [0.5, 0.5]), ("H", 0, [0.5, 0.4]), ("W", 9, [1.0, 1.0])],
+                                  "side string, id long, factors array<double>")
+    cfg = SGDConfig(rank=2, num_blocks=1, epochs=1, beta=0.6, reg=0.1)
+    for rows in (first, second):
+        _events(spark, rows).write.parquet(source, mode="append")
+        jobs.run_to_end(jobs.incremental_fit_stream(spark, source, start, models, ckpt, cfg))
+    got = {(r["side"], r["id"]): np.array(r["factors"]) for r in jobs.latest_model(spark, models).collect()}
+    order = ["ingested_at", "rated_at"]
+    step1 = factorize(spark, observations(_events(spark, first), *order), cfg, start=start,
+                      order_cols=order).factors
+    step2 = factorize(spark, observations(_events(spark, second), *order), cfg, start=step1,
+                      order_cols=order, step_offset=len(first)).factors
+    want = {(r["side"], r["id"]): np.array(r["factors"]) for r in step2.collect()}
+    assert got.keys() == want.keys() and ("W", 9) in got
+    for k in want:
+        np.testing.assert_allclose(got[k], want[k], rtol=1e-12)
