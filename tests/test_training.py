@@ -264,3 +264,24 @@ def test_request_batch_runs_valid_requests(spark, scratch):
     lines = read_back(spark, out[1]["w_path"]).collect()
     assert len(lines) == 23 and all(len(r["line"].split(",")) == 2 for r in lines)
     assert out[3]["status"] in ("fitted", "diverged")
+
+
+def test_command_line_fit(spark, scratch, capsys):
+    import os
+    from factorframe.plans.fit_jobs import main
+    from factorframe.sinks.factor_text import read_back
+    path = os.path.join(scratch, "ratings.csv")
+    # Made-up ratings, 1-based, with a date field and a bad line the job must skip.
+    with open(path, "w") as fh:
+        fh.write("1,1,5\n1,2,3,2005-01-01\n2,1,4\n2,4,1\nrow,col,value\n4,2,2\n4,4,5\n5,1,1\n5,4,4\n")
+    w_out, h_out = os.path.join(scratch, "w"), os.path.join(scratch, "h")
+    assert main(["2", "3", "2", "0.5", "0.1", path, w_out, h_out, "--trace-loss", "--score",
+                 "--init-mean", "0.5", "--quarantine", os.path.join(scratch, "bad")]) == 0
+    out = capsys.readouterr().out
+    assert "epoch 0:" in out and "epoch 1:" in out and "reconstruction error:" in out
+    w = read_back(spark, w_out).orderBy("line_no").collect()
+    h = read_back(spark, h_out).orderBy("line_no").collect()
+    assert len(w) == 5 and all(len(r["line"].split(",")) == 2 for r in w)
+    assert w[2]["line"] == "0.0000,0.0000"
+    assert len(h) == 2 and all(len(r["line"].split(",")) == 4 for r in h)
+    assert spark.read.parquet(os.path.join(scratch, "bad")).count() == 1
