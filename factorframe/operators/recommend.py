@@ -171,12 +171,15 @@ def _clusters(items: DataFrame, n_clusters: int, cosine: bool, seed: int):
 
 def top_k(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int = 10,
           exclude: DataFrame | None = None, exclude_self: bool = False, cosine: bool = False,
-          chunk_items: int = 250_000, probe_fraction: float = 1.0, seed: int = 0) -> DataFrame:
+          chunk_items: int = 250_000, probe_fraction: float = 1.0, seed: int = 0,
+          approx_min_items: int = 20_000) -> DataFrame:
     """Best ``k`` items per query: ``qid, rank, iid, score``.
 
     ``queries`` and ``items`` are ``id long, factors array<double>``;
     ``exclude`` holds ``qid, iid`` pairs that must not be returned. Scores are
-    dot products, or cosines with ``cosine``.
+    dot products, or cosines with ``cosine``. Below ``approx_min_items`` items,
+    clustering costs more than it saves, so an approximate request is
+    answered exactly.
     """
     n_items = items.count()
     n_chunks = max(1, math.ceil(n_items / chunk_items))
@@ -193,7 +196,7 @@ def top_k(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int = 10
     else:
         q = q.withColumn("exclude", F.lit(None).cast("array<long>"))
     results = []
-    approximate = probe_fraction < 1.0 and n_items > 4 * k
+    approximate = probe_fraction < 1.0 and n_items > max(4 * k, approx_min_items)
     centers = None
     labelled = items.select("id", "factors", F.lit(0).alias("label"))
     if approximate:

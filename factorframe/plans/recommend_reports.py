@@ -22,22 +22,22 @@ def _catalogue(spark, tables_dir, H):
     return H.join(titles, "id", "left_semi")
 
 
-def _recommendations(spark, tables_dir, probe_fraction):
+def _recommendations(spark, tables_dir, probe_fraction, approx_min_items=20_000):
     W, H = serving_model(spark, tables_dir)
     seen = (read_table(spark, tables_dir, "ratings")
             .select((F.col("viewer_id") - 1).alias("qid"), (F.col("title_id") - 1).alias("iid"))
             .distinct())
     top = top_k(spark, nonzero(W), nonzero(_catalogue(spark, tables_dir, H)), k=10,
-                exclude=seen, probe_fraction=probe_fraction)
+                exclude=seen, probe_fraction=probe_fraction, approx_min_items=approx_min_items)
     return top.select((F.col("qid") + 1).alias("viewer_id"), "rank",
                       (F.col("iid") + 1).alias("title_id"), F.col("score").alias("prediction"))
 
 
-def _similar(spark, tables_dir, probe_fraction):
+def _similar(spark, tables_dir, probe_fraction, approx_min_items=20_000):
     _, H = serving_model(spark, tables_dir)
     items = usable_vectors(_catalogue(spark, tables_dir, H))
     top = top_k(spark, items, items, k=10, exclude_self=True, cosine=True,
-                probe_fraction=probe_fraction)
+                probe_fraction=probe_fraction, approx_min_items=approx_min_items)
     return top.select((F.col("qid") + 1).alias("title_id"), "rank",
                       (F.col("iid") + 1).alias("other_title_id"), F.col("score").alias("similarity"))
 

@@ -109,3 +109,28 @@ def test_drift_pairs_only_readable_same_rank_files(spark, sf001):
     assert ("models/k10-d4-b60-retry/", "W", 1) not in keys
     assert ("models/k10-d4-b60-retry/", "H", 1) in keys
     assert all(r["epoch"] >= 1 and r["max_shift"] >= r["mean_shift"] >= 0 for r in rows)
+
+
+@pytest.mark.parametrize("report, fraction, sql, key", [
+    (recommend_reports._recommendations, recommend_reports.RECOMMEND_PROBE_FRACTION,
+     TOP_K_RECOMMENDATIONS_SQL, "viewer_id"),
+    (recommend_reports._similar, recommend_reports.SIMILAR_PROBE_FRACTION,
+     SIMILAR_TITLES_SQL, "title_id"),
+])
+def test_cluster_probing_recall(spark, sf001, report, fraction, sql, key):
+    got = report(spark, sf001, fraction, approx_min_items=0).collect()
+    want = {}
+    scores = {}
+    for q, _, item, score in duck(sf001).execute(sql).fetchall():
+        want.setdefault(q, set()).add(item)
+        scores[(q, item)] = score
+    mine = {}
+    for r in got:
+        mine.setdefault(r[key], {})[r[2]] = r[3]
+    assert set(mine) == set(want)
+    assert np.mean([len(want[q] & set(mine[q])) / len(want[q]) for q in want]) >= 0.9
+    for q, found in mine.items():
+        assert len(found) == len(want[q])
+        for item, score in found.items():
+            if (q, item) in scores:
+                assert score == pytest.approx(scores[(q, item)], rel=1e-9)
