@@ -33,6 +33,8 @@ BANDS = 21
 SIGNATURE = BAND_ROWS * BANDS
 #: Shingles of one side of a tile, which bounds the memory of a comparing task.
 TILE_SHINGLES = 1_000_000
+#: Distinct numbers in the filter that picks the texts to compare.
+FILTER_SLOTS = 1 << 20
 
 _WEIGHTS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _STEP = 0x9E3779B97F4A7C15
@@ -232,7 +234,12 @@ def _confirmed(documents: DataFrame, rows: DataFrame, clusters: DataFrame,
         F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("n_blocks"))
     placed = (stand_ins.join(blocks, "cluster")
               .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("n_blocks"))))
-    texts = documents.join(
+    # Most documents are in no cluster. A filter of at most FILTER_SLOTS numbers, small
+    # enough to broadcast at any scale, keeps nearly all of their texts out of the shuffle.
+    slot = lambda text_hash: F.pmod(text_hash, F.lit(FILTER_SLOTS))
+    slots = stand_ins.select(slot(F.col("text_key.text_hash")).alias("slot")).distinct()
+    near = documents.join(F.broadcast(slots), slot(F.col("text_hash")) == slots["slot"], "left_semi")
+    texts = near.join(
         placed, F.col("text_key").eqNullSafe(F.struct("doc_id", "text_hash"))
     ).dropDuplicates(["set_id"])
     tiles = (texts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
