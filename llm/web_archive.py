@@ -66,15 +66,17 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of an archive with their full payloads.
 
-    Columns: ``warc_header`` and ``http_header`` as written, ``payload``, and
-    ``payload_digest``, computed anew from the payload. Fails if a payload is missing or
-    isn't what its digest says.
+    Columns: ``warc_header`` and ``http_header`` as written, ``payload``, and its
+    ``payload_digest`` and ``payload_bytes``, both computed anew from the payload. Fails if a
+    payload is missing or isn't what its digest says.
     """
-    payloads = spark.read.parquet(f"{path}/payloads").withColumn("payload_digest", F.sha2("payload", 256))
+    payloads = spark.read.parquet(f"{path}/payloads").withColumns({
+        "payload_digest": F.sha2("payload", 256),
+        "payload_bytes": F.octet_length("payload").cast("long")})
     records = spark.read.parquet(f"{path}/records").join(payloads, "digest", "left")
     wrong = F.coalesce(F.col("payload_digest") != F.col("digest"), F.lit(True))
     return records.select(
-        "warc_header", "http_header", "payload",
+        "warc_header", "http_header", "payload", "payload_bytes",
         F.when(wrong, F.raise_error(F.concat(F.lit("damaged or missing payload "), "digest")).cast("string"))
         .otherwise(F.col("payload_digest")).alias("payload_digest"))
 
@@ -97,6 +99,6 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     header = lambda pattern: F.regexp_extract("warc_header", rf"\r\n{pattern}\r\n", 1)
     return read_archive(spark, path).select(
         header("WARC-Record-ID: <urn:page:(.*?)>").try_cast("long").alias("page_id"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest",
+        "payload_bytes", "payload_digest",
         header("WARC-Type: (.*?)").alias("record_type"),
         header("WARC-Refers-To: <urn:page:(.*?)>").try_cast("long").alias("refers_to"))
