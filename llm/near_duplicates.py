@@ -194,13 +194,35 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     with equal texts are in one group, also under one doc_id. A null doc_id never
     becomes a group's id; such a row is kept only if its group has no other id.
     """
+    return (_grouped(documents, percent)
+            .select("doc_id", "n_shingles", "component_id",
+                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+
+def drop_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """One document of each group of ``near_duplicate_groups``, the one with the least doc_id.
+
+    All columns stay. Rows that repeat an id and text are one document; wordless ones stay.
+    """
+    rows = _grouped(documents, percent)
+    # A null id comes last, and of several texts under one id, the one with the least hash stays.
+    alone = F.when(F.isnull("group_id"), F.struct("doc_id", "text_hash"))
+    survivors = (rows.groupBy("group_id", alone)
+                 .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("least"))
+                 .select("least.doc_id", "least.text_hash"))
+    keyed = documents.withColumn("_text_hash", F.xxhash64("text"))
+    return keyed.join(survivors, keyed["doc_id"].eqNullSafe(survivors["doc_id"])
+                      & keyed["_text_hash"].eqNullSafe(survivors["text_hash"]), "left_semi"
+                      ).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+
+
+def _grouped(documents: DataFrame, percent: int) -> DataFrame:
+    """Each row's ids, shingle count, group (null without words) and the group's least doc_id."""
     documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     rows = stored(documents.mapInArrow(
         _sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>"),
         "sketches")
-    classes = rows.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
-        F.first("bands").alias("bands"))
+    classes = rows.where("set_id is not null").groupBy("set_id").agg(F.first("bands").alias("bands"))
     members = classes.select("set_id", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("set_id").alias("least"), F.count("*").alias("n"))
     hints = members.join(buckets.where("n > 1"), "band").select("set_id", "least")
@@ -211,14 +233,14 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     firsts = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     linked = stored(firsts.join(groups, "set_id"), "groups")
     least = linked.groupBy("group_id").agg(F.min("first_id").alias("component_id"))
-    linked = linked.join(least, "group_id").select("set_id", "component_id")
+    linked = linked.join(least, "group_id").select("set_id", "group_id", "component_id")
     found = firsts.join(linked, "set_id", "left").select(
-        "set_id", F.coalesce("component_id", "first_id").alias("component_id"))
+        "set_id", F.coalesce("group_id", "set_id").alias("group_id"),
+        F.coalesce("component_id", "first_id").alias("component_id"))
     return (rows.join(found, "set_id", "left")
-            .select("doc_id", "n_shingles",
+            .select("doc_id", "text_hash", "n_shingles", "group_id",
                     F.when(F.col("set_id").isNull(), F.col("doc_id"))
-                    .otherwise(F.col("component_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+                    .otherwise(F.col("component_id")).alias("component_id")))
 
 
 def _confirmed(documents: DataFrame, rows: DataFrame, clusters: DataFrame,

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from llm.near_duplicates import near_duplicate_groups, shingle_sets, signatures
+from llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, shingle_sets, signatures
 from factorframe.sources.tables import read_table
 
 
@@ -57,6 +57,16 @@ def test_odd_rows(spark):
     assert found_groups(df) == plain_groups(rows, 80)
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [(3, "a b c d e f", "x"), (1, "A b c d e f", None), (1, "A b c d e f", None), (2, None, "x"),
+            (2, None, "x"), (None, "a b c d e f", "x"), (None, "alone", "x"), (4, "", "x"), (1, "other text", "x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, group_id string")
+    left = drop_near_duplicates(df)
+    assert left.columns == df.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(
+        [rows[1], rows[3], rows[6], rows[7], rows[8]], key=str)
+
+
 def test_chain_of_edits_is_one_group_across_tiles(spark, monkeypatch):
     monkeypatch.setattr("llm.near_duplicates.TILE_SHINGLES", 1500)
     words = [f"w{i}" for i in range(120)]
