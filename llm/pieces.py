@@ -6,13 +6,14 @@ every distinct piece is encoded once, and the texts' ids are gathered from these
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import numpy as np
 
+from llm.words import BYTE_VALUES, run_hashes
+
 #: Distinct pieces that a task remembers before it starts anew; this bounds its memory.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 
 
 def flatten(parts: list[np.ndarray], dtype: type) -> tuple[np.ndarray, np.ndarray]:
@@ -30,33 +31,52 @@ def gather(flat: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> tuple[np.
 
 
 class PieceEncoder:
-    """Encodes texts with ``encode_pieces``, which is called for new pieces only.
+    """Encodes UTF-8 texts with ``encode_pieces``, which is called for new pieces only.
 
-    It returns their ids as ``flatten`` does.
+    ``begins`` marks the bytes of a buffer at which a piece begins; the first byte of a text
+    always does. ``encode_pieces`` returns ids as ``flatten`` does. Pieces are told apart by
+    64-bit hashes, which among the millions a task may see are distinct for all practical purposes.
     """
 
-    def __init__(self, cut: re.Pattern,
+    def __init__(self, begins: Callable[[np.ndarray], np.ndarray],
                  encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self._cut = cut
+        self._begins = begins
         self._encode_pieces = encode_pieces
         self._forget()
 
     def _forget(self) -> None:
-        self._codes: dict[str, int] = {}
+        self._hashes, self._codes = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._flat, self._starts = flatten([], np.int32)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        cut = [self._cut.findall(text) for text in texts]
-        pieces = [piece for own in cut for piece in own]
-        if len(self._codes) > REMEMBERED:
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's begin, with the end."""
+        joined = b"".join(texts)
+        ends = np.cumsum([len(text) for text in texts])
+        if not joined:
+            return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
+        if len(self._hashes) > REMEMBERED:
             self._forget()
-        if new := list(dict.fromkeys(p for p in pieces if p not in self._codes)):
-            self._codes.update(zip(new, range(len(self._codes), len(self._codes) + len(new))))
-            flat, starts = self._encode_pieces(new)
-            self._flat = np.concatenate([self._flat, flat])
-            self._starts = np.concatenate([self._starts[:-1], starts + self._starts[-1]])
-        codes = np.fromiter(map(self._codes.__getitem__, pieces), np.int64, len(pieces))
-        ids, lengths = gather(self._flat, self._starts, codes)
-        ends = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum([len(own) for own in cut])]
-        return np.split(ids, ends[:-1]) if texts else []
+        data = np.frombuffer(joined, np.uint8)
+        mark = self._begins(data)
+        mark[0] = True
+        mark[ends[ends < len(data)]] = True
+        starts = np.flatnonzero(mark)
+        distinct, example, where = np.unique(run_hashes(data, starts, BYTE_VALUES),
+                                             return_index=True, return_inverse=True)
+        at = np.searchsorted(self._hashes, distinct)
+        known = np.append(self._hashes, np.uint64(0))[at] == distinct
+        if not known.all():
+            self._learn(distinct[~known], at[~known], [
+                joined[a:b].decode("utf-8", "replace") for a, b in zip(
+                    starts[example[~known]].tolist(), np.append(starts, len(data))[example[~known] + 1].tolist())])
+            at = np.searchsorted(self._hashes, distinct)
+        ids, lengths = gather(self._flat, self._starts, self._codes[at][where])
+        before = np.concatenate(([0], np.cumsum(lengths)))
+        return ids, before[np.concatenate(([0], np.searchsorted(starts, ends)))]
+
+    def _learn(self, hashes: np.ndarray, at: np.ndarray, pieces: list[str]) -> None:
+        codes = np.arange(len(self._codes), len(self._codes) + len(pieces))
+        flat, starts = self._encode_pieces(pieces)
+        self._hashes, self._codes = np.insert(self._hashes, at, hashes), np.insert(self._codes, at, codes)
+        self._flat = np.concatenate([self._flat, flat])
+        self._starts = np.concatenate([self._starts[:-1], starts + self._starts[-1]])

@@ -13,7 +13,6 @@ equal those of the model's own library.
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -27,7 +26,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from factorframe.sources.tables import read_table
 from llm.pieces import PieceEncoder, flatten, gather
-from llm.words import chunks, mix
+from llm.words import chunks, mix, utf8_texts
 
 SPACE = "▁"
 NORMAL, UNIGRAM = 1, 1
@@ -36,6 +35,17 @@ _PRIME = np.uint64(0x100000001B3)
 _PAIR = 1 << 24
 
 
+def _word_begins(data: np.ndarray) -> np.ndarray:
+    """Bytes where a piece can't reach back: spaces after other characters, and around line feeds."""
+    space, feed = data == 32, data == 10
+    begins = space | feed
+    begins[1:] &= ~(space[:-1] & space[1:])
+    begins[1:] |= feed[:-1]
+    # The model's own space sign ends in these two bytes and may join with a space after it.
+    begins[2:] &= ~(space[2:] & (data[1:-1] == 0x81) & (data[:-2] == 0x96))
+    return begins
+
+
 class SubwordModel:
     """The pieces of a SentencePiece model, laid out for probing by arrays of hashes."""
 
@@ -44,13 +54,11 @@ class SubwordModel:
         if model.normalizer_spec.precompiled_charsmap or model.normalizer_spec.remove_extra_whitespaces:
             raise ValueError("only models that leave texts as they are can be used")
         self.unigram = model.trainer_spec.model_type == UNIGRAM
-        self.prefix = SPACE if model.normalizer_spec.add_dummy_prefix else ""
+        self.prefix = b" " if model.normalizer_spec.add_dummy_prefix else b""
         self.texts = [p.piece for p in model.pieces]
         self.scores = {p.piece: p.score for p in model.pieces if p.type == NORMAL}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == model.SentencePiece.BYTE}
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == model.SentencePiece.UNKNOWN)
-        if any(re.search(f"[^{SPACE}]{SPACE}|\n", text) for text in self.scores):
-            raise ValueError("only models whose pieces don't reach across words can be used")
         ids = [i for i, p in enumerate(model.pieces) if p.type == NORMAL]
         keys = np.array([self._key(self.texts[i]) for i in ids], np.uint64)
         order = np.argsort(keys)
@@ -59,7 +67,7 @@ class SubwordModel:
         self.longest = max(map(len, self.scores))
         # Pairs looked up so far, sorted, with an end mark; and whether merges keep them apart.
         self._admitted = np.array([np.iinfo(np.int64).max]), np.array([False])
-        self.encoder = PieceEncoder(re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"), self.encode_words)
+        self.encoder = PieceEncoder(_word_begins, self.encode_words)
         plain = [self._decoded(i, p) for i, p in enumerate(model.pieces)]
         self.decoded = flatten([np.frombuffer(b, np.uint8) for b in plain], np.uint8)
 
@@ -110,6 +118,7 @@ class SubwordModel:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one array, and where each word's begin."""
+        words = [word.replace(" ", SPACE) for word in words]
         by_length = defaultdict(list)
         for i, word in enumerate(words):
             by_length[len(word)].append(i)
@@ -172,18 +181,19 @@ class SubwordModel:
             every, place = every[place > 0], place[place > 0]
         return paths[paths != -1], (paths != -1).sum(axis=1)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; an empty one has none."""
-        return self.encoder.encode([self.prefix + t.replace(" ", SPACE) if t else "" for t in texts])
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all UTF-8 texts in one array, and where each text's begin, with the end.
+
+        An empty text has no ids.
+        """
+        return self.encoder.encode([self.prefix + text if text else text for text in texts])
 
-    def decode(self, ids: list[np.ndarray]) -> list[str]:
-        """The text of each list of ids; bytes that are no UTF-8 become replacement characters."""
-        flat, starts = flatten(ids, np.int64)
-        data, lengths = gather(*self.decoded, flat)
-        ends = np.concatenate(([0], np.cumsum(lengths)))[starts]
+    def decode(self, ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
+        """The texts of ids that are laid out as ``encode`` returns them."""
+        data, lengths = gather(*self.decoded, ids)
+        ends = np.concatenate(([0], np.cumsum(lengths)))[starts].tolist()
         data = data.tobytes()
-        texts = (data[a:b].decode("utf-8", "replace") for a, b in zip(ends.tolist(), ends[1:].tolist()))
-        return [t.removeprefix(" ") if self.prefix else t for t in texts]
+        return [data[a:b].removeprefix(self.prefix) for a, b in zip(ends, ends[1:])]
 
 
 @cache
@@ -210,11 +220,10 @@ def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _shipped_model(name)
         for batch in batches:
-            texts = [text or "" for text in batch.column(at).to_pylist()]
+            texts = utf8_texts(batch.column(at))
             for part in chunks(texts):
-                ids = model.encode(texts[part])
-                same = [a == b for a, b in zip(model.decode(ids), texts[part])]
-                flat, starts = flatten(ids, np.int32)
+                flat, starts = model.encode(texts[part])
+                same = [a == b for a, b in zip(model.decode(flat, starts), texts[part])]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(part.start, part.stop - part.start).columns,
                      pa.ListArray.from_arrays(starts.astype(np.int32), flat),

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +24,34 @@ from tokenizers import Tokenizer
 
 from factorframe.session import scratch_path
 from factorframe.sources.tables import read_table
-from llm.pieces import PieceEncoder, flatten
-from llm.words import chunks
+from llm.pieces import PieceEncoder
+from llm.words import chunks, utf8_texts
 
 END_ID = 0
 #: The dictionary is fitted on so many documents, those with the least hashes.
 DICTIONARY_SAMPLE = 1000
 DICTIONARY_BYTES = 64 << 10
 
-# The vocabulary splits texts before it merges bytes, and no split part has white space after
-# another character. So texts may be cut before a space or line feed that follows one.
-_CUT = re.compile(r"[ \n]?(?:[^ \n]|(?<=\s)[ \n])*", re.S)
+_WHITE = np.zeros(256, bool)
+_WHITE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
+_LETTER = np.array([chr(c).isalpha() and c < 128 for c in range(256)])
+_MARK = np.array([32 < c < 127 and not chr(c).isalnum() for c in range(256)])
+
+
+def token_begins(data: np.ndarray) -> np.ndarray:
+    """Bytes at which a token always begins.
+
+    The vocabulary splits texts before it merges bytes. It never joins a space or line feed
+    with a character before it that isn't white space, nor a punctuation mark with a letter.
+    """
+    begins = (data == 32) | (data == 10)
+    begins[1:] &= ~_WHITE[data[:-1]]
+    begins[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
+    # White space beyond ASCII: U+0085 and U+00A0, and some that begin with these three bytes.
+    begins[2:] &= ~((data[:-2] == 0xC2) & ((data[1:-1] == 0x85) | (data[1:-1] == 0xA0)))
+    begins[3:] &= ~((data[:-3] >= 0xE1) & (data[:-3] <= 0xE3) & (data[1:-2] >= 0x80) & (data[1:-2] <= 0x9A))
+    return begins
+
 
 _SHARDS = """part int, first_id long, start_in_part long, n_ids long, doc_ids array<long>,
     n_tokens array<long>, offsets array<long>, data binary, dictionary_sha256 string"""
@@ -47,15 +64,18 @@ def _encoder(name: str) -> PieceEncoder:
     tokenizer.encode_special_tokens = True
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return flatten([np.array(x.ids, np.int32) for x in found], np.int32)
+        found = [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        starts = np.cumsum([0, *map(len, found)])
+        return np.fromiter(chain.from_iterable(found), np.int32, starts[-1]), starts
 
-    return PieceEncoder(_CUT, encode)
+    return PieceEncoder(token_begins, encode)
 
 
-def encode_documents(name: str, texts: list[str]) -> list[np.ndarray]:
+def encode_documents(name: str, texts: list[bytes]) -> list[np.ndarray]:
     """Each text's ids and the end id, by the shipped tokenizer file ``name``."""
-    return [np.append(ids, END_ID) for ids in _encoder(name).encode(texts)]
+    ids, starts = _encoder(name).encode(texts)
+    starts = starts + np.arange(len(starts))
+    return np.split(np.insert(ids, starts[1:] - np.arange(1, len(starts)), END_ID), starts[1:-1])
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -85,7 +105,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str) -> N
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = encode_documents(name, batch.column(1).to_pylist())
+            ids = encode_documents(name, utf8_texts(batch.column(1)))
             yield pa.record_batch({"ids": pa.array([x.astype(width).tobytes() for x in ids], pa.binary())})
 
     samples = sample.select("key", "text").mapInArrow(serialize, "ids binary").collect()
@@ -98,7 +118,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str) -> N
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts, doc_ids = batch.column(1).to_pylist(), batch.column(0).to_pylist()
+            texts, doc_ids = utf8_texts(batch.column(1)), batch.column(0).to_pylist()
             for chunk in chunks(texts):
                 ids = encode_documents(name, texts[chunk])
                 frames = [compressor.compress(x.astype(width).tobytes()) for x in ids]

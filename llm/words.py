@@ -30,15 +30,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values() -> np.ndarray:
-    """A random value per position in a word and byte; zero for white space."""
-    table = mix(np.arange(1, _SLOTS * 256 + 1, dtype=np.uint64) * _GOLDEN).reshape(_SLOTS, 256)
+#: A random value for each byte at each place in a run.
+BYTE_VALUES = mix(np.arange(1, _SLOTS * 256 + 1, dtype=np.uint64) * _GOLDEN)
+
+
+def _word_values() -> np.ndarray:
+    """The same with A-Z as a-z, and zero for white space."""
+    table = BYTE_VALUES.reshape(_SLOTS, 256).copy()
     table[:, ord("A"):ord("Z") + 1] = table[:, ord("a"):ord("z") + 1]
     table[:, [9, 10, 11, 12, 13, 32]] = 0
     return table.ravel()
 
 
-_VALUES = _byte_values()
+_WORD_VALUES = _word_values()
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -60,6 +64,21 @@ def chunks(texts: list[bytes]) -> Iterator[slice]:
         yield slice(begin, len(texts))
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A hash of each run of bytes from one start to the next, by a table of byte values.
+
+    The table has _SLOTS rows of 256 values; bytes further on in a run use its rows again,
+    multiplied by an odd number of their own. Bytes of value zero count for nothing.
+    """
+    first = int(starts[0])
+    place = np.arange(first, len(data), dtype=np.int64)
+    place -= np.repeat(starts, np.diff(starts, append=len(data)))
+    found = values[((place & (_SLOTS - 1)) << 8) | data[first:]]
+    if (far := place >= _SLOTS).any():
+        found[far] *= (place[far] // _SLOTS * 2 + 1).astype(np.uint64)
+    return mix(np.add.reduceat(found, starts - first))
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and how many words each text has."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
@@ -69,10 +88,4 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(np.searchsorted(starts, ends), prepend=0)
     if not len(starts):
         return np.zeros(0, np.uint64), counts
-    first = int(starts[0])
-    place = np.arange(first, len(data), dtype=np.int64)
-    place -= np.repeat(starts, np.diff(starts, append=len(data)))
-    values = _VALUES[((place & (_SLOTS - 1)) << 8) | data[first:]]
-    if (far := place >= _SLOTS).any():
-        values[far] *= (place[far] // _SLOTS * 2 + 1).astype(np.uint64)
-    return mix(np.add.reduceat(values, starts - first)), counts
+    return run_hashes(data, starts, _WORD_VALUES), counts

@@ -24,9 +24,13 @@ def model():
 def test_same_ids_as_the_library(spark, sf001, model):
     texts = ODD + [r[0] or "" for r in read_table(spark, sf001, "documents").select("text").collect()]
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
-    for text, ids, own in zip(texts, model.encode(texts), library.encode(texts)):
-        assert ids.tolist() == own, text[:60]
-    assert model.decode(model.encode(texts)) == texts
+    data = [text.encode() for text in texts]
+    ids, starts = model.encode(data)
+    for text, own, a, b in zip(texts, library.encode(texts), starts, starts[1:]):
+        assert ids[a:b].tolist() == own, text[:60]
+    assert model.decode(ids, starts) == data
+    signs = f"a{SPACE} b {SPACE}c{SPACE}d"
+    assert model.encode([signs.encode()])[0].tolist() == library.encode(signs)
 
 
 def test_unigram_paths_have_the_best_score():
@@ -45,8 +49,8 @@ def test_unigram_paths_have_the_best_score():
             for start in range(end):
                 best[end] = max(best[end], best[start] + pieces.get(word[start:end], -np.inf))
         if best[-1] > -np.inf:
-            ids = model.encode([word])[0]
-            assert model.decode([ids]) == [word]
+            ids, starts = model.encode([word.encode()])
+            assert model.decode(ids, starts) == [word.encode()]
             assert np.isclose(sum(list(pieces.values())[i] for i in ids), best[-1])
 
 

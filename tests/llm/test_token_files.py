@@ -7,10 +7,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from factorframe.sources.tables import read_table
-from llm.token_files import _CUT, read_token_files, token_files_of_documents, write_token_files
+from llm.token_files import read_token_files, token_files_of_documents, write_token_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD = ["", " ", "\n", "a", " a  b   c ", "a\nb\n\n c\t d\t\n e", "x\x1c y\x1c\x1d\n z", "don't 'll  's", "a  b 　c",
+ODD = ["", "\n\nOf x", "a b\n", "a\nb c ", "\0 \0\0a", " a", "\na", "a\n b", "à b é c\u3000 d\u2009 e 人 f", "I'll (say) it's a_b-c 4.5x", " ", "\n", "a", " a  b   c ", "a\nb\n\n c\t d\t\n e", "x\x1c y\x1c\x1d\n z", "don't 'll  's", "a  b 　c",
        "<|endoftext|> x <|endoftext|>", "日本 語\r\n\r\n!", "!  \n  ?", "\x85 \x85\n\x85", "word " * 5000, "x" * 5000]
 
 
@@ -20,11 +20,6 @@ def whole_ids(texts):
     return [[*x.ids, 0] for x in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
-def test_cuts_lose_nothing():
-    for text in ODD:
-        assert "".join(_CUT.findall(text)) == text
-
-
 def test_report(spark, sf001, odd):
     for folder in (sf001, odd):
         documents = sorted(map(tuple, read_table(spark, folder, "documents").select("doc_id", "text").collect()),
