@@ -35,17 +35,6 @@ _PRIME = np.uint64(0x100000001B3)
 _PAIR = 1 << 24
 
 
-def _word_begins(data: np.ndarray) -> np.ndarray:
-    """Bytes where a piece can't reach back: spaces after other characters, and around line feeds."""
-    space, feed = data == 32, data == 10
-    begins = space | feed
-    begins[1:] &= ~(space[:-1] & space[1:])
-    begins[1:] |= feed[:-1]
-    # The model's own space sign ends in these two bytes and may join with a space after it.
-    begins[2:] &= ~(space[2:] & (data[1:-1] == 0x81) & (data[:-2] == 0x96))
-    return begins
-
-
 class SubwordModel:
     """The pieces of a SentencePiece model, laid out for probing by arrays of hashes."""
 
@@ -59,6 +48,14 @@ class SubwordModel:
         self.scores = {p.piece: p.score for p in model.pieces if p.type == NORMAL}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == model.SentencePiece.BYTE}
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == model.SentencePiece.UNKNOWN)
+        # Which bytes stand next to each other in some piece. Texts are cut wherever none could
+        # reach across; next to the model's own space sign, any piece might.
+        self.adjacent = np.zeros((256, 256), bool)
+        for text in self.scores:
+            data = np.frombuffer(text.replace(SPACE, " ").encode(), np.uint8)
+            self.adjacent[data[:-1], data[1:]] = True
+        self.adjacent[:, 0x80:0xC0] = True  # within a character
+        self.adjacent[SPACE.encode()[-1], :] = self.adjacent[:, SPACE.encode()[0]] = True
         ids = [i for i, p in enumerate(model.pieces) if p.type == NORMAL]
         keys = np.array([self._key(self.texts[i]) for i in ids], np.uint64)
         order = np.argsort(keys)
@@ -67,10 +64,13 @@ class SubwordModel:
         self.longest = max(map(len, self.scores))
         # Pairs looked up so far, sorted, with an end mark; and whether merges keep them apart.
         self._admitted = np.array([np.iinfo(np.int64).max]), np.array([False])
-        self.encoder = PieceEncoder(_word_begins, self.encode_words)
+        self.encoder = PieceEncoder(self._begins, self.encode_words)
         plain = [self._decoded(i, p) for i, p in enumerate(model.pieces)]
         self.decoded = flatten([np.frombuffer(b, np.uint8) for b in plain], np.uint8)
 
+    def _begins(self, data: np.ndarray) -> np.ndarray:
+        return np.concatenate(([True], ~self.adjacent[data[:-1], data[1:]]))
+
     def _decoded(self, i: int, piece) -> bytes:
         if piece.type == piece.BYTE:
             return bytes([int(piece.piece[3:5], 16)])
