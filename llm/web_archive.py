@@ -42,9 +42,9 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     pages = pages.select("page_id", "url", payload.alias("payload"),
                          F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
     firsts = pages.groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    pages.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
     pages = pages.join(firsts, "digest")
-    is_first = F.col("page_id").eqNullSafe(F.col("first_id"))
-    response = is_first | (F.col("size") < LEAST_REVISIT_BYTES)
+    response = F.col("page_id").eqNullSafe(F.col("first_id")) | (F.col("size") < LEAST_REVISIT_BYTES)
 
     http = _lines(F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=utf-8"),
                   _header("Content-Length", F.col("size")))
@@ -59,8 +59,6 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
         F.lit("Content-Type: application/http;msgtype=response"),
         _header("Content-Length", F.length(http) + F.when(response, F.col("size")).otherwise(0)))
     pages.select("digest", warc.alias("warc_header"), http.alias("http_header")).write.parquet(f"{path}/records")
-    (pages.where(is_first).select("digest", "payload").dropDuplicates(["digest"])
-     .write.parquet(f"{path}/payloads"))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
