@@ -28,7 +28,7 @@ from llm.words import chunks, mix, word_hashes
 #: Of FOLDS parts of the documents, HELD_OUT is never learned from and TUNING sets the weights.
 FOLDS, HELD_OUT, TUNING = 7, 2, 3
 #: Characters of text in a block, about.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 ROUNDS = 50
 
 _START, _END = np.uint64(2), np.uint64(4)
@@ -54,9 +54,9 @@ class BlockTokens:
     def __init__(self, packs: pa.Table):
         unpack = zstandard.ZstdDecompressor().decompress
         tables = [pa.ipc.open_stream(unpack(x.as_py())).read_all() for x in packs["data"]]
-        self.documents = pa.concat_tables(tables)
-        texts = self.documents["text"].to_pylist()
-        found = [word_hashes(texts[part]) for part in chunks(texts)]
+        documents = pa.concat_tables(tables)
+        texts, self.documents = documents["text"].to_pylist(), documents.drop_columns("text")
+        found = [word_hashes(texts[part]) for part in chunks([len(t) for t in texts])]
         counts = np.concatenate([n for _, n in found])
         self.n_tokens = counts + 1
         ends = np.cumsum(counts)
@@ -67,6 +67,8 @@ class BlockTokens:
         self.starts = np.concatenate(([0], np.cumsum(self.n_tokens)[:-1]))
         before[self.starts] = _START
         pairs = mix(before * _PAIR + tokens) | _ODD
+        del documents, tables, texts, found, words, before
+        pa.default_memory_pool().release_unused()
         self.keys, self.where = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
 
     def counts(self, of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from factorframe.sources.tables import read_table
 from llm.components import connected_components, stored
-from llm.words import chunks, mix, utf8_texts, word_hashes
+from llm.words import chunks, mix, text_chunks, word_hashes
 
 SHINGLE_WORDS = 5
 BAND_ROWS = 6
@@ -114,14 +114,13 @@ def _choices(element: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     band_weights = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
-        texts = utf8_texts(batch.column(1))
-        for part in chunks(texts):
-            sets = shingle_sets(texts[part])
+        for part, texts in text_chunks(batch, 1):
+            sets = shingle_sets(texts)
             bands = (mix(signatures(sets)) * band_weights).reshape(len(sets), BANDS, BAND_ROWS)
             bands = mix(bands.sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
             yield pa.record_batch({
-                "doc_id": batch.column(0)[part.start:part.stop],
-                "text_hash": batch.column(2)[part.start:part.stop],
+                "doc_id": part.column(0),
+                "text_hash": part.column(2),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_id": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest()
                                     if len(s) else None for s in sets], pa.binary()),
@@ -169,7 +168,7 @@ def _links(first: list[np.ndarray], second: list[np.ndarray] | None,
 def _tile_links(percent: int):
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         ids, texts = tile["set_id"].tolist(), [t.encode() for t in tile["text"]]
-        sets = [s for part in chunks(texts) for s in shingle_sets(texts[part])]
+        sets = [s for part in chunks([len(t) for t in texts]) for s in shingle_sets(texts[part])]
         left = (tile["block"] == tile["row_block"]).tolist()
         if tile["row_block"].iloc[0] == tile["col_block"].iloc[0]:
             found = _links(sets, None, percent)

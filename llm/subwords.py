@@ -26,7 +26,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from factorframe.sources.tables import read_table
 from llm.pieces import PieceEncoder, flatten, gather
-from llm.words import chunks, mix, utf8_texts
+from llm.words import mix, text_chunks
 
 SPACE = "▁"
 NORMAL, UNIGRAM = 1, 1
@@ -220,12 +220,11 @@ def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _shipped_model(name)
         for batch in batches:
-            texts = utf8_texts(batch.column(at))
-            for part in chunks(texts):
-                flat, starts = model.encode(texts[part])
-                same = [a == b for a, b in zip(model.decode(flat, starts), texts[part])]
+            for part, texts in text_chunks(batch, at):
+                flat, starts = model.encode(texts)
+                same = [a == b for a, b in zip(model.decode(flat, starts), texts)]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(part.start, part.stop - part.start).columns,
+                    [*part.columns,
                      pa.ListArray.from_arrays(starts.astype(np.int32), flat),
                      pa.array(np.diff(starts)), pa.array(same, pa.bool_())], schema.names)
 

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from factorframe.session import scratch_path
 from factorframe.sources.tables import read_table
 from llm.pieces import PieceEncoder
-from llm.words import chunks, utf8_texts
+from llm.words import text_chunks, utf8_texts
 
 END_ID = 0
 #: The dictionary is fitted on so many documents, those with the least hashes.
@@ -118,16 +118,15 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str) -> N
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts, doc_ids = utf8_texts(batch.column(1)), batch.column(0).to_pylist()
-            for chunk in chunks(texts):
-                ids = encode_documents(name, texts[chunk])
+            for chunk, texts in text_chunks(batch, 1):
+                ids = encode_documents(name, texts)
                 frames = [compressor.compress(x.astype(width).tobytes()) for x in ids]
                 n_ids = sum(map(len, ids))
                 offsets = np.cumsum([0, *map(len, frames)])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([part], pa.int32()), pa.array([doc_ids[chunk.start]], pa.int64()),
+                    pa.array([part], pa.int32()), chunk.column(0)[:1],
                     pa.array([start], pa.int64()), pa.array([n_ids], pa.int64()),
-                    pa.array([doc_ids[chunk]], pa.list_(pa.int64())),
+                    pa.array([chunk.column(0).to_pylist()], pa.list_(pa.int64())),
                     pa.array([[len(x) for x in ids]], pa.list_(pa.int64())),
                     pa.array([offsets.tolist()], pa.list_(pa.int64())),
                     pa.array([b"".join(frames)], pa.binary()), pa.array([digest])], [

@@ -11,9 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: UTF-8 bytes worked on at once; arrays of eight times this size are needed.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS = 64
@@ -52,16 +53,26 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def chunks(texts: list[bytes]) -> Iterator[slice]:
-    """Slices of ``texts`` of about CHUNK_BYTES each; a longer text stands alone."""
-    begin = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > CHUNK_BYTES:
+def text_chunks(batch: pa.RecordBatch, at: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """A batch in slices of about CHUNK_BYTES of text each, with the texts of column ``at``."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False)
+    for part in chunks(sizes.tolist()):
+        own = batch.slice(part.start, part.stop - part.start)
+        yield own, utf8_texts(own.column(at))
+    # Workers stay for later tasks, so what Arrow holds in reserve is given back.
+    pa.default_memory_pool().release_unused()
+
+
+def chunks(sizes: list[int]) -> Iterator[slice]:
+    """Slices of texts of these sizes, of about CHUNK_BYTES each; a longer text stands alone."""
+    begin = total = 0
+    for i, size in enumerate(sizes):
+        if total and total + size > CHUNK_BYTES:
             yield slice(begin, i)
-            begin, size = i, 0
-        size += len(text) + 1
-    if begin < len(texts):
-        yield slice(begin, len(texts))
+            begin, total = i, 0
+        total += size + 1
+    if begin < len(sizes):
+        yield slice(begin, len(sizes))
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
