@@ -161,3 +161,24 @@ def approx_profile(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct(F.struct("row_id", "col_id"), rsd).alias("approx_cells"))
     return agg.withColumn(
         "density", F.col("approx_cells") / (F.col("approx_rows") * F.col("approx_cols")))
+
+
+def block_balance(obs: DataFrame, d: int) -> DataFrame:
+    """Per block of a ``d`` by ``d`` fit, its observations and the most of any one row and column.
+
+    Observations that share a row or column train one after another, so the larger maximum
+    (``sequential_steps``) is the least time a block takes. Empty blocks have zeros.
+    """
+    shape = collect_shape(obs)
+    row_block = F.floor(F.col("row_id") / F.lit(max(1, block_size(shape.n_rows, d)))).cast("int").alias("row_block")
+    col_block = F.floor(F.col("col_id") / F.lit(max(1, block_size(shape.n_cols, d)))).cast("int").alias("col_block")
+    keys = ["row_block", "col_block"]
+    rows = (obs.groupBy(row_block, col_block, "row_id").count().groupBy(*keys)
+            .agg(F.sum("count").alias("n_entries"), F.max("count").alias("max_row_entries")))
+    cols = (obs.groupBy(row_block, col_block, "col_id").count().groupBy(*keys)
+            .agg(F.max("count").alias("max_col_entries")))
+    blocks = obs.sparkSession.range(d * d).select(
+        F.floor(F.col("id") / d).cast("int").alias("row_block"), (F.col("id") % d).cast("int").alias("col_block"))
+    return (blocks.join(rows, keys, "left").join(cols, keys, "left")
+            .fillna(0, ["n_entries", "max_row_entries", "max_col_entries"])
+            .withColumn("sequential_steps", F.greatest("max_row_entries", "max_col_entries")))

@@ -11,11 +11,9 @@ one chunk, each chunk's top ``k`` are merged by a window over at most
 Ties are broken by the smaller item id. Excluded items (titles a viewer has
 already rated, or the query item itself) never appear.
 
-With ``probe_fraction < 1`` items are clustered by k-means (Spark ML) and
-each query visits clusters in order of an upper bound on their members'
-scores, the centre's score plus the query norm times the cluster radius. It
-stops as soon as its k-th best score beats the next cluster's bound (then the
-answer is exact) or once it has scored ``probe_fraction`` of the items.
+An approximate search scores all items in single precision, which halves the
+work and the broadcast's traffic through memory, keeps SPARE times ``k`` of them per query
+and ranks these by their exact scores.
 """
 
 from __future__ import annotations
@@ -28,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 OUTPUT_SCHEMA = "qid long, rank int, iid long, score double"
+#: Candidates that an approximate search scores exactly, as a multiple of ``k``.
+SPARE = 4
 #: Score-matrix cells computed at once per task (bounds task memory).
 CELL_BUDGET = 1 << 22
 
@@ -60,20 +60,15 @@ def _excluded_positions(item_ids: np.ndarray, excluded) -> np.ndarray:
     return pos[item_ids[pos] == ex]
 
 
-def _scorer(bc, k: int, cosine: bool, probe_fraction: float):
+def _scorer(bc, k: int, cosine: bool, approximate: bool):
     """The ``mapInArrow`` function: top ``k`` of one broadcast item chunk per query."""
     def run(batches):
-        item_ids, items, centers, labels = bc.value
+        item_ids, items = bc.value
         norms = np.linalg.norm(items, axis=1)
-        members = None
-        if centers is not None:
-            base = items / np.maximum(norms, 1e-300)[:, None] if cosine else items
-            order = np.argsort(labels, kind="stable")
-            starts = np.searchsorted(labels[order], np.arange(len(centers) + 1))
-            members = [np.sort(order[starts[c]:starts[c + 1]]) for c in range(len(centers))]
-            radius = np.array([np.linalg.norm(base[m] - centers[c], axis=1).max() if len(m) else 0.0
-                               for c, m in enumerate(members)])
-            budget = probe_fraction * len(item_ids)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            rough = (items / norms[:, None] if cosine else items).astype(np.float32) if approximate else None
+        step = max(1, CELL_BUDGET // max(1, len(item_ids)))
+        spare = min(SPARE * k, len(item_ids))
         for batch in batches:
             qid = batch.column("qid").to_numpy()
             if len(qid) == 0:
@@ -82,104 +77,54 @@ def _scorer(bc, k: int, cosine: bool, probe_fraction: float):
                            .to_numpy(zero_copy_only=False), np.float64).reshape(len(qid), -1)
             if len(items) and q.shape[1] != items.shape[1]:
                 raise ValueError("query and item vectors have different ranks")
-            excl = batch.column("exclude").to_pylist()
+            gone = [_excluded_positions(item_ids, ex) for ex in batch.column("exclude").to_pylist()]
             qn = np.linalg.norm(q, axis=1)
             out_q, out_r, out_i, out_s = [], [], [], []
-
-            def keep(r, cand, scores):
-                top = _top_k_row(scores, k, item_ids[cand])
-                out_q.append(np.full(len(top), qid[r]))
-                out_r.append(np.arange(1, len(top) + 1))
-                out_i.append(item_ids[cand][top])
-                out_s.append(scores[top])
-
-            def score(r, cand):
-                s = items[cand] @ q[r]
-                if cosine:
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        s = s / (qn[r] * norms[cand])
-                return s
-
-            if members is None:
-                step = max(1, CELL_BUDGET // max(1, len(item_ids)))
-                every = np.arange(len(item_ids))
-                for a in range(0, len(qid), step):
-                    s = q[a:a + step] @ items.T
+            for a in range(0, len(qid), step):
+                own = q[a:a + step]
+                if approximate:
+                    s = own.astype(np.float32) @ rough.T
+                else:
+                    s = own @ items.T
                     if cosine:
                         with np.errstate(divide="ignore", invalid="ignore"):
                             s = s / (qn[a:a + step, None] * norms[None, :])
-                    for r in range(a, min(a + step, len(qid))):
-                        row = s[r - a]
-                        gone = _excluded_positions(item_ids, excl[r])
-                        if len(gone):
-                            row = row.copy()
-                            row[gone] = -np.inf
-                        keep(r, every, row)
-            else:
-                for r in range(len(qid)):
-                    # Clusters in order of an upper bound on any member's score
-                    # (centre score + |q| * radius); stop once the k-th best
-                    # found beats the next bound, or the probing budget is spent.
-                    qv = q[r] / qn[r] if cosine and qn[r] > 0 else q[r]
-                    bound = centers @ qv + np.linalg.norm(qv) * radius
-                    gone = _excluded_positions(item_ids, excl[r])
-                    picked, seen, best = [], 0, np.zeros(0)
-                    for c in np.argsort(-bound, kind="stable"):
-                        if len(best) >= k and (best[k - 1] >= bound[c] or seen >= budget):
-                            break
-                        m = members[c]
-                        if not len(m):
-                            continue
-                        picked.append(m)
-                        seen += len(m)
-                        sc = score(r, m)
-                        sc[np.isin(m, gone)] = -np.inf
-                        best = np.sort(np.concatenate([best, sc[np.isfinite(sc)]]))[::-1][:k]
-                    cand = np.sort(np.concatenate(picked)) if picked else np.zeros(0, np.int64)
-                    if len(cand) - len(gone) < k:
-                        cand = np.arange(len(item_ids))
-                    row = score(r, cand)
-                    drop = np.isin(cand, gone)
-                    if drop.any():
-                        row[drop] = -np.inf
-                    keep(r, cand, row)
-            if out_q:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(out_q), pa.int64()),
-                     pa.array(np.concatenate(out_r), pa.int32()),
-                     pa.array(np.concatenate(out_i), pa.int64()),
-                     pa.array(np.concatenate(out_s), pa.float64())],
-                    names=["qid", "rank", "iid", "score"])
+                for r, out in enumerate(gone[a:a + step]):
+                    s[r, out] = -np.inf
+                if approximate:
+                    s[np.isnan(s)] = -np.inf
+                    near = np.sort(np.argpartition(s, len(item_ids) - spare, axis=1)[:, len(item_ids) - spare:], axis=1)
+                    left = np.take_along_axis(s, near, axis=1) > -np.inf
+                    s = np.einsum("qnk,qk->qn", items[near], own)
+                    if cosine:
+                        with np.errstate(divide="ignore", invalid="ignore"):
+                            s = s / (qn[a:a + step, None] * norms[near])
+                    s[~left] = -np.inf
+                for r, row in enumerate(s):
+                    ids = item_ids[near[r]] if approximate else item_ids
+                    top = _top_k_row(row, k, ids)
+                    out_q.append(np.full(len(top), qid[a + r]))
+                    out_r.append(np.arange(1, len(top) + 1))
+                    out_i.append(ids[top])
+                    out_s.append(row[top])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(out_q), pa.int64()),
+                 pa.array(np.concatenate(out_r), pa.int32()),
+                 pa.array(np.concatenate(out_i), pa.int64()),
+                 pa.array(np.concatenate(out_s), pa.float64())],
+                names=["qid", "rank", "iid", "score"])
     return run
 
 
-def _clusters(items: DataFrame, n_clusters: int, cosine: bool, seed: int):
-    """k-means over the item vectors with Spark ML: centres and each item's label."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    f = F.col("factors")
-    if cosine:
-        f = F.transform(f, lambda x: x / F.sqrt(F.aggregate(
-            F.col("factors"), F.lit(0.0), lambda acc, y: acc + y * y)))
-    data = items.select("id", "factors", array_to_vector(f).alias("features"))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=20, featuresCol="features",
-                   predictionCol="label").fit(data)
-    centers = np.array([np.asarray(c) for c in model.clusterCenters()], np.float64)
-    return centers, model.transform(data).select("id", "factors", "label")
-
-
 def top_k(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int = 10,
           exclude: DataFrame | None = None, exclude_self: bool = False, cosine: bool = False,
-          chunk_items: int = 250_000, probe_fraction: float = 1.0, seed: int = 0,
-          approx_min_items: int = 20_000) -> DataFrame:
+          chunk_items: int = 250_000, approximate: bool = False) -> DataFrame:
     """Best ``k`` items per query: ``qid, rank, iid, score``.
 
     ``queries`` and ``items`` are ``id long, factors array<double>``;
     ``exclude`` holds ``qid, iid`` pairs that must not be returned. Scores are
-    dot products, or cosines with ``cosine``. Below ``approx_min_items`` items,
-    clustering costs more than it saves, so an approximate request is
-    answered exactly.
+    dot products, or cosines with ``cosine``; they are exact also in an
+    ``approximate`` search, which may only miss an item whose rough score is too low.
     """
     n_items = items.count()
     n_chunks = max(1, math.ceil(n_items / chunk_items))
@@ -196,20 +141,14 @@ def top_k(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int = 10
     else:
         q = q.withColumn("exclude", F.lit(None).cast("array<long>"))
     results = []
-    approximate = probe_fraction < 1.0 and n_items > max(4 * k, approx_min_items)
-    centers = None
-    labelled = items.select("id", "factors", F.lit(0).alias("label"))
-    if approximate:
-        centers, labelled = _clusters(items, max(2, int(round(math.sqrt(n_items)))), cosine, seed)
     chunk_of = F.pmod(F.xxhash64("id"), F.lit(n_chunks))
     for c in range(n_chunks):
-        chunk = labelled.where(chunk_of == c) if n_chunks > 1 else labelled
+        chunk = items.where(chunk_of == c) if n_chunks > 1 else items
         rows = chunk.orderBy("id").collect()
         ids = np.array([r["id"] for r in rows], np.int64)
         mat = np.array([r["factors"] for r in rows], np.float64).reshape(len(rows), -1)
-        labels = np.array([r["label"] for r in rows], np.int64) if approximate else None
-        bc = spark.sparkContext.broadcast((ids, mat, centers, labels))
-        results.append(q.mapInArrow(_scorer(bc, k, cosine, probe_fraction), OUTPUT_SCHEMA))
+        bc = spark.sparkContext.broadcast((ids, mat))
+        results.append(q.mapInArrow(_scorer(bc, k, cosine, approximate), OUTPUT_SCHEMA))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

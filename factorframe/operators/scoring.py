@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorframe.functions.vectors import dot_or_zero
+from factorframe.functions.vectors import dot_or_zero, is_all_zero
 
 
 def _side(vectors: DataFrame, key: str, name: str, *keys: str) -> DataFrame:
@@ -80,29 +80,44 @@ def reconstruction_error(obs: DataFrame, W: DataFrame, H: DataFrame) -> DataFram
          / F.sum("multiplicity")).alias("mse"))
 
 
+def heldout_error(obs: DataFrame, W: DataFrame, H: DataFrame) -> DataFrame:
+    """RMSE over all observations, and over those whose row and column the model has learned.
+
+    One row: ``n_entries, rmse, n_known, rmse_known``; an RMSE over nothing is null.
+    """
+    scored = (obs.join(W.select(F.col("id").alias("row_id"), F.col("factors").alias("_w")), "row_id", "left")
+              .join(H.select(F.col("id").alias("col_id"), F.col("factors").alias("_h")), "col_id", "left"))
+    error = F.col("value") - dot_or_zero(F.col("_w"), F.col("_h"))
+    learned = lambda name: F.col(name).isNotNull() & ~is_all_zero(F.col(name))
+    known = learned("_w") & learned("_h")
+    return scored.agg(
+        F.count(F.lit(1)).alias("n_entries"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.count(F.when(known, F.lit(1))).alias("n_known"),
+        F.sqrt(F.avg(F.when(known, error * error))).alias("rmse_known"))
+
+
 def keyed_squared_error(cells: DataFrame, vectors: DataFrame, keys: list[str],
-                        weight: str | None = None, base: float | None = None) -> DataFrame:
+                        weight: str | None = None, models: list | None = None) -> DataFrame:
     """Weighted squared error of many models at once: ``keys..., sse``.
 
-    ``vectors`` holds ``keys..., side ('W'|'H'), id, factors`` for several
-    models (saved epochs of runs). Each cell is scored against every model
-    that has both of its vectors by two inner equi-joins; a cell missing a
-    vector predicts 0, whose squared error is ``value²``, so it is added from a
-    single key-independent sum instead of replicating cells per model.
-    ``base``, when known, is that sum (``Σ weight · value²``).
+    ``vectors`` holds ``keys..., side ('W'|'H'), id, factors`` for several models (saved
+    epochs of runs). All models' vectors of an id are gathered in one row, so each cell
+    is joined once per side, and its errors are summed before anything is shuffled.
+    A cell missing a vector predicts 0. ``models`` are the key rows, if already known.
     """
+    if models is None:
+        models = vectors.select(*keys).distinct().collect()
+    if not models:
+        return vectors.select(*keys, F.lit(0.0).alias("sse")).limit(0)
+    gathered = (vectors.groupBy("side", "id")
+                .agg(F.map_from_entries(F.collect_list(F.struct(F.struct(*keys), "factors"))).alias("of")))
+    W = gathered.where(F.col("side") == "W").select(F.col("id").alias("row_id"), F.col("of").alias("_w"))
+    H = gathered.where(F.col("side") == "H").select(F.col("id").alias("col_id"), F.col("of").alias("_h"))
+    every = F.array(*[F.struct(*[F.lit(m[k]).cast(vectors.schema[k].dataType).alias(k) for k in keys])
+                      for m in models])
     wcol = F.col(weight) if weight else F.lit(1.0)
-    W = vectors.where(F.col("side") == "W").select(*keys, F.col("id").alias("row_id"),
-                                                     F.col("factors").alias("_w"))
-    H = vectors.where(F.col("side") == "H").select(*keys, F.col("id").alias("col_id"),
-                                                     F.col("factors").alias("_h"))
-    joined = cells.join(W, "row_id").join(H, [*keys, "col_id"])
-    p = dot_or_zero(F.col("_w"), F.col("_h"))
-    v = F.col("value")
-    correction = joined.groupBy(*keys).agg(
-        F.sum(wcol * ((v - p) * (v - p) - v * v)).alias("_corr"))
-    if base is None:
-        base = cells.agg(F.sum(wcol * v * v)).first()[0] or 0.0
-    models = vectors.select(*keys).distinct()
-    return (models.join(correction, keys, "left")
-            .select(*keys, (F.lit(float(base)) + F.coalesce(F.col("_corr"), F.lit(0.0))).alias("sse")))
+    scored = (cells.join(W, "row_id", "left").join(H, "col_id", "left")
+              .select(wcol.alias("_weight"), "value", "_w", "_h", F.explode(every).alias("_model")))
+    error = F.col("value") - dot_or_zero(F.try_element_at("_w", "_model"), F.try_element_at("_h", "_model"))
+    return (scored.groupBy(*[F.col(f"_model.{k}").alias(k) for k in keys])
+            .agg(F.sum(F.col("_weight") * error * error).alias("sse")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from factorframe.functions.vectors import distance, has_nonfinite, is_all_zero, norm
 from factorframe.operators.matrix import coalesce_cells
 from factorframe.operators.scoring import keyed_squared_error
-from factorframe.sources.factor_text import FILE_KEYS, file_stats, file_vectors
+from factorframe.sources.factor_text import FILE_KEYS, file_stats, file_vectors, model_file
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
@@ -59,37 +59,43 @@ def inventory(lines: DataFrame) -> DataFrame:
     return inv.withColumn("reported", F.min(F.col("usable").cast("int")).over(so_far) == 1)
 
 
-def reported_vectors(lines: DataFrame) -> DataFrame:
-    """Vectors of every reported epoch: ``prefix, epoch, side, id, factors``."""
-    rep = inventory(lines).where("reported").select("prefix", "epoch")
-    return file_vectors(lines).join(rep, ["prefix", "epoch"], "left_semi")
+def reported_errors(cells: DataFrame, lines: DataFrame, weight: str | None = None) -> DataFrame:
+    """Squared error of every reported epoch: ``prefix, epoch, sse``.
 
-
-def _totals(obs: DataFrame) -> tuple[int, float]:
-    """Observation count and sum of squared values, in one pass."""
-    row = obs.agg(F.count(F.lit(1)), F.sum(F.col("value") * F.col("value"))).first()
-    return int(row[0]), float(row[1] or 0.0)
+    Only the reported epochs' files are read again, as the inventory has found them readable.
+    """
+    models = inventory(lines).where("reported").select("prefix", "epoch").collect()
+    files = [model_file(m["prefix"], side, m["epoch"]) for m in models for side in "WH"]
+    vectors = file_vectors(lines.where(F.col("file_name").isin(files)), readable_only=False)
+    return keyed_squared_error(cells, vectors, ["prefix", "epoch"], weight, models)
 
 
 def loss_curve(obs: DataFrame, lines: DataFrame) -> DataFrame:
     """Training loss of every reported epoch: ``prefix, epoch, n_entries, nzsl, rmse``."""
-    t, base = _totals(obs)
-    sse = keyed_squared_error(obs.select("row_id", "col_id", "value"),
-                              reported_vectors(lines), ["prefix", "epoch"], base=base)
-    return sse.select("prefix", "epoch", F.lit(t).cast("long").alias("n_entries"),
-                      F.col("sse").alias("nzsl"),
-                      F.sqrt(F.col("sse") / F.lit(float(t))).alias("rmse"))
+    t = obs.count()
+    return reported_errors(obs.select("row_id", "col_id", "value"), lines).select(
+        "prefix", "epoch", F.lit(t).cast("long").alias("n_entries"), F.col("sse").alias("nzsl"),
+        F.sqrt(F.col("sse") / F.lit(float(t))).alias("rmse"))
+
+
+def gain_over_mean(obs: DataFrame, lines: DataFrame) -> DataFrame:
+    """How far every reported epoch's error is below that of always predicting the mean value.
+
+    Returns ``prefix, epoch, rmse, baseline_rmse, gain, learned``; a run whose error is not a
+    number has learned nothing.
+    """
+    baseline = obs.agg(F.stddev_pop("value")).first()[0]
+    gain = F.lit(baseline) - F.col("rmse")
+    return loss_curve(obs, lines).select(
+        "prefix", "epoch", "rmse", F.lit(baseline).alias("baseline_rmse"), gain.alias("gain"),
+        (~F.isnan(gain) & (gain > 0)).alias("learned"))
 
 
 def score_epochs(obs: DataFrame, lines: DataFrame) -> DataFrame:
     """Reconstruction error (cells summed, scored once per listing) of every reported epoch."""
-    cells = coalesce_cells(obs)
-    row = cells.agg(F.sum("multiplicity"),
-                    F.sum(F.col("multiplicity") * F.col("value") * F.col("value"))).first()
-    t, base = int(row[0] or 0), float(row[1] or 0.0)
-    sse = keyed_squared_error(cells, reported_vectors(lines), ["prefix", "epoch"],
-                              weight="multiplicity", base=base)
-    return sse.select("prefix", "epoch", (F.col("sse") / F.lit(float(t))).alias("mse"))
+    t = obs.count()
+    return reported_errors(coalesce_cells(obs), lines, "multiplicity").select(
+        "prefix", "epoch", (F.col("sse") / F.lit(float(t))).alias("mse"))
 
 
 def norm_summary(lines: DataFrame) -> DataFrame:

@@ -74,6 +74,11 @@ def snapshot_loss_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 factor_lines(spark, tables_dir))
 
 
+def fit_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every saved epoch is better than predicting the mean rating."""
+    return snapshots.gain_over_mean(read_observations(spark, tables_dir), factor_lines(spark, tables_dir))
+
+
 def score_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconstruction error of every reported epoch against the ratings table."""
     return snapshots.score_epochs(read_observations(spark, tables_dir),
@@ -288,3 +293,9 @@ SELECT prefix, epoch, sum(m * e * e) / sum(m) AS mse FROM scored GROUP BY prefix
 
 SCORE_SNAPSHOT_FILES_SQL = _snapshot_error_sql(_TEXT_OBS_SQL, mean=True) + """
 SELECT prefix, epoch, sum(m * e * e) / sum(m) AS mse FROM scored GROUP BY prefix, epoch"""
+
+
+FIT_VS_BASELINE_SQL = f"""WITH curve AS ({SNAPSHOT_LOSS_CURVE_SQL}),
+base AS (SELECT stddev_pop(rating) AS baseline_rmse FROM ratings)
+SELECT prefix, epoch, rmse, baseline_rmse, baseline_rmse - rmse AS gain,
+       NOT isnan(rmse) AND baseline_rmse > rmse AS learned FROM curve, base"""

@@ -48,6 +48,11 @@ def block_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matrix.block_load_profile(spark, read_observations(spark, tables_dir), (2, 3, 4))
 
 
+def factor_shard_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work of each block of a 3 by 3 fit, and how much of it can only run in sequence."""
+    return matrix.block_balance(read_observations(spark, tables_dir), 3)
+
+
 def baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of predicting zero and of predicting the mean: the bar a model must clear."""
     return matrix.baseline_rmse(read_observations(spark, tables_dir))
@@ -142,3 +147,17 @@ SELECT viewer_id, title_id, rating, rated_at, ingested_at, n_rows FROM (
                             ORDER BY rated_at DESC, ingested_at DESC, rating DESC) AS pick
   FROM ratings WHERE rating IS NOT NULL)
 WHERE pick = 1"""
+
+
+FACTOR_SHARD_BALANCE_SQL = """WITH o AS (
+  SELECT viewer_id - 1 AS r, title_id - 1 AS c FROM ratings WHERE rating IS NOT NULL),
+b AS (SELECT r, c, CAST(r // (SELECT CAST(ceil((max(r) + 1) / 3) AS BIGINT) FROM o) AS INTEGER) AS row_block,
+             CAST(c // (SELECT CAST(ceil((max(c) + 1) / 3) AS BIGINT) FROM o) AS INTEGER) AS col_block FROM o),
+g AS (SELECT CAST(i AS INTEGER) AS row_block, CAST(j AS INTEGER) AS col_block FROM range(3) a(i), range(3) b(j)),
+rs AS (SELECT row_block, col_block, sum(n) AS n, max(n) AS m
+       FROM (SELECT row_block, col_block, r, count(*) AS n FROM b GROUP BY ALL) GROUP BY ALL),
+cs AS (SELECT row_block, col_block, max(n) AS m
+       FROM (SELECT row_block, col_block, c, count(*) AS n FROM b GROUP BY ALL) GROUP BY ALL)
+SELECT g.row_block, g.col_block, coalesce(rs.n, 0) AS n_entries, coalesce(rs.m, 0) AS max_row_entries,
+       coalesce(cs.m, 0) AS max_col_entries, greatest(coalesce(rs.m, 0), coalesce(cs.m, 0)) AS sequential_steps
+FROM g LEFT JOIN rs USING (row_block, col_block) LEFT JOIN cs USING (row_block, col_block)"""

@@ -49,6 +49,12 @@ def reconstruction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.reconstruction_error(read_observations(spark, tables_dir), W, H)
 
 
+def heldout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving model's error on ratings made after everything it was trained on."""
+    W, H = serving_model(spark, tables_dir)
+    return scoring.heldout_error(observations(read_table(spark, tables_dir, "heldout_ratings")), W, H)
+
+
 def rating_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each observation with its prediction and residual, for error analysis."""
     W, H = serving_model(spark, tables_dir)
@@ -213,3 +219,15 @@ upd AS (
 SELECT coalesce(upd.id, base.id) AS id, coalesce(upd.f, base.f) AS factors,
        upd.id IS NOT NULL AS from_update
 FROM base FULL JOIN upd ON base.id = upd.id"""
+
+
+HELDOUT_RMSE_SQL = f"""WITH {_model_sql()},
+o AS (SELECT row_number() OVER () AS i, viewer_id - 1 AS r, title_id - 1 AS c, rating AS v
+      FROM heldout_ratings WHERE rating IS NOT NULL),
+wk AS (SELECT id FROM w GROUP BY id HAVING bool_or(x <> 0)),
+hk AS (SELECT id FROM h GROUP BY id HAVING bool_or(x <> 0)),
+p AS (SELECT i, sum(w.x * h.x) AS p FROM o JOIN w ON w.id = r JOIN h ON h.id = c AND h.k = w.k GROUP BY i),
+s AS (SELECT pow(v - coalesce(p, 0), 2) AS e, r IN (SELECT id FROM wk) AND c IN (SELECT id FROM hk) AS known
+      FROM o LEFT JOIN p USING (i))
+SELECT count(*) AS n_entries, sqrt(avg(e)) AS rmse, count(*) FILTER (known) AS n_known,
+       sqrt(avg(e) FILTER (known)) AS rmse_known FROM s"""

@@ -10,56 +10,50 @@ from factorframe.plans.models import serving_model
 from factorframe.sources.factor_text import nonzero, usable_vectors
 from factorframe.sources.tables import read_table
 
-#: Largest share of the catalogue an approximate query scores. Title vectors
-#: crowd into a narrow cone, so cosine neighbours need a larger share than
-#: dot-product recommendations for the same recall.
-RECOMMEND_PROBE_FRACTION = 0.6
-SIMILAR_PROBE_FRACTION = 0.85
-
 
 def _catalogue(spark, tables_dir, H):
     titles = read_table(spark, tables_dir, "titles").select((F.col("title_id") - 1).alias("id"))
     return H.join(titles, "id", "left_semi")
 
 
-def _recommendations(spark, tables_dir, probe_fraction, approx_min_items=20_000):
+def _recommendations(spark, tables_dir, approximate):
     W, H = serving_model(spark, tables_dir)
     seen = (read_table(spark, tables_dir, "ratings")
             .select((F.col("viewer_id") - 1).alias("qid"), (F.col("title_id") - 1).alias("iid"))
             .distinct())
     top = top_k(spark, nonzero(W), nonzero(_catalogue(spark, tables_dir, H)), k=10,
-                exclude=seen, probe_fraction=probe_fraction, approx_min_items=approx_min_items)
+                exclude=seen, approximate=approximate)
     return top.select((F.col("qid") + 1).alias("viewer_id"), "rank",
                       (F.col("iid") + 1).alias("title_id"), F.col("score").alias("prediction"))
 
 
-def _similar(spark, tables_dir, probe_fraction, approx_min_items=20_000):
+def _similar(spark, tables_dir, approximate):
     _, H = serving_model(spark, tables_dir)
     items = usable_vectors(_catalogue(spark, tables_dir, H))
     top = top_k(spark, items, items, k=10, exclude_self=True, cosine=True,
-                probe_fraction=probe_fraction, approx_min_items=approx_min_items)
+                approximate=approximate)
     return top.select((F.col("qid") + 1).alias("title_id"), "rank",
                       (F.col("iid") + 1).alias("other_title_id"), F.col("score").alias("similarity"))
 
 
 def top_k_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every known viewer, the ten unrated catalogue titles with the highest prediction."""
-    return _recommendations(spark, tables_dir, 1.0)
+    return _recommendations(spark, tables_dir, False)
 
 
 def approx_top_k_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-ten recommendations scoring only the most promising clusters of titles."""
-    return _recommendations(spark, tables_dir, RECOMMEND_PROBE_FRACTION)
+    """Top-ten recommendations from candidates found in single precision."""
+    return _recommendations(spark, tables_dir, True)
 
 
 def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every known catalogue title, the ten most similar titles by cosine of factors."""
-    return _similar(spark, tables_dir, 1.0)
+    return _similar(spark, tables_dir, False)
 
 
 def approx_similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten nearest titles by cosine, scoring only the nearest clusters of titles."""
-    return _similar(spark, tables_dir, SIMILAR_PROBE_FRACTION)
+    """Ten nearest titles by cosine from candidates found in single precision."""
+    return _similar(spark, tables_dir, True)
 
 
 from factorframe.plans.models import model_sql as _model_sql

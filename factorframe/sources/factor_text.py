@@ -99,6 +99,18 @@ def file_vectors(lines: DataFrame, readable_only: bool = True) -> DataFrame:
             .unionByName(_col_vectors(parsed.where(F.col("side") == "H"))))
 
 
+def require_readable(lines: DataFrame, names: list[str]) -> None:
+    """Stop with the name of the first of these files that is absent, ragged or has bad fields."""
+    found = {r["file_name"]: r for r in file_stats(lines.where(F.col("file_name").isin(names))).collect()}
+    for name in names:
+        if name not in found:
+            raise ValueError(f"{name} is absent or has no lines")
+        if found[name]["min_fields"] != found[name]["max_fields"]:
+            raise ValueError(f"{name} has lines of different field counts")
+        if not found[name]["readable"]:
+            raise ValueError(f"{name} has {found[name]['n_bad_fields']} fields that are no numbers")
+
+
 def read_factor_file(spark, path: str, side: str) -> DataFrame:
     """Vectors ``id, factors`` of one dense text matrix (a file or an ordered folder of parts).
 
@@ -107,6 +119,10 @@ def read_factor_file(spark, path: str, side: str) -> DataFrame:
     from factorframe.sources.rating_text import read_lines
     lines = read_lines(spark, path, as_one_file=True).select(
         F.lit(model_file("", side, 0)).alias("file_name"), "line_no", "line")
+    try:
+        require_readable(lines, [model_file("", side, 0)])
+    except ValueError as error:
+        raise ValueError(f"{path}: {error}") from None
     return file_vectors(lines, readable_only=False).select("id", "factors")
 
 
@@ -114,8 +130,11 @@ def load_model(lines: DataFrame, prefix: str, epoch: int) -> tuple[DataFrame, Da
     """``(W, H)`` of one saved epoch, each ``id long, factors array<double>``.
 
     Each side scans only its own file: the ``file_name`` filter reaches the
-    Parquet reader, and only the ``H`` side is transposed.
+    Parquet reader, and only the ``H`` side is transposed. An absent or
+    unreadable file is an error.
     """
+    require_readable(lines, [model_file(prefix, s, epoch) for s in "WH"])
+
     def side(s: str, build) -> DataFrame:
         one = lines.where(F.col("file_name") == model_file(prefix, s, epoch))
         return build(parse_fields(with_file_keys(one))).select("id", "factors")

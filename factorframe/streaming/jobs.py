@@ -10,6 +10,7 @@ micro-batch overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -171,7 +172,10 @@ def incremental_fit_stream(spark: SparkSession, source: str, start: DataFrame, m
         try:
             meta = spark.read.parquet(f"{base}/meta").where(F.col("batch_id") < batch_id)
             last = meta.orderBy(F.col("batch_id").desc()).first()
-        except Exception:
+        except AnalysisException as error:
+            # No version exists before the first batch; any other failure must not reset the model.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             last = None
         if last is not None:
             prev = spark.read.parquet(f"{base}/factors/batch_id={last['batch_id']}")

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("ratings", "rating_lines", "factor_lines", "viewers", "titles", "probe_cells",
+TABLES = ("ratings", "heldout_ratings", "rating_lines", "factor_lines", "viewers", "titles", "probe_cells",
           "fit_requests")
 
 

@@ -111,14 +111,12 @@ def test_drift_pairs_only_readable_same_rank_files(spark, sf001):
     assert all(r["epoch"] >= 1 and r["max_shift"] >= r["mean_shift"] >= 0 for r in rows)
 
 
-@pytest.mark.parametrize("report, fraction, sql, key", [
-    (recommend_reports._recommendations, recommend_reports.RECOMMEND_PROBE_FRACTION,
-     TOP_K_RECOMMENDATIONS_SQL, "viewer_id"),
-    (recommend_reports._similar, recommend_reports.SIMILAR_PROBE_FRACTION,
-     SIMILAR_TITLES_SQL, "title_id"),
+@pytest.mark.parametrize("report, sql, key", [
+    (recommend_reports.approx_top_k_recommendations, TOP_K_RECOMMENDATIONS_SQL, "viewer_id"),
+    (recommend_reports.approx_similar_titles, SIMILAR_TITLES_SQL, "title_id"),
 ])
-def test_cluster_probing_recall(spark, sf001, report, fraction, sql, key):
-    got = report(spark, sf001, fraction, approx_min_items=0).collect()
+def test_approximate_search_recall(spark, sf001, report, sql, key):
+    got = report(spark, sf001).collect()
     want = {}
     scores = {}
     for q, _, item, score in duck(sf001).execute(sql).fetchall():
