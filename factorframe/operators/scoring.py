@@ -109,15 +109,19 @@ def keyed_squared_error(cells: DataFrame, vectors: DataFrame, keys: list[str],
         models = vectors.select(*keys).distinct().collect()
     if not models:
         return vectors.select(*keys, F.lit(0.0).alias("sse")).limit(0)
-    gathered = (vectors.groupBy("side", "id")
-                .agg(F.map_from_entries(F.collect_list(F.struct(F.struct(*keys), "factors"))).alias("of")))
-    W = gathered.where(F.col("side") == "W").select(F.col("id").alias("row_id"), F.col("of").alias("_w"))
-    H = gathered.where(F.col("side") == "H").select(F.col("id").alias("col_id"), F.col("of").alias("_h"))
     every = F.array(*[F.struct(*[F.lit(m[k]).cast(vectors.schema[k].dataType).alias(k) for k in keys])
                       for m in models])
+    # An id's vectors stand in the order of the models, null where a model has none.
+    by_model = F.map_from_entries(F.collect_list(F.struct(F.struct(*keys), "factors")))
+    gathered = (vectors.groupBy("side", "id").agg(by_model.alias("of"))
+                .select("side", "id", F.transform(every, lambda m: F.try_element_at("of", m)).alias("of")))
+    W = gathered.where(F.col("side") == "W").select(F.col("id").alias("row_id"), F.col("of").alias("_w"))
+    H = gathered.where(F.col("side") == "H").select(F.col("id").alias("col_id"), F.col("of").alias("_h"))
+    none = F.array_repeat(F.lit(None).cast("array<double>"), len(models))
     wcol = F.col(weight) if weight else F.lit(1.0)
     scored = (cells.join(W, "row_id", "left").join(H, "col_id", "left")
-              .select(wcol.alias("_weight"), "value", "_w", "_h", F.explode(every).alias("_model")))
-    error = F.col("value") - dot_or_zero(F.try_element_at("_w", "_model"), F.try_element_at("_h", "_model"))
-    return (scored.groupBy(*[F.col(f"_model.{k}").alias(k) for k in keys])
-            .agg(F.sum(F.col("_weight") * error * error).alias("sse")))
+              .select(wcol.alias("_weight"), "value", F.posexplode(F.arrays_zip(
+                  F.coalesce("_w", none).alias("w"), F.coalesce("_h", none).alias("h"))).alias("_i", "_of")))
+    error = F.col("value") - dot_or_zero(F.col("_of.w"), F.col("_of.h"))
+    return (scored.groupBy("_i").agg(F.sum(F.col("_weight") * error * error).alias("sse"))
+            .select(every[F.col("_i")].alias("_model"), "sse").select("_model.*", "sse"))
