@@ -1,8 +1,8 @@
 """Top-k retrieval over factor vectors: recommendations and similar items.
 
 Queries (viewers, or titles for similarity) stay distributed. Items are
-catalogue-sized: they are counted, cut into chunks of at most
-``chunk_items`` vectors, and each chunk is broadcast once. A task scores a
+catalogue-sized: they are counted, cut into chunks of about
+``chunk_values`` components, and each chunk is broadcast once. A task scores a
 batch of queries against a chunk with one matrix product and keeps only the
 best ``k`` per query, so no query-item pair ever becomes a row. With more than
 one chunk, each chunk's top ``k`` are merged by a window over at most
@@ -118,7 +118,7 @@ def _scorer(bc, k: int, cosine: bool, approximate: bool):
 
 def top_k(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int = 10,
           exclude: DataFrame | None = None, exclude_self: bool = False, cosine: bool = False,
-          chunk_items: int = 250_000, approximate: bool = False) -> DataFrame:
+          chunk_values: int = 2_500_000, approximate: bool = False) -> DataFrame:
     """Best ``k`` items per query: ``qid, rank, iid, score``.
 
     ``queries`` and ``items`` are ``id long, factors array<double>``;
@@ -126,8 +126,8 @@ def top_k(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int = 10
     dot products, or cosines with ``cosine``; they are exact also in an
     ``approximate`` search, which may only miss an item whose rough score is too low.
     """
-    n_items = items.count()
-    n_chunks = max(1, math.ceil(n_items / chunk_items))
+    n_values = items.agg(F.sum(F.size("factors"))).first()[0] or 0
+    n_chunks = max(1, math.ceil(n_values / chunk_values))
     q = queries.select(F.col("id").alias("qid"), "factors")
     if exclude is not None or exclude_self:
         parts = []

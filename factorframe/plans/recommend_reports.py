@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorframe.operators.fold_in import fold_in_rows
 from factorframe.operators.recommend import top_k
 from factorframe.plans.models import serving_model
 from factorframe.sources.factor_text import nonzero, usable_vectors
-from factorframe.sources.tables import read_table
+from factorframe.sources.tables import read_observations, read_table
+
+#: Rank of the serving run, and the penalty on the vector of a viewer new to it.
+RANK, NEW_VIEWER_REG = 10, 0.1
 
 
 def _catalogue(spark, tables_dir, H):
@@ -16,17 +20,24 @@ def _catalogue(spark, tables_dir, H):
     return H.join(titles, "id", "left_semi")
 
 
-def _recommendations(spark, tables_dir, approximate):
-    W, H = serving_model(spark, tables_dir)
-    seen = (read_table(spark, tables_dir, "ratings")
+def _pairs(spark, tables_dir, table):
+    """Each viewer and title with a row in a ratings table, once."""
+    return (read_table(spark, tables_dir, table)
             .select((F.col("viewer_id") - 1).alias("qid"), (F.col("title_id") - 1).alias("iid"))
             .distinct())
-    top = top_k(spark, nonzero(W), nonzero(_catalogue(spark, tables_dir, H)), k=10,
-                exclude=seen, approximate=approximate)
+
+
+def _for_viewers(top):
     return top.select((F.col("qid") + 1).alias("viewer_id"), "rank",
                       (F.col("iid") + 1).alias("title_id"), F.col("score").alias("prediction"))
 
 
+def _recommendations(spark, tables_dir, approximate):
+    W, H = serving_model(spark, tables_dir)
+    return _for_viewers(top_k(spark, nonzero(W), nonzero(_catalogue(spark, tables_dir, H)), k=10,
+                              exclude=_pairs(spark, tables_dir, "ratings"), approximate=approximate))
+
+
 def _similar(spark, tables_dir, approximate):
     _, H = serving_model(spark, tables_dir)
     items = usable_vectors(_catalogue(spark, tables_dir, H))
@@ -46,6 +57,46 @@ def approx_top_k_recommendations(spark: SparkSession, tables_dir: str) -> DataFr
     return _recommendations(spark, tables_dir, True)
 
 
+def recommend_new_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-ten recommendations for viewers who have ratings but no vector in the serving model."""
+    W, H = serving_model(spark, tables_dir)
+    unknown = read_observations(spark, tables_dir).join(
+        nonzero(W).select(F.col("id").alias("row_id")), "row_id", "left_anti")
+    viewers = fold_in_rows(unknown, nonzero(H), RANK, NEW_VIEWER_REG)
+    return _for_viewers(top_k(spark, viewers, nonzero(_catalogue(spark, tables_dir, H)), k=10,
+                              exclude=_pairs(spark, tables_dir, "ratings")))
+
+
+def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many recommended titles the viewers went on to rate, against recommending popular ones."""
+    W, H = serving_model(spark, tables_dir)
+    seen = _pairs(spark, tables_dir, "ratings")
+    known = nonzero(W)
+    targets = (_pairs(spark, tables_dir, "heldout_ratings").join(seen, ["qid", "iid"], "left_anti")
+               .join(known.select(F.col("id").alias("qid")), "qid", "left_semi"))
+    viewers = known.join(targets.select(F.col("qid").alias("id")), "id", "left_semi")
+    titles = nonzero(_catalogue(spark, tables_dir, H))
+    # Popularity is a model of one component: every viewer's is 1, a title's its number of ratings.
+    n_ratings = (read_table(spark, tables_dir, "ratings").groupBy((F.col("title_id") - 1).alias("id"))
+                 .agg(F.count("*").cast("double").alias("n")))
+    popular = titles.select("id").join(n_ratings, "id", "left").select(
+        "id", F.array(F.coalesce("n", F.lit(0.0))).alias("factors"))
+    everyone = viewers.select("id", F.array(F.lit(1.0)).alias("factors"))
+    lists = (top_k(spark, viewers, titles, k=10, exclude=seen).withColumn("list_kind", F.lit("model"))
+             .unionByName(top_k(spark, everyone, popular, k=10, exclude=seen)
+                          .withColumn("list_kind", F.lit("popular"))))
+    hits = (lists.join(targets.withColumn("hit", F.lit(1)), ["qid", "iid"], "left")
+            .groupBy("list_kind").agg(F.count("*").alias("n_recommended"), F.count("hit").alias("n_hits")))
+    totals = targets.agg(F.count_distinct("qid").alias("n_viewers"), F.count("*").alias("n_targets"))
+    none = F.lit(0).cast("long")
+    return (totals.withColumn("list_kind", F.explode(F.array(F.lit("model"), F.lit("popular"))))
+            .join(hits, "list_kind", "left")
+            .withColumns({"n_recommended": F.coalesce("n_recommended", none), "n_hits": F.coalesce("n_hits", none)})
+            .select("list_kind", "n_viewers", "n_recommended", "n_targets", "n_hits",
+                    F.try_divide("n_hits", "n_recommended").alias("precision"),
+                    F.try_divide("n_hits", "n_targets").alias("recall")))
+
+
 def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every known catalogue title, the ten most similar titles by cosine of factors."""
     return _similar(spark, tables_dir, False)
@@ -75,6 +126,34 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY prediction
 SELECT row_id + 1 AS viewer_id, CAST(rnk AS INTEGER) AS rank, col_id + 1 AS title_id, prediction
 FROM ranked WHERE rnk <= 10"""
 
+RECOMMENDATION_BACKTEST_SQL = f"""WITH {_model_sql()},
+wv AS (SELECT id FROM w GROUP BY id HAVING bool_or(x <> 0)),
+hv AS (SELECT id FROM h WHERE id + 1 IN (SELECT title_id FROM titles)
+       GROUP BY id HAVING bool_or(x <> 0)),
+seen AS (SELECT DISTINCT viewer_id - 1 AS v, title_id - 1 AS t FROM ratings),
+targets AS (
+  SELECT DISTINCT viewer_id - 1 AS v, title_id - 1 AS t FROM heldout_ratings
+  WHERE viewer_id - 1 IN (SELECT id FROM wv)
+  EXCEPT SELECT v, t FROM seen),
+score AS (
+  SELECT w.id AS v, h.id AS t, sum(w.x * h.x) AS s FROM w JOIN h ON w.k = h.k
+  WHERE w.id IN (SELECT v FROM targets) AND h.id IN (SELECT id FROM hv) GROUP BY w.id, h.id),
+popularity AS (SELECT title_id - 1 AS t, count(*) AS n FROM ratings GROUP BY title_id),
+cand AS (SELECT v, t, s, coalesce(n, 0) AS n FROM score ANTI JOIN seen USING (v, t) LEFT JOIN popularity USING (t)),
+lists AS (
+  SELECT 'model' AS list_kind, v, t, row_number() OVER (PARTITION BY v ORDER BY s DESC, t) AS place FROM cand
+  UNION ALL
+  SELECT 'popular', v, t, row_number() OVER (PARTITION BY v ORDER BY n DESC, t) FROM cand),
+counted AS (
+  SELECT list_kind, count(l.v) AS n_recommended, count(g.v) AS n_hits
+  FROM (VALUES ('model'), ('popular')) kinds(list_kind)
+  LEFT JOIN (SELECT * FROM lists WHERE place <= 10) l USING (list_kind)
+  LEFT JOIN targets g ON g.v = l.v AND g.t = l.t GROUP BY list_kind),
+totals AS (SELECT count(DISTINCT v) AS n_viewers, count(*) AS n_targets FROM targets)
+SELECT list_kind, n_viewers, n_recommended, n_targets, n_hits,
+       n_hits / nullif(n_recommended, 0) AS precision, n_hits / nullif(n_targets, 0) AS recall
+FROM counted, totals"""
+
 SIMILAR_TITLES_SQL = f"""WITH {_model_sql()},
 hv AS (SELECT id FROM h WHERE id + 1 IN (SELECT title_id FROM titles)
        GROUP BY id HAVING bool_or(x <> 0) AND NOT bool_or(isnan(x) OR isinf(x))),

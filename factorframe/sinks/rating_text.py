@@ -10,13 +10,3 @@ from factorframe.operators.ratings import rating_text_lines
 def write_rating_text(ratings: DataFrame, path: str) -> None:
     """One line per non-null rating row, repeats kept, in any order and split."""
     rating_text_lines(ratings).write.mode("overwrite").text(path)
-
-
-def write_observation_text(obs: DataFrame, path: str) -> None:
-    """0-based observations back to 1-based ``row,col,value`` lines."""
-    from pyspark.sql import functions as F
-    value = F.when(F.col("value") == F.floor("value"), F.col("value").cast("long").cast("string")) \
-        .otherwise(F.col("value").cast("string"))
-    obs.select(F.concat_ws(",", (F.col("row_id") + 1).cast("string"),
-                           (F.col("col_id") + 1).cast("string"), value).alias("line")) \
-        .write.mode("overwrite").text(path)

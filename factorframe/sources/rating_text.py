@@ -106,12 +106,3 @@ def quality_report(lines: DataFrame) -> DataFrame:
         count_if(r == "number").alias("n_number"),
         count_if(r == "id").alias("n_id"),
     )
-
-
-def read_rating_text(spark: SparkSession, path: str | list[str],
-                     quarantine_path: str | None = None) -> DataFrame:
-    """Good observations of rating text files; bad lines optionally written aside."""
-    good, bad = parse_rating_lines(read_lines(spark, path))
-    if quarantine_path:
-        bad.write.mode("overwrite").parquet(quarantine_path)
-    return good

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: The ordering of rating events used whenever SGD needs a visiting order.
-RATING_ORDER = ("ingested_at", "rated_at", "row_id", "col_id", "value")
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables."""

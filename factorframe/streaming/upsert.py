@@ -3,8 +3,7 @@
 Each micro-batch writes the rows it changed, one full row per key, into its
 own ``batch_id=N`` folder, overwriting it. A batch that is replayed after a
 restart writes the same folder again, so nothing is counted twice. The
-current table is the newest version of every key; :func:`compact` folds
-the versions into one snapshot when reads should be cheaper.
+current table is the newest version of every key.
 """
 
 from __future__ import annotations
@@ -30,8 +29,3 @@ def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     """Every row ever appended (append-only tables)."""
     return spark.read.parquet(path).drop("batch_id")
-
-
-def compact(spark: SparkSession, path: str, keys: list[str], out_path: str) -> None:
-    """Write the current table as one snapshot."""
-    read_current(spark, path, keys).write.mode("overwrite").parquet(out_path)

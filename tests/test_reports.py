@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from factorframe.plans import file_reports, matrix_reports, model_reports, recommend_reports
+from factorframe.plans.models import serving_model
 from tests.compare import duck
 from factorframe.plans.recommend_reports import SIMILAR_TITLES_SQL, TOP_K_RECOMMENDATIONS_SQL
 
@@ -132,3 +133,33 @@ def test_approximate_search_recall(spark, sf001, report, sql, key):
         for item, score in found.items():
             if (q, item) in scores:
                 assert score == pytest.approx(scores[(q, item)], rel=1e-9)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_new_viewers_get_their_least_squares_recommendations(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    W, H = serving_model(spark, tables_dir)
+    known = {r["id"] + 1 for r in W.collect() if any(r["factors"])}
+    title = {r["id"] + 1: np.array(r["factors"]) for r in H.collect() if any(r["factors"])}
+    con = duck(tables_dir)
+    catalogue = sorted({t for (t,) in con.execute("SELECT title_id FROM titles").fetchall()} & set(title))
+    rated = {}
+    for viewer, item, value in con.execute("SELECT viewer_id, title_id, rating FROM ratings").fetchall():
+        if viewer not in known:
+            rated.setdefault(viewer, []).append((item, value))
+    want = {}
+    for viewer, rows in rated.items():
+        used = [(title[t], v) for t, v in rows if v is not None and t in title]
+        if used:
+            h, v = np.array([x for x, _ in used]), np.array([x for _, x in used], float)
+            w = np.linalg.solve(h.T @ h + 0.1 * np.eye(10), h.T @ v)
+            left = [t for t in catalogue if t not in {t for t, _ in rows}]
+            want[viewer] = sorted((-float(w @ title[t]), t) for t in left)[:10]
+    got = {}
+    for r in recommend_reports.recommend_new_viewers(spark, tables_dir).orderBy("viewer_id", "rank").collect():
+        got.setdefault(r["viewer_id"], []).append(r)
+    assert got.keys() == {v for v, best in want.items() if best}
+    for viewer, rows in got.items():
+        assert [r["rank"] for r in rows] == list(range(1, len(want[viewer]) + 1))
+        assert [r["title_id"] for r in rows] == [t for _, t in want[viewer]]
+        np.testing.assert_allclose([r["prediction"] for r in rows], [-s for s, _ in want[viewer]], rtol=1e-7)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from factorframe.operators.factors import init_factors, observed_ids
 from factorframe.operators.matrix import assign_blocks
 from factorframe.operators.training import SGDConfig, factorize, factorize_by_group
 from factorframe.plans import training_reports
@@ -285,3 +288,29 @@ def test_command_line_fit(spark, scratch, capsys):
     assert w[2]["line"] == "0.0000,0.0000"
     assert len(h) == 2 and all(len(r["line"].split(",")) == 4 for r in h)
     assert spark.read.parquet(os.path.join(scratch, "bad")).count() == 1
+
+
+def test_tuning_scores_each_setting_like_a_plain_loop(spark, scratch):
+    rng = np.random.default_rng(5)  # made-up ratings
+    events = [(int(rng.integers(1, 9)), int(rng.integers(1, 7)), int(rng.integers(1, 6)),
+               dt.datetime(2020, 1, 1) + dt.timedelta(hours=t)) for t in range(60)]
+    schema = "viewer_id long, title_id long, rating int, rated_at timestamp, ingested_at timestamp"
+    as_table = lambda rows: spark.createDataFrame([(*r, r[3]) for r in rows], schema)
+    later = [(1, 2, 4, events[0][3]), (3, 99, 5, events[0][3]), (2, 2, None, events[0][3])]
+    as_table(events + [(1, 1, None, events[0][3])]).write.parquet(f"{scratch}/ratings.parquet")
+    as_table(later).write.parquet(f"{scratch}/heldout_ratings.parquet")
+    got = training_reports.tune_fit_parameters(spark, scratch, epochs=2).collect()
+
+    rows = [(v - 1, t - 1, float(x)) for v, t, x, _ in events]
+    obs = spark.createDataFrame(rows, "row_id long, col_id long, value double")
+    start = as_dict(init_factors(observed_ids(obs), 10, seed=0))
+    side = lambda s: {i: x for (of, i), x in start.items() if of == s}
+    mean = np.mean([r[2] for r in rows])
+    assert [(r["beta"], r["reg"]) for r in got] == [(0.5, 0.0), (0.5, 0.1), (0.6, 0.0), (0.6, 0.1)]
+    for r in got:
+        w, h = dsgd(rows, side("W"), side("H"), 10, 2, 2, r["beta"], r["reg"])
+        assert r["train_rmse"] == pytest.approx(np.sqrt(np.mean([(v - w[i] @ h[j]) ** 2 for i, j, v in rows])))
+        assert r["heldout_rmse"] == pytest.approx(np.sqrt(((4 - w[0] @ h[1]) ** 2 + 25) / 2))
+        assert r["baseline_rmse"] == pytest.approx(np.sqrt(((4 - mean) ** 2 + (5 - mean) ** 2) / 2))
+    assert [r["best"] for r in got].count(True) == 1
+    assert min(got, key=lambda r: r["heldout_rmse"])["best"]
