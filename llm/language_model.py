@@ -28,7 +28,7 @@ from llm.words import chunks, mix, word_hashes
 #: Of FOLDS parts of the documents, HELD_OUT is never learned from and TUNING sets the weights.
 FOLDS, HELD_OUT, TUNING = 7, 2, 3
 #: Characters of text in a block, about.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 3_000_000
 ROUNDS = 50
 
 _START, _END = np.uint64(2), np.uint64(4)
