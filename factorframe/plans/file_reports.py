@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factorframe.operators import snapshots
 from factorframe.operators.scoring import reconstruction_error
 from factorframe.plans.models import EXPORT_EPOCH, EXPORT_PREFIX, factor_lines, model_sql as _model_sql
+from factorframe.sinks.side_table import set_aside
 from factorframe.sources import rating_text
 from factorframe.sources.factor_text import file_vectors, load_model
 from factorframe.sources.tables import read_observations, read_table
@@ -22,9 +23,12 @@ def text_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good
 
 
-def parse_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every good drop line as a typed observation; bad lines are quarantined apart."""
-    return text_observations(spark, tables_dir)
+def parse_rating_lines(spark: SparkSession, tables_dir: str,
+                       quarantine_path: str | None = None) -> DataFrame:
+    """Every good drop line as a typed observation; bad lines are written aside with the reason."""
+    good, bad = rating_text.parse_rating_lines(rating_lines(spark, tables_dir))
+    set_aside(bad, "quarantined-lines", quarantine_path)
+    return good
 
 
 def quarantined_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,8 +42,10 @@ def rating_lines_quality_report(spark: SparkSession, tables_dir: str) -> DataFra
     return rating_text.quality_report(rating_lines(spark, tables_dir))
 
 
-def parse_factor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One factor vector per run, side, epoch and id, from every readable file."""
+def parse_factor_lines(spark: SparkSession, tables_dir: str,
+                       unreadable_path: str | None = None) -> DataFrame:
+    """One factor vector per run, side, epoch and id; unreadable files are listed aside."""
+    set_aside(unreadable_factor_files(spark, tables_dir), "unreadable-files", unreadable_path)
     return file_vectors(factor_lines(spark, tables_dir))
 
 
@@ -92,10 +98,11 @@ def score_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_saved_model_files(spark: SparkSession, tables_dir: str,
-                            prefix: str = EXPORT_PREFIX, epoch: int = EXPORT_EPOCH) -> DataFrame:
-    """The evaluator's error of one saved model against the rating drops."""
+                            prefix: str = EXPORT_PREFIX, epoch: int = EXPORT_EPOCH,
+                            quarantine_path: str | None = None) -> DataFrame:
+    """The evaluator's error of one saved model against the good lines of the rating drops."""
     W, H = load_model(factor_lines(spark, tables_dir), prefix, epoch)
-    return reconstruction_error(text_observations(spark, tables_dir), W, H)
+    return reconstruction_error(parse_rating_lines(spark, tables_dir, quarantine_path), W, H)
 
 
 from factorframe.sources.factor_text import DOUBLE_PATTERN as _DOUBLE, FILE_PATTERN as _FILE

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from factorframe.operators.requests import validate_requests
 from factorframe.operators.scoring import reconstruction_error
 from factorframe.operators.training import SGDConfig, factorize
+from factorframe.session import require_new
 from factorframe.sinks.factor_text import write_col_factors, write_row_factors
+from factorframe.sinks.side_table import set_aside
 from factorframe.sources.factor_text import read_factor_file
 from factorframe.sources.rating_text import parse_rating_lines, read_lines
 from factorframe.sources.tables import observations
@@ -61,7 +63,7 @@ def read_text_observations(spark: SparkSession, path: str,
     """
     good, bad = parse_rating_lines(read_lines(spark, path))
     if quarantine_path:
-        bad.write.mode("overwrite").parquet(quarantine_path)
+        set_aside(bad, "quarantined-lines", quarantine_path)
     return good.select("row_id", "col_id", "value", "file_name", "line_no")
 
 
@@ -69,8 +71,11 @@ def run_fit(spark: SparkSession, job: FitJob, obs: DataFrame | None = None):
     """Fit ``job`` and write its factors; returns the :class:`FitResult`.
 
     ``obs`` overrides reading ``job.input_path`` (observations with any order
-    columns of ``file_name, line_no`` or ``ingested_at, rated_at``).
+    columns of ``file_name, line_no`` or ``ingested_at, rated_at``). Output paths must be
+    new, which is checked before the fit begins.
     """
+    saved = [f"{job.snapshot_prefix}{side}_{epoch}.csv" for epoch in range(job.epochs) for side in "WH"]
+    require_new(spark, job.w_path, job.h_path, *(saved if job.snapshot_prefix else []))
     if obs is None:
         obs = read_text_observations(spark, job.input_path, job.quarantine_path)
     order = [c for c in ("file_name", "line_no", "ingested_at", "rated_at") if c in obs.columns]

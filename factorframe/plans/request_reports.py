@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe.operators.requests import validate_requests
+from factorframe.sinks.side_table import set_aside
 from factorframe.sources.tables import read_table
 
 
-def validate_fit_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which submitted requests can run, why the others cannot, and how often each came."""
+def validate_fit_requests(spark: SparkSession, tables_dir: str,
+                          rejected_path: str | None = None) -> DataFrame:
+    """Which requests can run, why the others cannot (these are also written aside), and how often each came."""
+    set_aside(rejected_fit_requests(spark, tables_dir), "rejected-requests", rejected_path)
     v = validate_requests(read_table(spark, tables_dir, "fit_requests"))
     return v.select("request_id", "valid", "reason", "n_submissions")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 #: Settings the library's plans are written for: adaptive execution so that
@@ -59,3 +60,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def require_new(spark: SparkSession, *paths: str | None) -> None:
+    """Stop if something exists at one of these output paths, before any work is done for it."""
+    for path in filter(None, paths):
+        try:
+            spark.read.text(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            raise FileExistsError(f"{path} exists already; choose a new path or remove it first")

@@ -8,5 +8,5 @@ from factorframe.operators.ratings import rating_text_lines
 
 
 def write_rating_text(ratings: DataFrame, path: str) -> None:
-    """One line per non-null rating row, repeats kept, in any order and split."""
-    rating_text_lines(ratings).write.mode("overwrite").text(path)
+    """One line per non-null rating row, repeats kept, in any order and split; ``path`` must be new."""
+    rating_text_lines(ratings).write.text(path)

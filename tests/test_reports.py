@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from factorframe.plans import file_reports, matrix_reports, model_reports, recommend_reports
+from factorframe.plans import file_reports, matrix_reports, model_reports, recommend_reports, request_reports
 from factorframe.plans.models import serving_model
 from tests.compare import duck
 from factorframe.plans.recommend_reports import SIMILAR_TITLES_SQL, TOP_K_RECOMMENDATIONS_SQL
@@ -163,3 +163,20 @@ def test_new_viewers_get_their_least_squares_recommendations(spark, request, tab
         assert [r["rank"] for r in rows] == list(range(1, len(want[viewer]) + 1))
         assert [r["title_id"] for r in rows] == [t for _, t in want[viewer]]
         np.testing.assert_allclose([r["prediction"] for r in rows], [-s for s, _ in want[viewer]], rtol=1e-7)
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_good_and_rejected_rows_make_up_the_input(spark, request, scratch, tables):
+    tables_dir = request.getfixturevalue(tables)
+    count = lambda what: duck(tables_dir).execute(f"SELECT count({what[0]}) FROM {what[1]}").fetchone()[0]
+    good = file_reports.parse_rating_lines(spark, tables_dir, f"{scratch}/lines").count()
+    bad = spark.read.parquet(f"{scratch}/lines")
+    assert good + bad.count() == count(("*", "rating_lines"))
+    assert bad.where("reason is null").count() == 0
+    checked = request_reports.validate_fit_requests(spark, tables_dir, f"{scratch}/requests")
+    rejected = spark.read.parquet(f"{scratch}/requests")
+    assert checked.where("valid").count() + rejected.count() == count(("DISTINCT request_id", "fit_requests"))
+    read = file_reports.parse_factor_lines(spark, tables_dir, f"{scratch}/files")
+    unread = spark.read.parquet(f"{scratch}/files")
+    assert (read.select("prefix", "side", "epoch").distinct().count() + unread.count()
+            == count(("DISTINCT file_name", "factor_lines")))

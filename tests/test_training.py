@@ -288,6 +288,8 @@ def test_command_line_fit(spark, scratch, capsys):
     assert w[2]["line"] == "0.0000,0.0000"
     assert len(h) == 2 and all(len(r["line"].split(",")) == 4 for r in h)
     assert spark.read.parquet(os.path.join(scratch, "bad")).count() == 1
+    with pytest.raises(FileExistsError, match="exists already"):
+        main(["2", "3", "2", "0.5", "0.1", path, w_out, h_out])
 
 
 def test_tuning_scores_each_setting_like_a_plain_loop(spark, scratch):
