@@ -35,7 +35,11 @@ def test_warm_start_keeps_saved_vectors(spark, sf001):
     fresh = [c for r in rows if not r["from_saved"] for c in r["factors"]]
     assert all(len(r["factors"]) == 10 for r in rows)
     assert any(r["from_saved"] for r in rows) and fresh
-    assert all(any(c != 0 for c in r["factors"]) for r in rows if r["from_saved"])
+    saved = {(side, r["id"]): r["factors"] for side, vectors in zip("WH", serving_model(spark, sf001))
+             for r in vectors.collect() if any(r["factors"])}
+    for r in rows:
+        assert r["from_saved"] == ((r["side"], r["id"]) in saved)
+        assert not r["from_saved"] or r["factors"] == saved[r["side"], r["id"]]
 
 
 def test_degree_quantiles_within_rank_error(spark, sf001):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factorframe.operators.factors import init_factors, observed_ids
 from factorframe.operators.matrix import assign_blocks
-from factorframe.operators.training import SGDConfig, factorize, factorize_by_group
+from factorframe.operators.training import SGDConfig, SharedBlocksFit, factorize, factorize_by_group
 from factorframe.plans import training_reports
 from factorframe.sources.factor_text import load_model
 from factorframe.sources.tables import ordered_observations, read_table
@@ -178,7 +178,10 @@ def test_resume_continues_from_last_complete_epoch(spark, sf0001, scratch):
     _assert_factors(got, *_table_fit_reference(spark, sf0001, 2, 1, first_epoch=4, start_epoch=3))
     from factorframe.sinks.factor_text import read_back
     w_lines = read_back(spark, f"{scratch}/models/k10-d2-b60/W_4.csv").orderBy("line_no").collect()
-    assert len(w_lines) >= 1 and all(len(r["line"].split(",")) == 10 for r in w_lines)
+    saved = np.array([[float(x) for x in r["line"].split(",")] for r in w_lines])
+    want = np.array([got.get(("W", i), np.zeros(10)) for i in range(len(saved))])
+    assert len(saved) == max(i for side, i in got if side == "W") + 1
+    np.testing.assert_allclose(saved, want, atol=0.50001e-4)
 
 
 def test_group_fit_on_tables(spark, sf0001):
@@ -228,7 +231,6 @@ def test_text_order_follows_files_and_lines(spark, scratch):
 
 
 def test_shared_fit_equals_separate_fits(spark):
-    from factorframe.operators.training import SharedBlocksFit
     obs = spark.createDataFrame(small_matrix(), OBS_SCHEMA)
     cfgs = {1: SGDConfig(rank=2, num_blocks=3, epochs=2, beta=0.6, reg=0.1, seed=1, init_mean=0.5),
             2: SGDConfig(rank=3, num_blocks=3, epochs=1, beta=0.5, reg=0.0, seed=2, init_mean=0.5),
@@ -245,6 +247,21 @@ def test_shared_fit_equals_separate_fits(spark):
     assert any(not np.isfinite(v).all() for v in got[3].values())
 
 
+def test_fit_learns_a_planted_matrix(spark):
+    cells = [(i, j, float((1 + i % 2) * (1 + j % 2) + (i % 3 == j % 3 == 0)))
+             for i in range(60) for j in range(40) if (7 * i + 3 * j) % 5 < 3]
+    obs = spark.createDataFrame(cells, "row_id long, col_id long, value double")
+    # From a small start the fit stays near the main component; a larger one finds the rest.
+    settings = [(0.01, 0.6, 0.3), (0.1, 0.4, 0.2)]
+    fit = SharedBlocksFit(spark, obs, {m: SGDConfig(
+        rank=4, num_blocks=3, epochs=10, beta=beta, reg=0.0, seed=m, init_std=std)
+        for m, (std, beta, _) in enumerate(settings)})
+    vectors = {(r["model"], r["side"], r["id"]): np.array(r["factors"]) for r in fit.run().collect()}
+    for m, (_, _, most) in enumerate(settings):
+        errors = [v - vectors[m, "W", i] @ vectors[m, "H", j] for i, j, v in cells]
+        assert np.sqrt(np.mean(np.square(errors))) < most
+
+
 def test_request_batch_runs_valid_requests(spark, scratch):
     import datetime as dt
     from factorframe.plans.fit_jobs import run_requests
@@ -266,7 +283,7 @@ def test_request_batch_runs_valid_requests(spark, scratch):
     assert out[1]["status"] == "fitted" and out[1]["n_entries"] == len(small_matrix())
     lines = read_back(spark, out[1]["w_path"]).collect()
     assert len(lines) == 23 and all(len(r["line"].split(",")) == 2 for r in lines)
-    assert out[3]["status"] in ("fitted", "diverged")
+    assert out[3]["status"] == "diverged" and out[3]["w_path"] is None
 
 
 def test_command_line_fit(spark, scratch, capsys):
