@@ -32,22 +32,19 @@ SPARE = 4
 CELL_BUDGET = 1 << 22
 
 
-def _top_k_row(scores: np.ndarray, k: int, item_ids: np.ndarray):
-    valid = np.isfinite(scores)
-    n_valid = int(valid.sum())
-    if n_valid == 0:
-        return np.zeros(0, np.int64)
-    kk = min(k, n_valid)
-    s = np.where(valid, scores, -np.inf)
-    if kk < len(s):
-        part = np.argpartition(-s, kk - 1)[:kk]
-        cut = s[part].min()
-        cand = np.flatnonzero(valid & (s >= cut))
-    else:
-        cand = np.flatnonzero(valid)
-    order = np.lexsort((item_ids[cand], -s[cand]))
-    return cand[order[:kk]]
+def _top_k(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and place (from 0) of the ``k`` best finite scores of every row.
 
+    Of equal scores, the one in the lower column comes first.
+    """
+    scores = np.where(np.isfinite(scores), scores, -np.inf)
+    least = np.partition(scores, -k, axis=1)[:, -k, None] if scores.shape[1] > k else -np.inf
+    row, col = np.nonzero((scores >= least) & (scores > -np.inf))
+    order = np.lexsort((col, -scores[row, col], row))
+    row, col = row[order], col[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    best = place < k
+    return row[best], col[best], place[best]
 
 
 def _excluded_positions(item_ids: np.ndarray, excluded) -> np.ndarray:
@@ -100,13 +97,11 @@ def _scorer(bc, k: int, cosine: bool, approximate: bool):
                         with np.errstate(divide="ignore", invalid="ignore"):
                             s = s / (qn[a:a + step, None] * norms[near])
                     s[~left] = -np.inf
-                for r, row in enumerate(s):
-                    ids = item_ids[near[r]] if approximate else item_ids
-                    top = _top_k_row(row, k, ids)
-                    out_q.append(np.full(len(top), qid[a + r]))
-                    out_r.append(np.arange(1, len(top) + 1))
-                    out_i.append(ids[top])
-                    out_s.append(row[top])
+                row, col, place = _top_k(s, k)
+                out_q.append(qid[a + row])
+                out_r.append(place + 1)
+                out_i.append(item_ids[near[row, col] if approximate else col])
+                out_s.append(s[row, col])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(out_q), pa.int64()),
                  pa.array(np.concatenate(out_r), pa.int32()),
@@ -145,10 +140,14 @@ def top_k(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int = 10
     for c in range(n_chunks):
         chunk = items.where(chunk_of == c) if n_chunks > 1 else items
         rows = chunk.orderBy("id").collect()
+        if not rows:
+            continue
         ids = np.array([r["id"] for r in rows], np.int64)
         mat = np.array([r["factors"] for r in rows], np.float64).reshape(len(rows), -1)
         bc = spark.sparkContext.broadcast((ids, mat))
         results.append(q.mapInArrow(_scorer(bc, k, cosine, approximate), OUTPUT_SCHEMA))
+    if not results:
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from factorframe.operators.recommend import top_k
 from factorframe.plans import file_reports, matrix_reports, model_reports, recommend_reports, request_reports
 from factorframe.plans.models import serving_model
 from tests.compare import duck
@@ -184,3 +185,21 @@ def test_good_and_rejected_rows_make_up_the_input(spark, request, scratch, table
     unread = spark.read.parquet(f"{scratch}/files")
     assert (read.select("prefix", "side", "epoch").distinct().count() + unread.count()
             == count(("DISTINCT file_name", "factor_lines")))
+
+
+@pytest.mark.parametrize("approximate", [False, True])
+def test_retrieval_in_chunks_ranks_ties_by_id(spark, approximate):
+    rng = np.random.default_rng(2)
+    vectors = {i: rng.integers(-2, 3, 2).astype(float) for i in range(60)}  # many equal scores
+    frame = lambda ids: spark.createDataFrame([(i, vectors[i].tolist()) for i in ids], "id long, factors array<double>")
+    seen = spark.createDataFrame([(q, q + 1) for q in range(5)], "qid long, iid long")
+    want = {(q, place + 1): i for q in range(5) for place, (_, i) in enumerate(sorted(
+        (-vectors[q] @ vectors[i], i) for i in vectors if i != q + 1)[:4])}
+    for chunk_values in (10_000, 30):
+        got = top_k(spark, frame(range(5)), frame(vectors), k=4, exclude=seen, chunk_values=chunk_values,
+                    approximate=approximate).collect()
+        found = {(r["qid"], r["rank"]): r["iid"] for r in got}
+        assert found.keys() == want.keys()
+        if not approximate:
+            assert found == want
+    assert top_k(spark, frame(range(5)), frame([]), k=4, approximate=approximate).count() == 0
