@@ -18,6 +18,8 @@ from llm.components import stored
 
 #: Cosine from which a notice counts as one of a template.
 LEAST_SCORE = 0.7
+#: Words in a smaller share of the files all weigh the same.
+RARE_SHARE = 0.01
 #: Names of files that hold for their whole folder.
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
 
@@ -95,18 +97,21 @@ def scan_licenses(files: DataFrame) -> DataFrame:
 
     All are null if nothing is found; a null path inherits nothing. Of several licence files in a
     folder, the best score decides, then the path. Each row counts on its own, repeated ones too.
+
+    A word's weight follows from the share of files that have it, with a floor at RARE_SHARE, so a
+    notice scores the same among any number of files, also with a name or year in it.
     """
     notices = _notices()
     vocabulary = sorted(set().union(*(n for _, n in notices)))
     words = terms(F.coalesce("text", F.lit("")))
 
-    # Document frequencies over all files, of the templates' few hundred terms only.
-    known = F.array(*map(F.lit, vocabulary))
+    # Only words above the floor are kept: at most 1 / RARE_SHARE times those of an average file.
     n_files = files.count()
-    frequency = dict(files.select(F.explode(F.array_intersect(known, words)).alias("term"))
-                     .groupBy("term").count().collect())
-    rarity = {t: math.log((n_files + 1) / (frequency.get(t, 0) + 1)) + 1 for t in vocabulary}
-    unseen = math.log(n_files + 1) + 1
+    common = stored(files.select(F.explode(F.array_distinct(words)).alias("term")).groupBy("term").count()
+                    .where(F.col("count") > RARE_SHARE * n_files)
+                    .select("term", (1 - F.log(F.col("count") / n_files)).alias("rarity")), "common-words")
+    unseen = 1 - math.log(RARE_SHARE)
+    rarity = dict.fromkeys(vocabulary, unseen) | dict(common.where(F.col("term").isin(vocabulary)).collect())
     weights, deciding = [], set()
     for i, (name, counts) in enumerate(notices):
         length = math.sqrt(sum((n * rarity[t]) ** 2 for t, n in counts.items()))
@@ -121,7 +126,6 @@ def scan_licenses(files: DataFrame) -> DataFrame:
 
     spark = files.sparkSession
     weights = F.broadcast(spark.createDataFrame(weights, "notice int, name string, term string, weight double"))
-    rarities = F.broadcast(spark.createDataFrame(list(rarity.items()), "term string, rarity double"))
     passages = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n")))
     is_candidate = F.arrays_overlap(words, F.array(*map(F.lit, sorted(deciding))))
     rows = stored(
@@ -131,7 +135,7 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     tf = (rows.select("_row", F.posexplode("_passages").alias("passage", "text"))
           .select("_row", "passage", F.explode(terms(F.col("text"))).alias("term"))
           .groupBy("_row", "passage", "term").count()
-          .join(rarities, "term", "left")
+          .join(common, "term", "left")
           .withColumn("value", F.col("count") * F.coalesce("rarity", F.lit(unseen))))
     lengths = tf.groupBy("_row", "passage").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"))
     scores = (tf.join(weights, "term").groupBy("_row", "passage", "notice", "name")

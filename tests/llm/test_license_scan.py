@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from factorframe.sources.tables import read_table
-from llm.license_scan import LEAST_SCORE, TEMPLATES, scan_licenses
+from llm.license_scan import LEAST_SCORE, RARE_SHARE, TEMPLATES, scan_licenses
 
 APACHE = "Licensed under the Apache License, Version 2.0."
 FILES = [
@@ -24,8 +24,7 @@ def words(text):
 def plain_best(texts):
     """The best template and its cosine for each text, with every passage compared."""
     frequency = Counter(t for text in texts for t in set(words(text)))
-    vocabulary = {t for notices in TEMPLATES.values() for n in notices for t in words(n)}
-    rarity = lambda t: math.log((len(texts) + 1) / ((frequency[t] if t in vocabulary else 0) + 1)) + 1
+    rarity = lambda t: 1 - math.log(max(RARE_SHARE, frequency[t] / len(texts)))
     vector = lambda text: {t: n * rarity(t) for t, n in Counter(words(text)).items()}
     length = lambda v: math.sqrt(sum(x * x for x in v.values()))
     templates = [(name, vector(n)) for name, notices in TEMPLATES.items() for n in notices]
@@ -57,3 +56,13 @@ def test_notices_in_documents(spark, sf001):
     rows = scan_licenses(documents.selectExpr("string(doc_id) path", "doc_id", "text")).orderBy("doc_id").collect()
     assert [r.own_license for r in rows] == [name for _, name in plain_best(texts)]
     assert any(r.own_license for r in rows)
+
+
+def test_scores_do_not_depend_on_the_number_of_files(spark):
+    notices = [(f"{i}.c", text) for i, text in enumerate([f"{APACHE} Frobnicator", TEMPLATES["MIT"][2]])]
+    files = spark.createDataFrame(notices + [(f"x{i}", "int main of the file") for i in range(18)], "path string, text string")
+    scores = lambda df: {r.path: round(r.own_score, 9) for r in scan_licenses(df).where("own_score > 0").collect()}
+    few = scores(files)
+    assert set(few) == {"0.c", "1.c"} and scores(files.crossJoin(spark.range(500)).drop("id")) == few
+    lone = files.union(spark.range(20_000).selectExpr("concat('y', id)", "'int main of the file'"))
+    assert set(scores(lone)) == set(few)
