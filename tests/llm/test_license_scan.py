@@ -5,12 +5,12 @@ import re
 from collections import Counter
 
 from factorframe.sources.tables import read_table
-from llm.license_scan import LEAST_SCORE, RARE_SHARE, TEMPLATES, scan_licenses
+from llm.license_scan import LEAST_SCORE, RARE_SHARE, TEMPLATES, scan_licenses, versions
 
 APACHE = "Licensed under the Apache License, Version 2.0."
 FILES = [
     ("LICENSE", "Released under the MIT License."), ("main.c", "int main;"),
-    ("lib/COPYING.txt", f"Terms\n\n{TEMPLATES['GPL-3.0'][2]}\n\nmore"), ("lib/a/b/c.py", "pass"),
+    ("lib/COPYING.txt", f"Terms\n\n{TEMPLATES['GPL-3.0'][4]}\n\nmore"), ("lib/a/b/c.py", "pass"),
     ("lib/a/LICENSE", "no known terms"), ("lib/d.py", f"# {APACHE}\n" + "the version of the work under this\n" * 50),
     ("libx/e.py", None), ("", ""), (None, "text"), (None, APACHE), ("lib/d.py", "x"), ("lib/d.py", "x"),
     ("lib/prose.txt", "the use of this is under a version of the work and to any person in the terms"),
@@ -27,14 +27,14 @@ def plain_best(texts):
     rarity = lambda t: 1 - math.log(max(RARE_SHARE, frequency[t] / len(texts)))
     vector = lambda text: {t: n * rarity(t) for t, n in Counter(words(text)).items()}
     length = lambda v: math.sqrt(sum(x * x for x in v.values()))
-    templates = [(name, vector(n)) for name, notices in TEMPLATES.items() for n in notices]
+    templates = [(name, vector(n), versions(name, words(n))) for name, notices in TEMPLATES.items() for n in notices]
     result = []
     for text in texts:
         best = (0, None)
         for passage in {*(text or "").split("\n"), *re.split(r"\n\s*\n", text or "")}:
             if own := vector(passage):
                 best = max([best, *((sum(own.get(t, 0) * x for t, x in v.items()) / length(own) / length(v), n)
-                                    for n, v in templates)], key=lambda b: (b[0], b[1] or ""))
+                                    for n, v, stated in templates if stated <= own.keys())], key=lambda b: (b[0], b[1] or ""))
         result.append(best if best[0] >= LEAST_SCORE else (None, None))
     return result
 
@@ -44,9 +44,9 @@ def test_tree(spark):
     rows = scan_licenses(df.withColumnRenamed("license", "n")).orderBy("n").collect()
     for row, (score, name) in zip(rows, plain_best([t for _, t in FILES]), strict=True):
         assert row.own_license == name and (score is None or math.isclose(row.own_score, score))
-    assert [r.license for r in rows] == ["MIT", "MIT", "GPL-3.0", "GPL-3.0", "GPL-3.0", "Apache-2.0", "MIT", "MIT",
+    assert [r.license for r in rows] == ["MIT", "MIT", "GPL-3.0", "unknown", "unknown", "Apache-2.0", "MIT", "MIT",
                                          None, "Apache-2.0", "GPL-3.0", "GPL-3.0", "GPL-3.0"]
-    assert rows[3].licensed_by == "lib/COPYING.txt" and rows[5].licensed_by == "lib/d.py"
+    assert rows[3].licensed_by == "lib/a/LICENSE" and rows[10].licensed_by == "lib/COPYING.txt" and rows[5].licensed_by == "lib/d.py"
     assert scan_licenses(df).count() == len(FILES) and scan_licenses(df.limit(0)).count() == 0
 
 
@@ -59,10 +59,31 @@ def test_notices_in_documents(spark, sf001):
 
 
 def test_scores_do_not_depend_on_the_number_of_files(spark):
-    notices = [(f"{i}.c", text) for i, text in enumerate([f"{APACHE} Frobnicator", TEMPLATES["MIT"][2]])]
+    notices = [(f"{i}.c", text) for i, text in enumerate([f"{APACHE} Frobnicator", TEMPLATES["MIT"][1]])]
     files = spark.createDataFrame(notices + [(f"x{i}", "int main of the file") for i in range(18)], "path string, text string")
     scores = lambda df: {r.path: round(r.own_score, 9) for r in scan_licenses(df).where("own_score > 0").collect()}
     few = scores(files)
     assert set(few) == {"0.c", "1.c"} and scores(files.crossJoin(spark.range(500)).drop("id")) == few
     lone = files.union(spark.range(20_000).selectExpr("concat('y', id)", "'int main of the file'"))
     assert set(scores(lone)) == set(few)
+
+
+def test_versions_and_close_licences(spark):
+    gpl = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+           "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
+           "option) any later version.")
+    bsd = f"Copyright 2020 A. Nyone\n\n{TEMPLATES['BSD-2-Clause'][1]}:\n\n1. Source code must retain this notice."
+    cases = {
+        gpl.format(2): "GPL-2.0", gpl.format(3): "GPL-3.0", "// SPDX-License-Identifier: GPL-2.0\nint x;": "GPL-2.0",
+        gpl.replace("General", "Lesser General").replace("program", "library").format(2.1): "LGPL-2.1",
+        gpl.replace("General", "Affero General").format(3): "AGPL-3.0",
+        "/* SPDX-License-Identifier: (MIT OR GPL-2.0-only) */": "(MIT OR GPL-2.0)",
+        bsd: "BSD-2-Clause", f"{bsd}\n\n3. {TEMPLATES['BSD-3-Clause'][2]}": "BSD-3-Clause",
+        TEMPLATES["ISC"][1]: "ISC", "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "CC0 1.0 Universal": "CC0-1.0", "Licensed under GPLv2": "GPL-2.0", "Licensed under the GPLv3.": "GPL-3.0",
+    }
+    files = spark.createDataFrame([(f"{i}.c", text) for i, text in enumerate(cases)], "path string, text string")
+    files = files.union(spark.range(2000).selectExpr("concat('x', id)", "'int main of the file'"))
+    found = {r.path: r.own_license for r in scan_licenses(files).where("own_license is not null").collect()}
+    assert found == {f"{i}.c": name for i, name in enumerate(cases.values())}
