@@ -22,6 +22,9 @@ MOST_REPEATED = 50
 MOST_SHARED = 20
 #: Percentage of a document's words that must remain once shared lines are gone.
 LEAST_REMAINING = 50
+#: Near copies are found by BANDS keys of BAND_SIZE word windows each, out of the SKETCH with the least hashes.
+BANDS, BAND_SIZE, SKETCH = 6, 4, 64
+BILLION = 10 ** 9
 
 _SPACE = r"[\x20\x09-\x0D]"
 _NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -42,8 +45,27 @@ def lines_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(_NOT_SPACE))
 
 
-def repeated_words(words: Column) -> Column:
-    """How many words lie in three-word windows that occur at least twice.
+def windows_of(words: Column) -> Column:
+    """Hashes of all three-word windows."""
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.transform(
+        F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))),
+        lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))))
+
+
+def copy_keys(windows: Column) -> Column:
+    """Keys of which near copies of a text have at least one in common.
+
+    Texts that only share some lines rarely do, as each key stands for several windows. A text of
+    few windows has no keys.
+    """
+    return let(F.slice(F.sort_array(F.array_distinct(windows)), 1, SKETCH), lambda least: F.transform(
+        F.filter(F.array(*(F.slice(F.filter(least, lambda h: F.pmod(h, F.lit(BANDS)) == band), 1, BAND_SIZE)
+                           for band in range(BANDS))), lambda band: F.size(band) == BAND_SIZE),
+        lambda band: F.xxhash64(band)))
+
+
+def repeated_words(windows: Column) -> Column:
+    """How many words lie in three-word windows, given by their hashes, that occur at least twice.
 
     Windows are sorted with their places, so equal ones meet; the places of those that
     have an equal neighbour then each cover up to three new words.
@@ -68,11 +90,7 @@ def repeated_words(words: Column) -> Column:
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(
             let(placed(windows), lambda p: let(repeated(p), covered)))
 
-    def windows(hashes: Column) -> Column:
-        return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))),
-                           lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
-
-    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: let(windows(hashes), counted))
+    return counted(windows)
 
 
 def line_key(line: Column) -> Column:
@@ -90,17 +108,17 @@ def measure(documents: DataFrame) -> DataFrame:
     documents without a source count as one host. Other columns are ignored.
 
     Copies of a text, exact or edited, must not count as independent documents, or a
-    widely copied article would be taken for furniture. So a line's documents are told apart
-    by the least key among their other lines, and if n_k documents show key k, the line counts
-    as shared by (sum n_k)^2 / sum n_k^2 documents: all of them if they differ, about one if
-    they are copies.
+    widely copied article would be taken for furniture. So each of n copies on a host counts as
+    1/n of a document, where n is the largest number of documents that have one of its copy_keys or
+    its whole text. Lines that occur together don't hide each other: a document counts in full
+    unless most of its text is that of others.
     """
     words = words_of(F.col("text"))
     lines = F.transform(lines_of(F.col("text")), lambda line: F.struct(
         line_key(line).alias("key"), F.size(words_of(line)).alias("n_words")))
     symbols = F.size(F.split(F.coalesce("text", F.lit("")), "[#*$%&|<>]", -1)) - 1
     rows = (documents.select("doc_id", "source", "text")
-            .withColumn("words", words)
+            .withColumn("words", words).withColumn("windows", windows_of(F.col("words")))
             .select(
                 "doc_id", "source", F.xxhash64("text").alias("text_hash"),
                 F.size("words").cast("long").alias("n_words"),
@@ -108,26 +126,29 @@ def measure(documents: DataFrame) -> DataFrame:
                 symbols.cast("long").alias("n_symbols"),
                 let(lines_of(F.col("text")), lambda all_lines:
                     F.size(all_lines) - F.size(F.array_distinct(all_lines))).cast("long").alias("n_dup_lines"),
-                repeated_words(F.col("words")).alias("n_repeat_words"),
+                repeated_words(F.col("windows")).alias("n_repeat_words"),
+                copy_keys(F.col("windows")).alias("copy_keys"),
                 lines.alias("lines"))
             .withColumn("row_id", F.monotonically_increasing_id()))
     rows = stored(rows, "measured")
 
-    keys = F.slice(F.array_sort(F.array_distinct(F.col("lines.key"))), 1, 2)
-    lines = (rows.withColumn("least", keys)
-             .select("row_id", F.coalesce("source", F.lit("")).alias("host"), "least", F.inline("lines"))
-             .withColumn("other", F.when(F.col("least")[0] != F.col("key"), F.col("least")[0])
-                         .otherwise(F.get("least", F.lit(1)))))
-    n = F.col("n").cast("double")
-    shared = (lines.groupBy("host", "key", "other").agg(F.count_distinct("row_id").alias("n"))
-              .groupBy("host", "key").agg((F.sum(n) * F.sum(n) / F.sum(n * n)).alias("n_documents"))
-              .where(F.col("n_documents") > MOST_SHARED).select("host", "key"))
+    host = F.coalesce("source", F.lit("")).alias("host")
+    keys = rows.select("row_id", host, F.explode(F.array_append("copy_keys", F.col("text_hash"))).alias("copy_key"))
+    copies = keys.groupBy("host", "copy_key").count().where("count > 1")
+    copies = keys.join(copies, ["host", "copy_key"]).groupBy("row_id").agg(F.max("count").alias("n_copies"))
+    # Whole billionths add up to the same sum in any order.
+    part = F.floor(F.lit(BILLION) / F.coalesce("n_copies", F.lit(1))).alias("part")
+    parts = rows.join(copies, "row_id", "left").select(host, part, F.array_distinct("lines.key").alias("keys"))
+    shared = (parts.select("host", "part", F.explode("keys").alias("key"))
+              .groupBy("host", "key").agg(F.sum("part").alias("n_documents"))
+              .where(F.col("n_documents") > MOST_SHARED * BILLION).select("host", "key"))
+    lines = rows.select("row_id", host, F.inline("lines"))
     removed = (lines.join(shared, ["host", "key"]).groupBy("row_id")
                .agg(F.sum("n_words").alias("n_shared_words"), F.collect_set("key").alias("shared_lines")))
 
     n_words, n_shared = F.col("n_words"), F.coalesce("n_shared_words", F.lit(0).cast("long"))
     base_failed = (n_words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * n_words)
-    return rows.drop("lines").join(removed, "row_id", "left").drop("row_id").withColumns({
+    return rows.drop("lines", "copy_keys").join(removed, "row_id", "left").drop("row_id").withColumns({
         "n_shared_words": n_shared,
         "shared_lines": F.coalesce("shared_lines", F.array().cast("array<bigint>")),
         "base_failed": base_failed,

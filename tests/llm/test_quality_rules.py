@@ -57,3 +57,12 @@ def test_shared_lines_go_and_copies_stay(spark):
     texts = {r.doc_id: r.text for r in apply_rules(df).collect()}
     assert texts == {i: t.split("\n")[0] if i < 40 else t for i, t, _ in rows if not 100 <= i < 105}
     assert apply_rules(df).columns == df.columns
+
+
+def test_shared_lines_that_occur_together_all_go(spark):
+    menu = [prose(f"menu{k}", 12) for k in range(3)]
+    rows = [(i, "\n".join(menu[:2] + [prose(f"own{i}k{k}", 12) for k in range(n_own)] + menu[2:]), host)
+            for host, n_own, ids in (("a", 5, range(300)), ("b", 2, range(300, 600))) for i in ids]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = {r.doc_id: r.text for r in apply_rules(df).collect()}
+    assert texts == {i: "\n".join(t.split("\n")[2:-1]) for i, t, host in rows if host == "a"}
