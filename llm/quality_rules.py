@@ -20,6 +20,8 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 #: Independent documents of one host that may share a line.
 MOST_SHARED = 20
+#: Percentage of a host's independent documents that may share a line, so that ordinary lines stay on large hosts too.
+MOST_SHARED_PERCENT = 10
 #: Percentage of a document's words that must remain once shared lines are gone.
 LEAST_REMAINING = 50
 #: Near copies are found by BANDS keys of BAND_SIZE word windows each, out of the SKETCH with the least hashes.
@@ -111,7 +113,8 @@ def measure(documents: DataFrame) -> DataFrame:
     widely copied article would be taken for furniture. So each of n copies on a host counts as
     1/n of a document, where n is the largest number of documents that have one of its copy_keys or
     its whole text. Lines that occur together don't hide each other: a document counts in full
-    unless most of its text is that of others.
+    unless most of its text is that of others. A line is shared if it is in more than MOST_SHARED
+    of these documents and in more than MOST_SHARED_PERCENT of all that the host has.
     """
     words = words_of(F.col("text"))
     lines = F.transform(lines_of(F.col("text")), lambda line: F.struct(
@@ -141,7 +144,9 @@ def measure(documents: DataFrame) -> DataFrame:
     parts = rows.join(copies, "row_id", "left").select(host, part, F.array_distinct("lines.key").alias("keys"))
     shared = (parts.select("host", "part", F.explode("keys").alias("key"))
               .groupBy("host", "key").agg(F.sum("part").alias("n_documents"))
-              .where(F.col("n_documents") > MOST_SHARED * BILLION).select("host", "key"))
+              .where(F.col("n_documents") > MOST_SHARED * BILLION)
+              .join(parts.groupBy("host").agg(F.sum("part").alias("n_all")), "host")
+              .where(F.col("n_documents") > F.col("n_all") / 100 * MOST_SHARED_PERCENT).select("host", "key"))
     lines = rows.select("row_id", host, F.inline("lines"))
     removed = (lines.join(shared, ["host", "key"]).groupBy("row_id")
                .agg(F.sum("n_words").alias("n_shared_words"), F.collect_set("key").alias("shared_lines")))

@@ -66,3 +66,11 @@ def test_shared_lines_that_occur_together_all_go(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
     texts = {r.doc_id: r.text for r in apply_rules(df).collect()}
     assert texts == {i: "\n".join(t.split("\n")[2:-1]) for i, t, host in rows if host == "a"}
+
+
+def test_ordinary_lines_stay_on_large_hosts(spark):
+    rows = [(i, "\n".join([prose(i), "Thank you." if i % 20 == 0 else prose(f"end{i}", 2), "Home About Contact"]), "a")
+            for i in range(1000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = {r.doc_id: r.text for r in apply_rules(df).collect()}
+    assert texts == {i: t.rsplit("\n", 1)[0] for i, t, _ in rows}
