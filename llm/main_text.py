@@ -1,8 +1,8 @@
 """The article text of web pages, selected by smoothed text-to-tag ratios.
 
 The standard library's parser streams its events into lines, one per block element.
-Text inside menus, adverts, forms and other page furniture never enters a line. The
-rest is scored as in CETR (Weninger, Hsu and Han, WWW 2010): characters per tag in each
+Text inside menus, adverts, forms and other page furniture is left out, unless such an
+element wraps most of the page's dense text. The rest is scored as in CETR (Weninger, Hsu and Han, WWW 2010): characters per tag in each
 line, smoothed by a Gaussian over neighbouring lines; lines above a threshold form the
 clusters that show where the content lies, and the element that encloses them is kept.
 """
@@ -23,7 +23,7 @@ from factorframe.sources.tables import read_table
 
 #: Width of the smoothing, in lines.
 SIGMA = 1.0
-#: Share of the dense text that the selected region must enclose.
+#: Share of the dense text that the selected region must enclose, or a wrapper that looks like furniture.
 ENCLOSED = 0.8
 
 #: Elements that never have a closing tag.
@@ -35,10 +35,12 @@ BLOCK = frozenset("""address article aside blockquote body center dd details div
 #: Elements whose text is not part of an article.
 FURNITURE = frozenset("""aside audio button canvas dialog embed footer form head iframe input label
     menu nav noscript object option script select style svg template textarea title video""".split())
-#: Roles of such elements.
+#: Elements that may wrap a whole page, whatever their names say.
+WRAPPERS = frozenset("article aside div fieldset form header main section".split())
+#: Roles of page furniture.
 FURNITURE_ROLES = frozenset("""alert alertdialog banner complementary contentinfo dialog form menu
     menubar navigation search toolbar""".split())
-#: Words in class names and ids of such elements.
+#: Words in class names and ids of page furniture.
 FURNITURE_NAME = re.compile(r"""(?:^|[-_])(?:ads?|advert\w*|adslot|adsense|banner|breadcrumbs?|
     captcha|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav|
     navbar|navigation|newsletter|notices?|notification|outbrain|pager|paginat\w*|popup|promo\w*|
@@ -68,9 +70,11 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, region, whether left out
+        # Tag, region, whether left out, and for doubtful wrappers the count of tags before them.
+        self.open: list[tuple[str, int, bool, int | None]] = []
         self.parents = [-1]
         self.articles = [False]
+        self.doubtful = [False]
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.regions: list[int] = []
@@ -88,7 +92,7 @@ class PageLines(HTMLParser):
         self._pieces = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        region, left_out = self.open[-1][1:] if self.open else (0, False)
+        region, left_out = self.open[-1][1:3] if self.open else (0, False)
         if left_out and tag in VOID:
             return
         if not left_out:
@@ -100,16 +104,24 @@ class PageLines(HTMLParser):
             if tag in VOID:
                 self._pieces.append(" ")
                 return
-            left_out = _is_furniture(tag, dict(attrs), self.articles[region])
+            named = dict(attrs)
+            left_out = _is_furniture(tag, named, self.articles[region])
+            doubtful = (left_out and tag in WRAPPERS and "hidden" not in named
+                        and named.get("aria-hidden") != "true")
+            left_out = left_out and not doubtful
             if tag == "h1":
                 self.titles.append(region)
-            if tag in ("div", "section", "article", "main", "td", "header"):
+            if doubtful or tag in ("div", "section", "article", "main", "td", "header"):
                 self.parents.append(region)
                 self.articles.append(self.articles[region] or tag in ("article", "main"))
+                self.doubtful.append(doubtful)
                 region = len(self.parents) - 1
             elif tag in ("td", "th"):
                 self._pieces.append(" ")
-        self.open.append((tag, region, left_out))
+            if doubtful:
+                self.open.append((tag, region, False, self._tag_count))
+                return
+        self.open.append((tag, region, left_out, None))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -122,8 +134,11 @@ class PageLines(HTMLParser):
                 break
         else:
             return
-        if not self.open[-1][2] and tag in BLOCK:
+        before = next((count for *_, count in self.open[depth:] if count is not None), None)
+        if before is not None or not self.open[-1][2] and tag in BLOCK:
             self._end_line()
+        if before is not None:
+            self._tag_count = before
         del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
@@ -144,11 +159,29 @@ def dense_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.max())
 
 
+def leave_out_furniture(page: PageLines) -> None:
+    """Drop the lines of doubtful wrappers, except those around most of the page's dense text."""
+    if not page.texts or not any(page.doubtful):
+        return
+    lengths = np.array([len(t) for t in page.texts])
+    dense = dense_lines(lengths, np.array(page.tags))
+    weight = np.bincount(np.array(page.regions)[dense], lengths[dense], len(page.parents))
+    for region in range(len(page.parents) - 1, 0, -1):
+        weight[page.parents[region]] += weight[region]
+    out = [False] * len(page.parents)
+    for region in range(1, len(page.parents)):
+        out[region] = out[page.parents[region]] or page.doubtful[region] and weight[region] < ENCLOSED * weight[0]
+    kept = [i for i, region in enumerate(page.regions) if not out[region]]
+    page.texts, page.tags, page.regions = ([x[i] for i in kept] for x in (page.texts, page.tags, page.regions))
+    page.titles = [region for region in page.titles if not out[region]]
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by an empty line."""
     page = PageLines()
     page.feed(html)
     page.close()
+    leave_out_furniture(page)
     if not page.texts:
         return ""
     lengths = np.array([len(t) for t in page.texts])
