@@ -192,6 +192,8 @@ def main_text(html: str) -> str:
         weight[page.parents[region]] += weight[region]
         titles[page.parents[region]] += titles[region]
     chosen = max(np.flatnonzero(weight >= ENCLOSED * weight[0]).tolist())
+    if not page.articles[chosen]:  # nothing marks the article, so all dense text belongs to it
+        chosen = max(np.flatnonzero(weight >= weight[0]).tolist())
     # An article's own parts are never cut off: its outermost element is kept whole, and a
     # region without an article element reaches out to the one that has its title.
     while (outer := page.parents[chosen]) > 0 and (

@@ -35,6 +35,8 @@ def test_articles_of_the_pages_table(spark, sf001):
      f"<aside>See also</aside><ul><li>One<li>Two</ul></article></main><footer>c</footer>",
      f"Title\n\n{BODY}\n\nOne\n\nTwo"),
     (f"<article><p>{BODY}</p></article><article class='comment'><p>{BODY} me too</p></article>", BODY),
+    (f"<body><div><h1>Title</h1>{f'<p>{BODY}</p>' * 9}</div><div><p>{BODY} The end.</p></div></body>",
+     "\n\n".join(["Title", *[BODY] * 9, f"{BODY} The end."])),
     (f"<body><form id=aspnetForm><div class=menu>Home</div><div><p>{BODY}</p><p>{BODY}</p></div></form></body>",
      f"{BODY}\n\n{BODY}"),
     (f"<div class='layout-sidebar'><div class='elementor-widget'><p>{BODY}</p><p>{BODY}</p></div>"
