@@ -87,6 +87,42 @@ def base_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s.start, BASE_KINDS.index(s.kind)))
 
 
+_ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+#: Characters of an international bank account number, by country.
+ACCOUNT_LENGTHS = {country: int(length) for length, countries in (line.split(":") for line in """15:NO
+    16:BE
+    18:DK FI FK FO GL NL SD
+    19:MK SI
+    20:AT BA EE KZ LT LU MN XK
+    21:CH HR LI LV
+    22:BG BH CR DE GB GE IE ME RS VA
+    23:AE GI IL IQ OM SO TL
+    24:AD CZ ES MD PK RO SA SE SK TN VG
+    25:LY PT ST
+    26:IS TR
+    27:BI DJ FR GR IT MC MR SM
+    28:AL AZ BY CY DO GT HN HU LB NI PL SV
+    29:BR EG PS QA UA
+    30:JO KW MU YE
+    31:MT SC
+    32:LC
+    33:RU""".split("\n")) for country in countries.split()}
+
+
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of bank account numbers with right check digits, without the words after them."""
+    at = 0
+    while found := _ACCOUNT.search(text, at):
+        start, end = found.span()
+        places = [i for i in range(start, end) if text[i] != " "]
+        end = places[min(ACCOUNT_LENGTHS.get(found[0][:2], len(places)), len(places)) - 1] + 1
+        if mod97(text[start:end]) and not text[end:end + 1].isalnum():
+            yield start, end
+            at = end
+        else:
+            at = start + 4
+
+
 class Detector(NamedTuple):
     """A further kind of personal data and the evidence it needs."""
 
@@ -98,8 +134,8 @@ class Detector(NamedTuple):
 
 
 DETECTORS = (
-    Detector("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
-             0.3, mod97, re.compile(r"\b(iban|bank|account|konto|cuenta|compte|bic|swift)\b", re.I)),
+    Detector("iban", _ACCOUNT, 0.3, mod97,
+             re.compile(r"\b(iban|bank|account|konto|cuenta|compte|bic|swift)\b", re.I)),
     Detector("ssn", re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"),
              0.4, None, re.compile(r"\b(ssn|social security|taxpayer|tax id)\b", re.I)),
     Detector("local_phone", re.compile(r"(?<![0-9+(-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])"),
@@ -118,16 +154,16 @@ def added_spans(text: str) -> list[Span]:
     """Spans of the further kinds whose evidence suffices."""
     spans = []
     for kind, pattern, score, check, context in DETECTORS:
-        for found in pattern.finditer(text):
-            if check and not check(found[0]):
+        for start, end in _accounts(text) if kind == "iban" else map(re.Match.span, pattern.finditer(text)):
+            if check and not check(text[start:end]):
                 continue
-            before = text[max(0, found.start() - CONTEXT_CHARS):found.start()]
-            after = text[found.end():found.end() + CONTEXT_CHARS]
+            before = text[max(0, start - CONTEXT_CHARS):start]
+            after = text[end:end + CONTEXT_CHARS]
             evidence = score + (0.3 if check else 0)
             evidence += 0.3 * bool(context.search(before) or context.search(after))
             evidence -= 0.2 * bool(_AGAINST.search(before))
             if evidence >= THRESHOLD:
-                spans.append(Span(kind, *found.span()))
+                spans.append(Span(kind, start, end))
     return spans
 
 

@@ -54,6 +54,15 @@ def test_context_decides_for_further_kinds():
     assert kinds("commit 3f76bb46f51625a07193ae74d1cc485f188b9b5d") == []
 
 
+def test_account_numbers_end_before_the_next_word():
+    for number in ("ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201",
+                   "SE45 5000 0000 0583 9825 7466", "PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00"):
+        for after in ("", " BIC CAIXESBB", " EUR", " CODE 12", " GB82 WEST 1234 5698 7654 32"):
+            text = f"IBAN {number}{after}"
+            found = [text[s.start:s.end] for s in added_spans(text) if s.kind == "iban"]
+            assert found == [number, *([after[1:]] if "WEST" in after else [])]
+
+
 def test_redaction_covers_overlaps():
     text = "mail a@b.cd or +1 555 010 9999."
     assert redact(text, base_spans(text)) == "mail [EMAIL] or [PHONE]."
