@@ -42,23 +42,22 @@ _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
 
-def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text.
+def shingle_sets(texts: list[bytes], width: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's shingles, which have ``width`` words (at most five).
 
-    A text of fewer than five words has one shingle, the whole sequence; a text
-    without words has none.
+    A text of fewer words has one shingle, the whole sequence; a text without words has none.
     """
     hashes, counts = word_hashes(texts)
     ends = np.cumsum(counts)
-    size = max(0, len(hashes) - SHINGLE_WORDS + 1)
+    size = max(0, len(hashes) - width + 1)
     rolled = np.zeros(size, np.uint64)
-    for k, weight in enumerate(_WEIGHTS):
+    for k, weight in enumerate(_WEIGHTS[:width]):
         rolled += hashes[k:k + size] * weight
     rolled = mix(rolled)
     sets = []
     for end, count in zip(ends.tolist(), counts.tolist()):
-        if count >= SHINGLE_WORDS:
-            sets.append(np.unique(rolled[end - count:end - SHINGLE_WORDS + 1]))
+        if count >= width:
+            sets.append(np.unique(rolled[end - count:end - width + 1]))
         elif count:
             words = hashes[end - count:end]
             sets.append(mix((words * _WEIGHTS[:count]).sum(keepdims=True) + np.uint64(count)))

@@ -10,13 +10,13 @@ from llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, shi
 from factorframe.sources.tables import read_table
 
 
-def plain_groups(rows, percent):
+def plain_groups(rows, percent, width=5):
     """(doc_id, n_shingles, component_id, kept) by comparing every pair of sets."""
     sets = []
     for _, text in rows:
         lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
         words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-        windows = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+        windows = {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))}
         sets.append(windows if words else set())
     group = list(range(len(rows)))
     for i, j in combinations(range(len(rows)), 2):
