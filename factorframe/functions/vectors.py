@@ -2,25 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dot(a: Column, b: Column) -> Column:
+#: With more products, Java no longer compiles the method that computes them.
+WRITTEN_OUT = 48
+
+
+def with_rank(vectors: DataFrame, rank: int) -> DataFrame:
+    """Note on the ``factors`` column that all its vectors have this rank, for ``known_ranks``."""
+    return vectors.withColumn("factors", F.col("factors").alias("factors", metadata={"rank": rank}))
+
+
+def known_ranks(*models: DataFrame) -> list[int]:
+    """The ranks noted on the ``factors`` columns, none if a column has no note."""
+    notes = [m.schema["factors"].metadata.get("rank") for m in models]
+    return [] if None in notes else sorted(set(notes))
+
+
+def written_dot(a: Column, b: Column, places: Iterable[int]) -> Column:
+    """Inner product over some places, written out one by one so that Spark compiles it."""
+    return reduce(lambda total, i: total + a[i] * b[i], places, F.lit(0.0))
+
+
+def dot(a: Column, b: Column, ranks: Iterable[int] = ()) -> Column:
     """Inner product of two equal-length arrays.
 
+    ``ranks`` are all lengths that occur, if they are known. Up to WRITTEN_OUT products are then
+    written out and compiled; otherwise Spark interprets a loop over each pair of arrays.
     Arrays of different lengths raise an error instead of silently giving
     null, which a later ``sum`` would skip.
     """
-    checked = F.when(
-        F.size(a) == F.size(b), F.zip_with(a, b, lambda x, y: x * y)
-    ).otherwise(F.raise_error(F.lit("factor vectors of different rank")))
-    return F.aggregate(checked, F.lit(0.0), lambda acc, x: acc + x)
-
-
-def dot_or_zero(a: Column, b: Column) -> Column:
-    """``dot(a, b)``, or 0.0 when either vector is missing."""
-    return F.when(a.isNull() | b.isNull(), F.lit(0.0)).otherwise(dot(a, b))
+    unequal = F.raise_error(F.lit("factor vectors of different rank"))
+    if not 0 < sum(ranks := sorted(set(ranks))) <= WRITTEN_OUT:
+        checked = F.when(F.size(a) == F.size(b), F.zip_with(a, b, lambda x, y: x * y)).otherwise(unequal)
+        return F.aggregate(checked, F.lit(0.0), lambda acc, x: acc + x)
+    result = unequal.cast("double")
+    for rank in reversed(ranks):
+        result = F.when((F.size(a) == rank) & (F.size(b) == rank), written_dot(a, b, range(rank))).otherwise(result)
+    return result
+
+
+def dot_or_zero(a: Column, b: Column, ranks: Iterable[int] = ()) -> Column:
+    """``dot(a, b, ranks)``, or 0.0 when either vector is missing."""
+    return F.when(a.isNull() | b.isNull(), F.lit(0.0)).otherwise(dot(a, b, ranks))
 
 
 def norm(a: Column) -> Column:

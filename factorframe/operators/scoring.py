@@ -10,10 +10,15 @@ column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorframe.functions.vectors import dot_or_zero, is_all_zero
+from factorframe.functions.vectors import dot_or_zero, is_all_zero, known_ranks, written_dot, zeros
+
+#: Products of components that one aggregation computes for each cell; Spark compiles them all.
+PRODUCTS_AT_ONCE = 400
 
 
 def _side(vectors: DataFrame, key: str, name: str, *keys: str) -> DataFrame:
@@ -24,7 +29,7 @@ def predict(cells: DataFrame, W: DataFrame, H: DataFrame) -> DataFrame:
     """``cells`` plus ``prediction = w·h`` and, when they have a ``value``, ``residual``."""
     joined = (cells.join(_side(W, "row_id", "_w"), "row_id", "left")
               .join(_side(H, "col_id", "_h"), "col_id", "left"))
-    out = joined.withColumn("prediction", dot_or_zero(F.col("_w"), F.col("_h")))
+    out = joined.withColumn("prediction", dot_or_zero(F.col("_w"), F.col("_h"), known_ranks(W, H)))
     if "value" in cells.columns:
         out = out.withColumn("residual", F.col("value") - F.col("prediction"))
     return out.select(*cells.columns, "prediction", *(["residual"] if "value" in cells.columns else []))
@@ -45,7 +50,7 @@ def reconstruct(W: DataFrame, H: DataFrame, n_cols: int) -> DataFrame:
                      F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_cols - 1).cast("long")))
                      .alias("col_id"))
     return (cells.join(_side(H, "col_id", "_h"), "col_id", "left")
-            .select("row_id", "col_id", dot_or_zero(F.col("_w"), F.col("_h")).alias("prediction")))
+            .select("row_id", "col_id", dot_or_zero(F.col("_w"), F.col("_h"), known_ranks(W, H)).alias("prediction")))
 
 
 def training_loss(obs: DataFrame, W: DataFrame, H: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def heldout_error(obs: DataFrame, W: DataFrame, H: DataFrame) -> DataFrame:
     """
     scored = (obs.join(W.select(F.col("id").alias("row_id"), F.col("factors").alias("_w")), "row_id", "left")
               .join(H.select(F.col("id").alias("col_id"), F.col("factors").alias("_h")), "col_id", "left"))
-    error = F.col("value") - dot_or_zero(F.col("_w"), F.col("_h"))
+    error = F.col("value") - dot_or_zero(F.col("_w"), F.col("_h"), known_ranks(W, H))
     learned = lambda name: F.col(name).isNotNull() & ~is_all_zero(F.col(name))
     known = learned("_w") & learned("_h")
     return scored.agg(
@@ -101,27 +106,48 @@ def keyed_squared_error(cells: DataFrame, vectors: DataFrame, keys: list[str],
     """Weighted squared error of many models at once: ``keys..., sse``.
 
     ``vectors`` holds ``keys..., side ('W'|'H'), id, factors`` for several models (saved
-    epochs of runs). All models' vectors of an id are gathered in one row, so each cell
+    epochs of runs). All models' vectors of an id are joined into one row, so each cell
     is joined once per side, and its errors are summed before anything is shuffled.
-    A cell missing a vector predicts 0. ``models`` are the key rows, if already known.
+    A cell missing a vector predicts 0. ``models`` are rows of the keys and the ``rank`` of each
+    model, if already known. Models beyond PRODUCTS_AT_ONCE ranks in all take further passes.
     """
     if models is None:
-        models = vectors.select(*keys).distinct().collect()
-    if not models:
+        models = vectors.groupBy(*keys).agg(F.max(F.size("factors")).alias("rank")).collect()
+    kinds = {k: vectors.schema[k].dataType for k in keys}
+    batches, room = [], 0
+    for m in models:
+        if m["rank"] > room:
+            batches.append([])
+            room = PRODUCTS_AT_ONCE
+        batches[-1].append(m)
+        room -= m["rank"]
+    if not batches:
         return vectors.select(*keys, F.lit(0.0).alias("sse")).limit(0)
-    every = F.array(*[F.struct(*[F.lit(m[k]).cast(vectors.schema[k].dataType).alias(k) for k in keys])
-                      for m in models])
-    # An id's vectors stand in the order of the models, null where a model has none.
-    by_model = F.map_from_entries(F.collect_list(F.struct(F.struct(*keys), "factors")))
-    gathered = (vectors.groupBy("side", "id").agg(by_model.alias("of"))
-                .select("side", "id", F.transform(every, lambda m: F.try_element_at("of", m)).alias("of")))
-    W = gathered.where(F.col("side") == "W").select(F.col("id").alias("row_id"), F.col("of").alias("_w"))
-    H = gathered.where(F.col("side") == "H").select(F.col("id").alias("col_id"), F.col("of").alias("_h"))
-    none = F.array_repeat(F.lit(None).cast("array<double>"), len(models))
-    wcol = F.col(weight) if weight else F.lit(1.0)
+    return reduce(DataFrame.union, [_batch_squared_error(cells, vectors, kinds, weight, b) for b in batches])
+
+
+def _batch_squared_error(cells: DataFrame, vectors: DataFrame, kinds: dict, weight: str | None,
+                         models: list) -> DataFrame:
+    key_of = lambda m: [F.lit(m[k]).cast(kind).alias(k) for k, kind in kinds.items()]
+    by_model = F.map_from_entries(F.collect_list(F.struct(F.struct(*kinds), "factors")))
+
+    def own(m) -> Column:
+        found = F.coalesce(F.try_element_at("of", F.struct(*key_of(m))), zeros(m["rank"]))
+        return F.when(F.size(found) == m["rank"], found).otherwise(
+            F.raise_error(F.lit("factor vectors of different rank")))
+
+    # The components of all models stand one after the other, zeros where a model has no vector.
+    gathered = vectors.groupBy("side", "id").agg(by_model.alias("of")).select(
+        "side", "id", F.transform(F.concat(*map(own, models)), lambda x: F.coalesce(x, F.lit(0.0))).alias("of"))
+    W, H = (gathered.where(F.col("side") == side).select(F.col("id").alias(key), F.col("of").alias(name))
+            for side, key, name in (("W", "row_id", "_w"), ("H", "col_id", "_h")))
+    none = F.array(*[F.lit(0.0)] * sum(m["rank"] for m in models))
     scored = (cells.join(W, "row_id", "left").join(H, "col_id", "left")
-              .select(wcol.alias("_weight"), "value", F.posexplode(F.arrays_zip(
-                  F.coalesce("_w", none).alias("w"), F.coalesce("_h", none).alias("h"))).alias("_i", "_of")))
-    error = F.col("value") - dot_or_zero(F.col("_of.w"), F.col("_of.h"))
-    return (scored.groupBy("_i").agg(F.sum(F.col("_weight") * error * error).alias("sse"))
-            .select(every[F.col("_i")].alias("_model"), "sse").select("_model.*", "sse"))
+              .select((F.col(weight) if weight else F.lit(1.0)).alias("_weight"), "value",
+                      F.coalesce("_w", none).alias("_w"), F.coalesce("_h", none).alias("_h")))
+    sums, start = [], 0
+    for m in models:
+        error = F.col("value") - written_dot(F.col("_w"), F.col("_h"), range(start, start + m["rank"]))
+        sums.append(F.struct(*key_of(m), F.coalesce(F.sum(F.col("_weight") * error * error), F.lit(0.0)).alias("sse")))
+        start += m["rank"]
+    return scored.agg(F.array(*sums).alias("of")).select(F.inline("of"))

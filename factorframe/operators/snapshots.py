@@ -42,6 +42,10 @@ def file_rank(stats: DataFrame) -> DataFrame:
 
 def inventory(lines: DataFrame) -> DataFrame:
     """Per run and epoch ``0 .. last``: which files exist, usable and reported."""
+    return _ranked_inventory(lines).drop("rank")
+
+
+def _ranked_inventory(lines: DataFrame) -> DataFrame:
     st = file_stats(lines)
     w = st.where(F.col("side") == "W").select(
         "prefix", "epoch", F.col("readable").alias("w_ok"), F.col("min_fields").alias("w_rank"))
@@ -54,7 +58,8 @@ def inventory(lines: DataFrame) -> DataFrame:
                    F.col("w_ok").isNotNull().alias("has_w"),
                    F.col("h_ok").isNotNull().alias("has_h"),
                    F.coalesce(F.col("w_ok") & F.col("h_ok") & (F.col("w_rank") == F.col("h_rank")),
-                              F.lit(False)).alias("usable")))
+                              F.lit(False)).alias("usable"),
+                   F.col("w_rank").alias("rank")))
     so_far = Window.partitionBy("prefix").orderBy("epoch").rowsBetween(Window.unboundedPreceding, 0)
     return inv.withColumn("reported", F.min(F.col("usable").cast("int")).over(so_far) == 1)
 
@@ -64,7 +69,7 @@ def reported_errors(cells: DataFrame, lines: DataFrame, weight: str | None = Non
 
     Only the reported epochs' files are read again, as the inventory has found them readable.
     """
-    models = inventory(lines).where("reported").select("prefix", "epoch").collect()
+    models = _ranked_inventory(lines).where("reported").select("prefix", "epoch", "rank").collect()
     files = [model_file(m["prefix"], side, m["epoch"]) for m in models for side in "WH"]
     vectors = file_vectors(lines.where(F.col("file_name").isin(files)), readable_only=False)
     return keyed_squared_error(cells, vectors, ["prefix", "epoch"], weight, models)

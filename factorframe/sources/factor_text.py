@@ -14,10 +14,10 @@ over text files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from factorframe.functions.vectors import has_nonfinite, is_all_zero
+from factorframe.functions.vectors import has_nonfinite, is_all_zero, with_rank
 from factorframe.sources.rating_text import strip
 
 FILE_PATTERN = r"^(.*)([WH])_([0-9]+)\.csv$"
@@ -99,8 +99,8 @@ def file_vectors(lines: DataFrame, readable_only: bool = True) -> DataFrame:
             .unionByName(_col_vectors(parsed.where(F.col("side") == "H"))))
 
 
-def require_readable(lines: DataFrame, names: list[str]) -> None:
-    """Stop with the name of the first of these files that is absent, ragged or has bad fields."""
+def require_readable(lines: DataFrame, names: list[str]) -> dict[str, Row]:
+    """The statistics of these files by name; stops at the first that is absent, ragged or has bad fields."""
     found = {r["file_name"]: r for r in file_stats(lines.where(F.col("file_name").isin(names))).collect()}
     for name in names:
         if name not in found:
@@ -109,6 +109,7 @@ def require_readable(lines: DataFrame, names: list[str]) -> None:
             raise ValueError(f"{name} has lines of different field counts")
         if not found[name]["readable"]:
             raise ValueError(f"{name} has {found[name]['n_bad_fields']} fields that are no numbers")
+    return found
 
 
 def read_factor_file(spark, path: str, side: str) -> DataFrame:
@@ -133,12 +134,14 @@ def load_model(lines: DataFrame, prefix: str, epoch: int) -> tuple[DataFrame, Da
     Parquet reader, and only the ``H`` side is transposed. An absent or
     unreadable file is an error.
     """
-    require_readable(lines, [model_file(prefix, s, epoch) for s in "WH"])
-
-    def side(s: str, build) -> DataFrame:
-        one = lines.where(F.col("file_name") == model_file(prefix, s, epoch))
-        return build(parse_fields(with_file_keys(one))).select("id", "factors")
-    return side("W", _row_vectors), side("H", _col_vectors)
+    w_file, h_file = (model_file(prefix, side, epoch) for side in "WH")
+    found = require_readable(lines, [w_file, h_file])
+
+    def vectors(file: str, build, rank: int) -> DataFrame:
+        parsed = parse_fields(with_file_keys(lines.where(F.col("file_name") == file)))
+        return with_rank(build(parsed).select("id", "factors"), rank)
+    return (vectors(w_file, _row_vectors, found[w_file]["min_fields"]),
+            vectors(h_file, _col_vectors, found[h_file]["n_lines"]))
 
 
 def nonzero(vectors: DataFrame) -> DataFrame:
