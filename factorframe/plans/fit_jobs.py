@@ -13,18 +13,20 @@ from __future__ import annotations
 import argparse
 import sys
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorframe.operators.factors import as_factors
 from factorframe.operators.requests import validate_requests
 from factorframe.operators.scoring import reconstruction_error
 from factorframe.operators.training import SGDConfig, factorize
-from factorframe.session import require_new
+from factorframe.session import path_exists, require_new
 from factorframe.sinks.factor_text import write_col_factors, write_row_factors
 from factorframe.sinks.side_table import set_aside
-from factorframe.sources.factor_text import read_factor_file
+from factorframe.sources.factor_text import model_file, read_factor_file
 from factorframe.sources.rating_text import parse_rating_lines, read_lines
 from factorframe.sources.tables import observations
 
@@ -47,6 +49,7 @@ class FitJob:
     snapshot_prefix: str | None = None
     quarantine_path: str | None = None
     score: bool = False
+    resume: bool = False
 
     def config(self) -> SGDConfig:
         return SGDConfig(rank=self.rank, num_blocks=self.blocks, epochs=self.epochs,
@@ -73,9 +76,21 @@ def run_fit(spark: SparkSession, job: FitJob, obs: DataFrame | None = None):
     ``obs`` overrides reading ``job.input_path`` (observations with any order
     columns of ``file_name, line_no`` or ``ingested_at, rated_at``). Output paths must be
     new, which is checked before the fit begins.
+
+    With ``job.resume``, the fit goes on after the last epoch that is complete under the snapshot
+    prefix. It starts from the saved vectors, which have four decimals.
     """
-    saved = [f"{job.snapshot_prefix}{side}_{epoch}.csv" for epoch in range(job.epochs) for side in "WH"]
-    require_new(spark, job.w_path, job.h_path, *(saved if job.snapshot_prefix else []))
+    if job.resume and not job.snapshot_prefix:
+        raise ValueError("only a fit with saved epochs can be resumed")
+    saved = [[model_file(job.snapshot_prefix, side, epoch) for side in "WH"]
+             for epoch in range(job.epochs)] if job.snapshot_prefix else []
+    done, start = 0, None
+    if job.resume:
+        complete = [all(path_exists(spark, path) for path in paths) for paths in saved]
+        done = [*complete, False].index(False)
+        if done:
+            start = as_factors(*(read_factor_file(spark, path, side) for path, side in zip(saved[done - 1], "WH")))
+    require_new(spark, job.w_path, job.h_path, *([] if job.resume else chain(*saved)))
     if obs is None:
         obs = read_text_observations(spark, job.input_path, job.quarantine_path)
     order = [c for c in ("file_name", "line_no", "ingested_at", "rated_at") if c in obs.columns]
@@ -88,7 +103,8 @@ def run_fit(spark: SparkSession, job: FitJob, obs: DataFrame | None = None):
     if job.snapshot_prefix:
         from factorframe.operators.matrix import collect_shape
         shape = collect_shape(obs)
-    res = factorize(spark, obs, job.config(), order_cols=order, track_loss=job.track_loss,
+    config = replace(job.config(), epochs=job.epochs - done)
+    res = factorize(spark, obs, config, start, order, job.track_loss, first_epoch=done,
                     on_epoch=snapshot if job.snapshot_prefix else None)
     W = res.factors.where(F.col("side") == "W").select("id", "factors")
     H = res.factors.where(F.col("side") == "H").select("id", "factors")
@@ -124,7 +140,7 @@ def run_requests(spark: SparkSession, requests: DataFrame, ratings: DataFrame, o
     no files) when its factors stopped being finite.
     """
     from factorframe.operators.scoring import keyed_squared_error
-    from factorframe.operators.training import SharedBlocksFit
+    from factorframe.operators.training import factorize_together
 
     valid = validate_requests(requests).where("valid").orderBy("request_id").collect()
     obs = observations(ratings, "ingested_at", "rated_at")
@@ -137,8 +153,8 @@ def run_requests(spark: SparkSession, requests: DataFrame, ratings: DataFrame, o
             rank=int(r["rank"]), num_blocks=int(r["blocks"]), epochs=int(r["epochs"]),
             beta=float(r["beta"]), reg=float(r["reg"]), seed=int(r["seed"] or 0), init_mean=0.5)
             for r in rows}
-        fit = SharedBlocksFit(spark, obs, cfgs, order_cols=["ingested_at", "rated_at"])
-        factors = fit.run()
+        fit = factorize_together(spark, obs, cfgs, order_cols=["ingested_at", "rated_at"])
+        factors = fit.factors
         shape = fit.shape
         health = {r["model"]: r["ok"] for r in factors.groupBy("model").agg(
             F.min(F.forall("factors", lambda x: ~F.isnan(x) & (F.abs(x) != float("inf"))).cast("int"))
@@ -184,13 +200,14 @@ def parse_args(argv: list[str]) -> FitJob:
     p.add_argument("--init-std", type=float, default=0.01)
     p.add_argument("--trace-loss", action="store_true", help="print loss and RMSE after every epoch")
     p.add_argument("--snapshot-prefix", help="write <prefix>W_<e>.csv and H_<e>.csv every epoch")
+    p.add_argument("--resume", action="store_true", help="go on after the last complete saved epoch")
     p.add_argument("--sequential", action="store_true", help="one block: the one-machine trainer")
     p.add_argument("--quarantine", help="where to write the bad input lines")
     p.add_argument("--score", action="store_true", help="score the exported factors on the input")
     a = p.parse_args(argv)
     return FitJob(a.rank, 1 if a.sequential else a.blocks, a.epochs, a.beta, a.reg, a.input_path,
                   a.w_path, a.h_path, a.seed, a.init_mean, a.init_std, a.trace_loss,
-                  a.snapshot_prefix, a.quarantine, a.score)
+                  a.snapshot_prefix, a.quarantine, a.score, a.resume)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -62,6 +62,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def rename(spark: SparkSession, made: str, path: str) -> None:
+    """Give a folder that this run has made its final name, which must be free."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (made, path))
+    if path_exists(spark, path) or not old.getFileSystem(spark._jsc.hadoopConfiguration()).rename(old, new):
+        raise FileExistsError(f"{made} can't be renamed to {path}")
+
+
 def require_new(spark: SparkSession, *paths: str | None) -> None:
     """Stop if something exists at one of these output paths, before any work is done for it."""
     for path in filter(None, paths):

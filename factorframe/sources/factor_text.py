@@ -27,6 +27,8 @@ DOUBLE_PATTERN = (r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
                   r"|[nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)$")
 
 FILE_KEYS = ("prefix", "side", "epoch")
+#: Column ids of an ``H`` file that are turned into vectors together.
+IDS_AT_ONCE = 1024
 
 
 def model_file(prefix: str, side: str, epoch: int) -> str:
@@ -76,20 +78,22 @@ def _row_vectors(parsed: DataFrame) -> DataFrame:
 
 
 def _col_vectors(parsed: DataFrame) -> DataFrame:
-    cells = parsed.select(*FILE_KEYS, (F.col("line_no") - 1).alias("k"),
-                          F.posexplode("values").alias("id", "x"))
-    return (cells.groupBy(*FILE_KEYS, "id")
-            .agg(F.array_sort(F.collect_list(F.struct("k", "x"))).alias("kx"))
-            .select(*FILE_KEYS, F.col("id").cast("long").alias("id"),
-                    F.transform("kx", lambda e: e["x"]).alias("factors")))
+    """Lines are cut into ranges of IDS_AT_ONCE ids, and a range of all lines is turned around at once."""
+    cut = F.transform(F.sequence(F.lit(0), F.floor((F.size("values") - 1) / IDS_AT_ONCE).cast("int")),
+                      lambda r: F.slice("values", r * IDS_AT_ONCE + 1, F.lit(IDS_AT_ONCE)))
+    tiles = (parsed.select(*FILE_KEYS, "line_no", F.posexplode(cut).alias("range", "part"))
+             .groupBy(*FILE_KEYS, "range").agg(F.array_sort(F.collect_list(F.struct("line_no", "part"))).alias("parts")))
+    places = F.sequence(F.lit(0), F.size(F.col("parts")[0]["part"]) - 1)
+    vectors = F.transform(places, lambda i: F.transform("parts", lambda p: F.get(p["part"], i)))
+    return (tiles.select(*FILE_KEYS, "range", F.posexplode(vectors).alias("place", "factors"))
+            .select(*FILE_KEYS, (F.col("range").cast("long") * IDS_AT_ONCE + F.col("place")).alias("id"), "factors"))
 
 
 def file_vectors(lines: DataFrame, readable_only: bool = True) -> DataFrame:
     """Factor vectors of every (readable) file: ``prefix, side, epoch, id, factors``.
 
-    ``W`` lines become vectors directly. ``H`` files are transposed in Spark:
-    each field is exploded with its position and regrouped per column id, so a
-    column's vector is assembled from ``rank`` values, never a whole file.
+    ``W`` lines become vectors directly. ``H`` files are transposed in Spark, a range of column
+    ids at a time, so no task holds a whole file and rows move per range, not per value.
     """
     parsed = parse_fields(with_file_keys(lines))
     if readable_only:

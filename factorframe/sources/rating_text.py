@@ -27,9 +27,9 @@ def strip(c):
 def read_lines(spark: SparkSession, path: str | list[str], as_one_file: bool = False) -> DataFrame:
     """Text files as ``(file_name, line_no, line)`` with 1-based line numbers.
 
-    Lines are numbered per file without funnelling a file through one task:
-    each split numbers its own lines and adds the line count of the splits
-    before it. With ``as_one_file`` the files (say, the ordered part files of
+    Lines are numbered where they are read: a first pass finds each split's first position and
+    line count, and so what to add to the positions in it. Only that small table is sent
+    around, two numbers for each split. With ``as_one_file`` the files (say, the ordered part files of
     one exported matrix) are numbered as one sequence in file-name order,
     and ``file_name`` is the given path.
     """
@@ -39,21 +39,19 @@ def read_lines(spark: SparkSession, path: str | list[str], as_one_file: bool = F
                    F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("split_start"),
                    F.monotonically_increasing_id().alias("pos")))
-    split_sizes = raw.groupBy("file_name", "split_start").agg(F.count(F.lit(1)).alias("n"))
+    splits = raw.groupBy("file_name", "split_start").agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("n"))
     # One row per file split: small, so a window over all of them is cheap.
     if as_one_file:
         before = Window.orderBy("file_name", "split_start")
     else:
         before = Window.partitionBy("file_name").orderBy("split_start")
     before = before.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = split_sizes.select(
-        "file_name", "split_start",
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("file_name", "split_start").orderBy("pos")
-    numbered = raw.withColumn("k", F.row_number().over(within))
+    split = F.xxhash64("file_name", "split_start")
+    shifts = splits.select(split.alias("split"), (
+        F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
     name = F.lit(paths[0]) if as_one_file else F.col("file_name")
-    return (numbered.join(offsets, ["file_name", "split_start"])
-            .select(name.alias("file_name"), (F.col("offset") + F.col("k")).alias("line_no"), "line"))
+    return (raw.withColumn("split", split).join(F.broadcast(shifts), "split")
+            .select(name.alias("file_name"), (F.col("pos") + F.col("shift")).alias("line_no"), "line"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

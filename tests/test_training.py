@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from factorframe.operators.factors import init_factors, observed_ids
 from factorframe.operators.matrix import assign_blocks
-from factorframe.operators.training import SGDConfig, SharedBlocksFit, factorize, factorize_by_group
+from factorframe.operators.training import BlockedFit, SGDConfig, factorize, factorize_by_group, factorize_together
 from factorframe.plans import training_reports
+from factorframe.plans.fit_jobs import FitJob, fit_and_score, run_fit
+from factorframe.sinks.factor_text import read_back
 from factorframe.sources.factor_text import load_model
 from factorframe.sources.tables import ordered_observations, read_table
 from tests.bruteforce import dsgd
@@ -176,7 +179,6 @@ def test_history_matches_loss_of_final_factors(spark, sf0001):
 def test_resume_continues_from_last_complete_epoch(spark, sf0001, scratch):
     got = as_dict(training_reports.resume_fit_from_snapshot(spark, sf0001, models_dir=scratch))
     _assert_factors(got, *_table_fit_reference(spark, sf0001, 2, 1, first_epoch=4, start_epoch=3))
-    from factorframe.sinks.factor_text import read_back
     w_lines = read_back(spark, f"{scratch}/models/k10-d2-b60/W_4.csv").orderBy("line_no").collect()
     saved = np.array([[float(x) for x in r["line"].split(",")] for r in w_lines])
     want = np.array([got.get(("W", i), np.zeros(10)) for i in range(len(saved))])
@@ -184,6 +186,42 @@ def test_resume_continues_from_last_complete_epoch(spark, sf0001, scratch):
     np.testing.assert_allclose(saved, want, atol=0.50001e-4)
 
 
+def _lines_of(spark, prefix):
+    return [[r["line"] for r in read_back(spark, f"{prefix}{side}_4.csv").orderBy("line_no").collect()] for side in "WH"]
+
+
+def test_resume_after_a_stop_between_both_files(spark, sf0001, scratch, monkeypatch):
+    run = lambda folder: training_reports.resume_fit_from_snapshot(spark, sf0001, models_dir=f"{scratch}/{folder}")
+    run("whole")
+    with monkeypatch.context() as patched:
+        patched.setattr("factorframe.sinks.factor_text.write_col_factors", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run("stopped")
+    for _ in range(2):
+        run("stopped")
+        assert _lines_of(spark, f"{scratch}/stopped/models/k10-d2-b60/") == _lines_of(
+            spark, f"{scratch}/whole/models/k10-d2-b60/")
+
+
+def test_fit_job_goes_on_after_its_last_saved_epoch(spark, scratch):
+    """The exported error is also that of a plain calculation from the written files."""
+    cells = sorted({(1 + i * 7 % 23, 1 + i * 5 % 11, 1 + i % 5) for i in range(200)})
+    spark.createDataFrame([(f"{i},{j},{v}",) for i, j, v in cells], "line string").coalesce(1).write.text(f"{scratch}/v")
+    job = FitJob(2, 2, 2, 0.6, 0.1, f"{scratch}/v", f"{scratch}/w", f"{scratch}/h", init_mean=0.5,
+                 snapshot_prefix=f"{scratch}/run-")
+    mse = fit_and_score(spark, job).first()["mse"]
+    W, H = (np.array([[float(x) for x in r["line"].split(",")] for r in
+                      read_back(spark, path).orderBy("line_no").collect()]) for path in (job.w_path, job.h_path))
+    sums = {}
+    for i, j, v in cells:
+        sums.setdefault((i, j), []).append(v)
+    errors = [(sum(vs) - W[i - 1] @ H[:, j - 1]) ** 2 for (i, j), vs in sums.items() for _ in vs]
+    assert mse == pytest.approx(np.mean(errors), rel=1e-9)
+    more = replace(job, epochs=3, w_path=f"{scratch}/w3", h_path=f"{scratch}/h3", resume=True, track_loss=True)
+    assert [epoch for epoch, _, _ in run_fit(spark, more).history] == [2]
+    assert read_back(spark, f"{scratch}/run-H_2.csv").count() == 2
+
+
 def test_group_fit_on_tables(spark, sf0001):
     got = {(r["country"], r["side"], r["id"]): np.array(r["factors"])
            for r in training_reports.factorize_by_group(spark, sf0001).collect()}
@@ -235,7 +273,7 @@ def test_shared_fit_equals_separate_fits(spark):
     cfgs = {1: SGDConfig(rank=2, num_blocks=3, epochs=2, beta=0.6, reg=0.1, seed=1, init_mean=0.5),
             2: SGDConfig(rank=3, num_blocks=3, epochs=1, beta=0.5, reg=0.0, seed=2, init_mean=0.5),
             3: SGDConfig(rank=1, num_blocks=3, epochs=2, beta=0.1, reg=0.0, seed=3, init_mean=30.0)}
-    shared = SharedBlocksFit(spark, obs, cfgs, order_cols=["t"]).run().collect()
+    shared = factorize_together(spark, obs, cfgs, order_cols=["t"]).factors.collect()
     got = {}
     for r in shared:
         got.setdefault(r["model"], {})[(r["side"], r["id"])] = np.array(r["factors"])
@@ -247,25 +285,33 @@ def test_shared_fit_equals_separate_fits(spark):
     assert any(not np.isfinite(v).all() for v in got[3].values())
 
 
+def test_only_column_vectors_move(spark):
+    fit = BlockedFit(spark, spark.createDataFrame(small_matrix(), OBS_SCHEMA), {0: SGDConfig(rank=2, num_blocks=3)})
+    try:
+        fit.run_stratum(0, 0, {0})
+        plan = fit.blocks(1, lambda left, right: right, "route long")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and plan.count("Bucketed: true") == 1
+    finally:
+        fit.close()
+
+
 def test_fit_learns_a_planted_matrix(spark):
     cells = [(i, j, float((1 + i % 2) * (1 + j % 2) + (i % 3 == j % 3 == 0)))
              for i in range(60) for j in range(40) if (7 * i + 3 * j) % 5 < 3]
     obs = spark.createDataFrame(cells, "row_id long, col_id long, value double")
     # From a small start the fit stays near the main component; a larger one finds the rest.
     settings = [(0.01, 0.6, 0.3), (0.1, 0.4, 0.2)]
-    fit = SharedBlocksFit(spark, obs, {m: SGDConfig(
+    fit = factorize_together(spark, obs, {m: SGDConfig(
         rank=4, num_blocks=3, epochs=10, beta=beta, reg=0.0, seed=m, init_std=std)
         for m, (std, beta, _) in enumerate(settings)})
-    vectors = {(r["model"], r["side"], r["id"]): np.array(r["factors"]) for r in fit.run().collect()}
+    vectors = {(r["model"], r["side"], r["id"]): np.array(r["factors"]) for r in fit.factors.collect()}
     for m, (_, _, most) in enumerate(settings):
         errors = [v - vectors[m, "W", i] @ vectors[m, "H", j] for i, j, v in cells]
         assert np.sqrt(np.mean(np.square(errors))) < most
 
 
 def test_request_batch_runs_valid_requests(spark, scratch):
-    import datetime as dt
     from factorframe.plans.fit_jobs import run_requests
-    from factorframe.sinks.factor_text import read_back
     t0 = dt.datetime(2020, 1, 1)
     ratings = spark.createDataFrame(
         [(i + 1, j + 1, int(v), t0 + dt.timedelta(minutes=t), t0 + dt.timedelta(minutes=t), "app")
@@ -289,7 +335,6 @@ def test_request_batch_runs_valid_requests(spark, scratch):
 def test_command_line_fit(spark, scratch, capsys):
     import os
     from factorframe.plans.fit_jobs import main
-    from factorframe.sinks.factor_text import read_back
     path = os.path.join(scratch, "ratings.csv")
     # Made-up ratings, 1-based, with a date field and a bad line the job must skip.
     with open(path, "w") as fh:
