@@ -121,3 +121,10 @@ def test_rating_text_round_trip(spark, sf0001, scratch):
                     F.col("rating").cast("double").alias("value")))
     assert good.select("row_id", "col_id", "value").exceptAll(want).count() == 0
     assert want.exceptAll(good.select("row_id", "col_id", "value")).count() == 0
+
+
+def test_lines_are_numbered_without_moving_them(spark, scratch):
+    spark.range(50).selectExpr("cast(id as string) as line").repartition(3).write.text(f"{scratch}/lines")
+    plan = read_lines(spark, f"{scratch}/lines")._jdf.queryExecution().executedPlan().toString()
+    text_side = plan[:plan.index("BroadcastExchange")]
+    assert "BroadcastHashJoin" in text_side and "Exchange" not in text_side
