@@ -1,8 +1,9 @@
 """The article text of web pages, selected by smoothed text-to-tag ratios.
 
 The standard library's parser streams its events into lines, one per block element.
-Text inside menus, adverts, forms and other page furniture is left out, unless such an
-element wraps most of the page's dense text. The rest is scored as in CETR (Weninger, Hsu and Han, WWW 2010): characters per tag in each
+Reader comments and notices are left out, however long they are. So is the text inside menus,
+adverts, forms and other page furniture, unless such an element wraps most of the page's dense
+text. The rest is scored as in CETR (Weninger, Hsu and Han, WWW 2010): characters per tag in each
 line, smoothed by a Gaussian over neighbouring lines; lines above a threshold form the
 clusters that show where the content lies, and the element that encloses them is kept.
 """
@@ -46,23 +47,41 @@ FURNITURE_NAME = re.compile(r"""(?:^|[-_])(?:ads?|advert\w*|adslot|adsense|banne
     navbar|navigation|newsletter|notices?|notification|outbrain|pager|paginat\w*|popup|promo\w*|
     recommended|related|replies|respond|share|sharing|sidebar|signup|skip|social|sponsor\w*|
     subscri\w*|taboola|toolbar|widgets?)(?:$|[-_])""", re.X | re.I)
+#: Class names and ids of what is no part of an article, however long: its readers' comments, and notices.
+APART_NAME = re.compile(r"""^(?:[a-z0-9]+[-_])*(?:comments?|commentlist|disqus|replies|respond|cookies?|
+    consent|gdpr|newsletter)(?:[-_](?:area|banner|block|body|box|container|content|form|inner|list|notice|
+    section|thread|wrap|wrapper|\d+))*$""", re.X | re.I)
+#: Class names of boxes that page builders put around any part of a page.
+BOX_NAME = re.compile(r"(?:^|[-_])widgets?(?:$|[-_])", re.I)
+#: Why an element is probably no part of the article.
+LAYOUT, BOX, APART = 1, 2, 3
 _MODIFIER = re.compile(r"^(?:has|with|no|without|is)[-_]", re.I)
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
-def _is_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
+def _furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> int:
+    """LAYOUT, BOX or APART for an element that looks like page furniture, else 0."""
     if tag in ("html", "body", "main", "article") and attrs.get("role") is None:
         names = attrs.get("class") if tag == "article" else None
-    elif tag in FURNITURE or tag == "header" and not in_article:
-        return True
     else:
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+        names = attrs.get("class") or ""
+        # Ids of headings and sections are often made from their text. Within an article, only those of
+        # its readers' comments count.
+        ident = attrs.get("id") or ""
+        if tag not in ("h1", "h2", "h3", "h4", "h5", "h6", "section") and (
+                not in_article or re.match("comments?|disqus|respond", ident, re.I)):
+            names += f" {ident}"
+    found = [name for name in (_CAMEL.sub("-", n) for n in (names or "").split() if not _MODIFIER.match(n))
+             if FURNITURE_NAME.search(name)]
+    if any(map(APART_NAME.match, found)):
+        return APART
+    if tag in FURNITURE or tag == "header" and not in_article:
+        return LAYOUT
     if "hidden" in attrs or attrs.get("aria-hidden") == "true":
-        return tag not in ("html", "body")
+        return LAYOUT * (tag not in ("html", "body"))
     if (attrs.get("role") or "").lower() in FURNITURE_ROLES:
-        return True
-    return any(FURNITURE_NAME.search(_CAMEL.sub("-", name)) and not _MODIFIER.match(name)
-               for name in (names or "").split())
+        return LAYOUT
+    return BOX if found and all(map(BOX_NAME.search, found)) else LAYOUT if found else 0
 
 
 class PageLines(HTMLParser):
@@ -74,7 +93,7 @@ class PageLines(HTMLParser):
         self.open: list[tuple[str, int, bool, int | None]] = []
         self.parents = [-1]
         self.articles = [False]
-        self.doubtful = [False]
+        self.doubtful = [0]
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.regions: list[int] = []
@@ -105,10 +124,9 @@ class PageLines(HTMLParser):
                 self._pieces.append(" ")
                 return
             named = dict(attrs)
-            left_out = _is_furniture(tag, named, self.articles[region])
-            doubtful = (left_out and tag in WRAPPERS and "hidden" not in named
-                        and named.get("aria-hidden") != "true")
-            left_out = left_out and not doubtful
+            kind = _furniture(tag, named, self.articles[region])
+            doubtful = kind if tag in WRAPPERS and "hidden" not in named and named.get("aria-hidden") != "true" else 0
+            left_out = bool(kind and not doubtful)
             if tag == "h1":
                 self.titles.append(region)
             if doubtful or tag in ("div", "section", "article", "main", "td", "header"):
@@ -159,23 +177,46 @@ def dense_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.max())
 
 
-def leave_out_furniture(page: PageLines) -> None:
-    """Drop the lines of doubtful wrappers, except those around most of the page's dense text."""
-    if not page.texts or not any(page.doubtful):
-        return
+def _weights(page: PageLines) -> tuple[np.ndarray, np.ndarray]:
+    """Per region, the characters of dense text and the titles in it, inner regions included."""
     lengths = np.array([len(t) for t in page.texts])
     dense = dense_lines(lengths, np.array(page.tags))
     weight = np.bincount(np.array(page.regions)[dense], lengths[dense], len(page.parents))
-    for region in range(len(page.parents) - 1, 0, -1):
+    titles = np.bincount(page.titles, minlength=len(page.parents)) if page.titles else weight * 0
+    for region in range(len(page.parents) - 1, 0, -1):  # inner regions come after outer ones
         weight[page.parents[region]] += weight[region]
-    out = [False] * len(page.parents)
+        titles[page.parents[region]] += titles[region]
+    return weight, titles
+
+
+def _leave_out(page: PageLines, chosen: np.ndarray) -> None:
+    """Drop the lines and titles of some regions and of all within them."""
+    out = chosen.tolist()
     for region in range(1, len(page.parents)):
-        out[region] = out[page.parents[region]] or page.doubtful[region] and weight[region] < ENCLOSED * weight[0]
+        out[region] = out[region] or out[page.parents[region]]
     kept = [i for i, region in enumerate(page.regions) if not out[region]]
     page.texts, page.tags, page.regions = ([x[i] for i in kept] for x in (page.texts, page.tags, page.regions))
     page.titles = [region for region in page.titles if not out[region]]
 
 
+def leave_out_furniture(page: PageLines) -> None:
+    """Drop what is apart from the article, then other furniture that doesn't wrap most of the dense text.
+
+    Boxes of a page builder are judged together, since an article may be spread over several.
+    """
+    kinds = np.array(page.doubtful)
+    if page.texts and (kinds == APART).any():
+        # An element with the page's title is no comment, whatever its name.
+        _leave_out(page, (kinds == APART) & (_weights(page)[1] == 0))
+    if page.texts and kinds.any():
+        weight = _weights(page)[0]
+        parents = np.array(page.parents)
+        outer_boxes = (kinds == BOX) & (kinds[parents] != BOX)
+        most = ENCLOSED * weight[0]
+        small = np.where(kinds == BOX, weight[outer_boxes].sum() < most, weight < most)
+        _leave_out(page, (kinds > 0) & small)
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by an empty line."""
     page = PageLines()
@@ -184,13 +225,7 @@ def main_text(html: str) -> str:
     leave_out_furniture(page)
     if not page.texts:
         return ""
-    lengths = np.array([len(t) for t in page.texts])
-    dense = dense_lines(lengths, np.array(page.tags))
-    weight = np.bincount(np.array(page.regions)[dense], lengths[dense], len(page.parents))
-    titles = np.bincount(page.titles, minlength=len(page.parents)) if page.titles else weight * 0
-    for region in range(len(page.parents) - 1, 0, -1):  # inner regions come after outer ones
-        weight[page.parents[region]] += weight[region]
-        titles[page.parents[region]] += titles[region]
+    weight, titles = _weights(page)
     chosen = max(np.flatnonzero(weight >= ENCLOSED * weight[0]).tolist())
     if not page.articles[chosen]:  # nothing marks the article, so all dense text belongs to it
         chosen = max(np.flatnonzero(weight >= weight[0]).tolist())

@@ -19,3 +19,11 @@ def test_stages_keep_the_columns(spark, odd):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, documents, odd).schema == documents.schema
         assert stage(spark, documents.limit(0), odd).count() == 0
+
+
+def test_short_benchmark_items_drop_nothing(spark, scratch):
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([("a", "the"), ("b", passage)], "item_id string, text string").write.parquet(
+        f"{scratch}/benchmark.parquet")
+    documents = spark.createDataFrame([(1, "The cat and the dog"), (2, f"so {passage}")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, documents, scratch).collect()] == [1]

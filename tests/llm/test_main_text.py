@@ -41,6 +41,14 @@ def test_articles_of_the_pages_table(spark, sf001):
      f"{BODY}\n\n{BODY}"),
     (f"<div class='layout-sidebar'><div class='elementor-widget'><p>{BODY}</p><p>{BODY}</p></div>"
      f"<div class=sidebar>See also</div></div>", f"{BODY}\n\n{BODY}"),
+    *[(f"<body><{tag}><h1>Title</h1><p>{BODY}</p><p>{BODY}</p></{tag}><div id=comments class=comments-area>"
+       + f"<div class=comment><p>{BODY} I agree.</p></div>" * 12 + "</div></body>", f"Title\n\n{BODY}\n\n{BODY}")
+      for tag in ("article", "div")],
+    (f"<div class='post comments-open'><h1>Title</h1><p>{BODY}</p></div>", f"Title\n\n{BODY}"),
+    (f"<div>{f'<div class=elementor-widget><p>{BODY}</p><p>{BODY}</p></div>' * 3}</div>", "\n\n".join([BODY] * 6)),
+    (f"<article><h1>Title</h1><p>{BODY}</p><h2 id=related-work>Related work</h2><p>{BODY}</p>"
+     f"<section id=cookies><h2>Cookies</h2><p>{BODY}</p></section><div id=comments><p>{BODY} No.</p></div></article>",
+     f"Title\n\n{BODY}\n\nRelated work\n\n{BODY}\n\nCookies\n\n{BODY}"),
 ])
 def test_pages(page, text):
     assert main_text(page) == text
