@@ -19,6 +19,9 @@ from llm.personal_data import find_personal_data
 from llm.quality_rules import apply_rules
 from llm.subwords import encode_texts
 
+#: Benchmark words in a row from which a document counts as leaked.
+LEAKED_WORDS = 10
+
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop poor documents, and lines that many documents of a source share."""
@@ -31,9 +34,13 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, tables_dir
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents with a passage of the ``benchmark`` table."""
+    """Drop documents with LEAKED_WORDS words in a row from the ``benchmark`` table.
+
+    Items may be as short as "yes", which says nothing about the documents that contain it.
+    """
     found = find_benchmark_passages(documents, read_table(spark, tables_dir, "benchmark"))
-    return found.where(F.size("hits") == 0).select(*documents.columns)
+    leaked = F.exists("hits", lambda hit: hit["end"] - hit["start"] >= LEAKED_WORDS)
+    return found.where(~leaked).select(*documents.columns)
 
 
 def redact_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
