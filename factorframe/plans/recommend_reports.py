@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from factorframe.operators.fold_in import fold_in_rows
 from factorframe.operators.recommend import top_k
+from factorframe.operators.segments import segment_vectors
 from factorframe.plans.models import serving_model
+from factorframe.session import checkpoint_dir
+from factorframe.sinks.side_table import set_aside
 from factorframe.sources.factor_text import nonzero, usable_vectors
 from factorframe.sources.tables import read_observations, read_table
 
 #: Rank of the serving run, and the penalty on the vector of a viewer new to it.
 RANK, NEW_VIEWER_REG = 10, 0.1
+#: Segments of viewers, and favourite titles named for each.
+SEGMENTS, FAVOURITES = 8, 10
 
 
 def _catalogue(spark, tables_dir, H):
@@ -67,6 +72,24 @@ def recommend_new_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
                               exclude=_pairs(spark, tables_dir, "ratings")))
 
 
+def viewer_taste_segments(spark: SparkSession, tables_dir: str, favourites_path: str | None = None) -> DataFrame:
+    """Each viewer's segment of like taste and the distance from its centre.
+
+    The titles with the highest mean prediction in each segment are written to ``favourites_path``, or
+    beside the checkpoints: ``segment, rank, title_id, name, prediction``.
+    """
+    checkpoint_dir(spark)
+    W, H = serving_model(spark, tables_dir)
+    viewers, centres = segment_vectors(usable_vectors(W), SEGMENTS)
+    # A segment's mean prediction is that of its mean vector.
+    tastes = spark.createDataFrame([*enumerate(centres)], "id long, factors array<double>")
+    names = read_table(spark, tables_dir, "titles").select("title_id", "name")
+    best = top_k(spark, tastes, _catalogue(spark, tables_dir, H), k=FAVOURITES)
+    set_aside(best.select(F.col("qid").cast("int").alias("segment"), "rank", (F.col("iid") + 1).alias("title_id"),
+                          F.col("score").alias("prediction")).join(names, "title_id"), "segment-favourites", favourites_path)
+    return viewers.select((F.col("id") + 1).alias("viewer_id"), "segment", "distance")
+
+
 def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many recommended titles the viewers went on to rate, against recommending popular ones."""
     W, H = serving_model(spark, tables_dir)
