@@ -27,6 +27,8 @@ LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
 TERMS_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)(-[^/.]*)?[0-9.]*(\.(txt|md|rst|html?|lesser|lib))?$"
 #: The licence of a folder whose terms aren't known.
 UNKNOWN = "unknown"
+#: Where a paragraph ends: at lines without a letter or digit, such as a bare comment mark, and before numbered clauses.
+PARAGRAPH_END = r"\n[^0-9A-Za-z]*\n|\n(?=[^0-9A-Za-z\n]*[0-9]{1,2}[.)][ \t])"
 #: A licence expression after its tag.
 SPDX_TAG = "SPDX-License-Identifier:"
 _SPDX = SPDX_TAG + r"[ \t]*(\(*[A-Za-z0-9.+-]+\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*[A-Za-z0-9.+-]+\)*)*)"
@@ -196,7 +198,7 @@ def scan_licenses(files: DataFrame) -> DataFrame:
 
     spark = files.sparkSession
     weights = F.broadcast(spark.createDataFrame(weights, "notice int, name string, n_versions int, term string, weight double, is_version int"))
-    passages = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n")))
+    passages = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", PARAGRAPH_END)))
     deciding = F.array(*map(F.lit, sorted(deciding)))
     is_candidate = F.arrays_overlap(words, deciding)
     passages = F.filter(passages, lambda passage: F.arrays_overlap(terms(passage), deciding))

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from factorframe.sources.tables import read_table
-from llm.license_scan import LEAST_SCORE, RARE_SHARE, TEMPLATES, scan_licenses, versions
+from llm.license_scan import LEAST_SCORE, PARAGRAPH_END, RARE_SHARE, TEMPLATES, scan_licenses, versions
 
 APACHE = "Licensed under the Apache License, Version 2.0."
 FILES = [
@@ -31,7 +31,7 @@ def plain_best(texts):
     result = []
     for text in texts:
         best = (0, None)
-        for passage in {*(text or "").split("\n"), *re.split(r"\n\s*\n", text or "")}:
+        for passage in {*(text or "").split("\n"), *re.split(PARAGRAPH_END, text or "")}:
             if own := vector(passage):
                 best = max([best, *((sum(own.get(t, 0) * x for t, x in v.items()) / length(own) / length(v), n)
                                     for n, v, stated in templates if stated <= own.keys())], key=lambda b: (b[0], b[1] or ""))
@@ -87,3 +87,21 @@ def test_versions_and_close_licences(spark):
     files = files.union(spark.range(2000).selectExpr("concat('x', id)", "'int main of the file'"))
     found = {r.path: r.own_license for r in scan_licenses(files).where("own_license is not null").collect()}
     assert found == {f"{i}.c": name for i, name in enumerate(cases.values())}
+
+
+def test_headers_inside_comments(spark):
+    conditions, rest = (re.sub(r"\s+", " ", TEMPLATES[name][1 + i]) for i, name in enumerate(("BSD-2-Clause", "BSD-3-Clause")))
+    clauses = ["1. Redistributions of source code must retain the above copyright notice.",
+               "2. Redistributions in binary form must reproduce the above copyright notice.", f"3. {rest}"]
+    wrap = lambda text: re.findall(r".{1,70}(?: |$)", text)
+    files = []
+    for first, mark, last in (("#", "#", "#"), ("//", "//", "//"), ("/*", " *", " */"), ("", "", "")):
+        for between in ([], [""]):
+            for kept, name in ((3, "BSD-3-Clause"), (2, "BSD-2-Clause")):
+                lines = [*wrap(f"{conditions}:"), ""]
+                for clause in clauses[:kept]:
+                    lines += wrap(clause) + between
+                text = "\n".join([first, *(f"{mark} {line}".rstrip() for line in lines), last, "import os"])
+                files.append((f"f{len(files)}.py", text, name))
+    df = spark.createDataFrame(files, "path string, text string, expected string")
+    assert [r.asDict() for r in scan_licenses(df).where("own_license is distinct from expected").collect()] == []
