@@ -20,8 +20,10 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 #: Independent documents of one host that may share a line.
 MOST_SHARED = 20
-#: Percentage of a host's independent documents that may share a line, so that ordinary lines stay on large hosts too.
+#: Percentage of a host's independent documents that may share a short line, such as "Thank you.", which large hosts repeat by chance.
 MOST_SHARED_PERCENT = 10
+#: Characters, without white space, from which a line is too long to recur by chance.
+LONG_LINE = 60
 #: Percentage of a document's words that must remain once shared lines are gone.
 LEAST_REMAINING = 50
 #: Near copies are found by BANDS keys of BAND_SIZE word windows each, out of the SKETCH with the least hashes.
@@ -96,8 +98,9 @@ def repeated_words(windows: Column) -> Column:
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line without regard to case, digits and white space."""
-    return F.xxhash64(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), f"{_SPACE}+", ""))
+    """Hash of a line without regard to case, digits and white space; odd if the line is a long one."""
+    bare = F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), f"{_SPACE}+", "")
+    return let(bare, lambda b: F.shiftleft(F.xxhash64(b), 1) + (F.length(b) >= LONG_LINE).cast("long"))
 
 
 def measure(documents: DataFrame) -> DataFrame:
@@ -114,7 +117,7 @@ def measure(documents: DataFrame) -> DataFrame:
     1/n of a document, where n is the largest number of documents that have one of its copy_keys or
     its whole text. Lines that occur together don't hide each other: a document counts in full
     unless most of its text is that of others. A line is shared if it is in more than MOST_SHARED
-    of these documents and in more than MOST_SHARED_PERCENT of all that the host has.
+    of these documents and, unless it is a long one, in more than MOST_SHARED_PERCENT of all that the host has.
     """
     words = words_of(F.col("text"))
     lines = F.transform(lines_of(F.col("text")), lambda line: F.struct(
@@ -146,7 +149,8 @@ def measure(documents: DataFrame) -> DataFrame:
               .groupBy("host", "key").agg(F.sum("part").alias("n_documents"))
               .where(F.col("n_documents") > MOST_SHARED * BILLION)
               .join(parts.groupBy("host").agg(F.sum("part").alias("n_all")), "host")
-              .where(F.col("n_documents") > F.col("n_all") / 100 * MOST_SHARED_PERCENT).select("host", "key"))
+              .where((F.col("key") % 2 != 0) | (F.col("n_documents") > F.col("n_all") / 100 * MOST_SHARED_PERCENT))
+              .select("host", "key"))
     lines = rows.select("row_id", host, F.inline("lines"))
     removed = (lines.join(shared, ["host", "key"]).groupBy("row_id")
                .agg(F.sum("n_words").alias("n_shared_words"), F.collect_set("key").alias("shared_lines")))

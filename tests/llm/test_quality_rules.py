@@ -74,3 +74,10 @@ def test_ordinary_lines_stay_on_large_hosts(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
     texts = {r.doc_id: r.text for r in apply_rules(df).collect()}
     assert texts == {i: t.rsplit("\n", 1)[0] for i, t, _ in rows}
+
+
+def test_long_shared_lines_go_from_large_hosts(spark):
+    menu = prose("menu", 30)
+    rows = [(i, f"{menu}\n{prose(i)}" if i % 12 == 0 else prose(i), "a") for i in range(1000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in apply_rules(df).collect()} == {i: t.removeprefix(f"{menu}\n") for i, t, _ in rows}
