@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from factorframe.sources.tables import read_table
 from llm.components import connected_components, stored
+from llm.keyed_joins import join_counted, with_hash_near
 from llm.words import chunks, mix, text_chunks, word_hashes
 
 SHINGLE_WORDS = 5
@@ -33,8 +34,6 @@ BANDS = 21
 SIGNATURE = BAND_ROWS * BANDS
 #: Shingles of one side of a tile, which bounds the memory of a comparing task.
 TILE_SHINGLES = 1_000_000
-#: Distinct numbers in the filter that picks the texts to compare.
-FILTER_SLOTS = 1 << 20
 
 _WEIGHTS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _STEP = 0x9E3779B97F4A7C15
@@ -226,39 +225,35 @@ def _grouped(documents: DataFrame, percent: int) -> DataFrame:
     hints = members.join(buckets.where("n > 1"), "band").select("set_id", "least")
     clusters = connected_components(hints).toDF("set_id", "cluster")
 
-    links = _confirmed(documents, rows, clusters, percent)
+    # Copies are combined before they are shuffled, so a set of any number of documents is one row from here on.
+    sets = stored(rows.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_hash")).alias("text_key"),
+        F.first("n_shingles").alias("n_shingles"), F.count("*").alias("n_copies")), "sets")
+    links = _confirmed(documents, sets.join(clusters, "set_id"), percent)
     groups = connected_components(links).toDF("set_id", "group_id")
-    firsts = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    linked = stored(firsts.join(groups, "set_id"), "groups")
+    linked = stored(sets.select("set_id", "first_id").join(groups, "set_id"), "groups")
     least = linked.groupBy("group_id").agg(F.min("first_id").alias("component_id"))
     linked = linked.join(least, "group_id").select("set_id", "group_id", "component_id")
-    found = firsts.join(linked, "set_id", "left").select(
+    found = stored(sets.join(linked, "set_id", "left").select(
         "set_id", F.coalesce("group_id", "set_id").alias("group_id"),
-        F.coalesce("component_id", "first_id").alias("component_id"))
-    return (rows.join(found, "set_id", "left")
+        F.coalesce("component_id", "first_id").alias("component_id"), "n_copies"), "found")
+    return (join_counted(rows.drop("bands"), found, "set_id", "n_copies")
             .select("doc_id", "text_hash", "n_shingles", "group_id",
                     F.when(F.col("set_id").isNull(), F.col("doc_id"))
                     .otherwise(F.col("component_id")).alias("component_id")))
 
 
-def _confirmed(documents: DataFrame, rows: DataFrame, clusters: DataFrame,
-               percent: int) -> DataFrame:
+def _confirmed(documents: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between classes of one cluster that reach the similarity."""
     # One document stands for each class. Its text is fetched by id and hash, since an
     # id may be null or occur with different texts.
-    stand_ins = stored(
-        rows.join(clusters, "set_id").groupBy("set_id", "cluster")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("text_key"),
-             F.first("n_shingles").alias("n_shingles")), "members")
+    stand_ins = stored(members.select("set_id", "cluster", "text_key", "n_shingles"), "members")
     blocks = stand_ins.groupBy("cluster").agg(
         F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("n_blocks"))
     placed = (stand_ins.join(blocks, "cluster")
               .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("n_blocks"))))
-    # Most documents are in no cluster. A filter of at most FILTER_SLOTS numbers, small
-    # enough to broadcast at any scale, keeps nearly all of their texts out of the shuffle.
-    slot = lambda text_hash: F.pmod(text_hash, F.lit(FILTER_SLOTS))
-    slots = stand_ins.select(slot(F.col("text_key.text_hash")).alias("slot")).distinct()
-    near = documents.join(F.broadcast(slots), slot(F.col("text_hash")) == slots["slot"], "left_semi")
+    # Most documents are in no cluster, and their texts stay where they are.
+    near = with_hash_near(documents, stand_ins.select("text_key.text_hash"), "text_hash")
     texts = near.join(
         placed, F.col("text_key").eqNullSafe(F.struct("doc_id", "text_hash"))
     ).dropDuplicates(["set_id"])

@@ -5,9 +5,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, shingle_sets, signatures
 from factorframe.sources.tables import read_table
+from llm.keyed_joins import with_hash_near
+from llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, shingle_sets, signatures
 
 
 def plain_groups(rows, percent, width=5):
@@ -92,3 +94,11 @@ def test_signatures_estimate_the_similarity():
         both = len(np.intersect1d(sets[i], sets[j]))
         errors.append((rows[i] == rows[j]).mean() - both / (len(sets[i]) + len(sets[j]) - both))
     assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.05
+
+
+def test_filter_lets_all_wanted_rows_and_few_others_through(spark):
+    rows = spark.range(40_000).select("id", F.when(F.col("id") > 0, F.xxhash64("id")).alias("hash"))
+    near = with_hash_near(rows, rows.where("id % 20 = 1").select("hash"), "hash")
+    found = {r.id for r in near.collect()}
+    assert found >= set(range(1, 40_000, 20)) and len(found) < 2000 + 38_000 / 10
+    assert with_hash_near(rows, rows.select("hash").limit(0), "hash").count() == 0
