@@ -268,3 +268,17 @@ def _confirmed(documents: DataFrame, members: DataFrame, percent: int) -> DataFr
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 distinct shingles."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), percent=85)
+
+
+def near_duplicate_rate_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, how many documents go if one of each group of near duplicates stays.
+
+    Groups reach across sources. Case, punctuation and white space don't matter: words are runs of
+    letters, combining marks and digits.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    words = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{Nd}]+", " ")
+    groups = near_duplicate_groups(documents.select("doc_id", words.alias("text")), percent=80)
+    return (documents.select("doc_id", "source").join(groups, "doc_id").groupBy("source")
+            .agg(F.count("*").alias("n_documents"), F.count_if(~F.col("kept")).alias("n_dropped"))
+            .withColumn("drop_rate", F.col("n_dropped") / F.col("n_documents")))

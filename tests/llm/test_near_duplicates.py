@@ -1,6 +1,8 @@
 """Near-duplicate groups against a plain comparison of all pairs."""
 
 import re
+import unicodedata
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from factorframe.sources.tables import read_table
 from llm.keyed_joins import with_hash_near
-from llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, shingle_sets, signatures
+from llm.near_duplicates import (drop_near_duplicates, near_duplicate_groups, near_duplicate_rate_by_source, shingle_sets,
+                                 signatures)
 
 
 def plain_groups(rows, percent, width=5):
@@ -102,3 +105,18 @@ def test_filter_lets_all_wanted_rows_and_few_others_through(spark):
     found = {r.id for r in near.collect()}
     assert found >= set(range(1, 40_000, 20)) and len(found) < 2000 + 38_000 / 10
     assert with_hash_near(rows, rows.select("hash").limit(0), "hash").count() == 0
+
+
+def test_rate_by_source(spark, sf0001):
+    rows = read_table(spark, sf0001, "documents").select("doc_id", "text", "source").collect()
+    # The text's words as the report sees them: everything else becomes a space.
+    bare = [(r.doc_id, r.text and "".join(c if unicodedata.category(c)[0] in "LM" or c.isdecimal() else " " for c in r.text.lower()))
+            for r in rows]
+    source_of = {r.doc_id: r.source for r in rows}
+    dropped = lambda percent: Counter(source_of[doc_id] for doc_id, *_, kept in plain_groups(bare, percent) if not kept)
+    most, least, total = dropped(75), dropped(85), Counter(r.source for r in rows)
+    found = {r.source: r for r in near_duplicate_rate_by_source(spark, sf0001).collect()}
+    assert found.keys() == total.keys() and sum(most.values())
+    for source, r in found.items():
+        assert r.n_documents == total[source] and r.drop_rate == r.n_dropped / r.n_documents
+        assert least[source] <= r.n_dropped <= most[source]
