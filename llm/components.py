@@ -2,16 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe.session import scratch_path
 
 
+#: Where ``stored`` notes the tables it writes, within a block of ``temporary_tables``.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, earlier: list[str] | None = None) -> Iterator[list[str]]:
+    """Delete what ``stored`` writes within this block when it ends, also after an error.
+
+    Gives the list of these tables' paths, in the order written; take one out to keep it. ``earlier`` are tables
+    kept from previous blocks, which go too. Results must be written before the block ends.
+    """
+    made = list(earlier or [])
+    token = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(token)
+        for path in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back, cutting its lineage."""
     spark = df.sparkSession
     path = scratch_path(spark, label)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
