@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe.sources.tables import read_table
-from llm.components import stored
+from llm.components import stored, temporary_tables
 from llm.decontamination import find_benchmark_passages
 from llm.near_duplicates import drop_near_duplicates
 from llm.personal_data import find_personal_data
@@ -65,8 +65,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the whole ``documents`` table of a folder of tables."""
-    documents = read_table(spark, tables_dir, "documents")
+    """All stages over the whole ``documents`` table of a folder of tables.
+
+    A stage's result is deleted once the next one's is written, so only the last one stays.
+    """
+    documents, before = read_table(spark, tables_dir, "documents"), []
     for name, stage in STAGES:
-        documents = stored(stage(spark, documents, tables_dir), name)
+        with temporary_tables(spark, before) as made:
+            documents = stored(stage(spark, documents, tables_dir), name)
+            before = [made.pop()]
     return documents
