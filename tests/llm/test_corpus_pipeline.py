@@ -1,13 +1,20 @@
 """The pipeline as a whole: every stage's decisions hold in its result."""
 
+import os
+from urllib.parse import urlparse
+
 import corpus_pipeline
+from factorframe.session import checkpoint_dir
 from factorframe.sources.tables import read_table
 from llm.quality_rules import measure
 
 
 def test_run(spark, sf001):
     documents = read_table(spark, sf001, "documents")
+    folder = urlparse(checkpoint_dir(spark)).path
+    there = set(os.listdir(folder))
     result = corpus_pipeline.run(spark, sf001)
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - there] == [corpus_pipeline.STAGES[-1][0]]
     ids = {r.doc_id for r in result.select("doc_id").collect()}
     good = {r.doc_id for r in measure(documents).where("kept").collect()}
     assert ids < good and len(ids) > 0.6 * len(good)
