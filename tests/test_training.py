@@ -71,6 +71,31 @@ def test_blocked_fit_matches_plain_loop(spark, d, epochs):
         np.testing.assert_allclose(vec, (w if side == "W" else h)[i], rtol=1e-10, atol=1e-12)
 
 
+@pytest.mark.parametrize("d", [1, 3])
+def test_sliced_blocks_match_plain_loop(spark, d, monkeypatch):
+    """No task gets a whole block, also where one column has most of the ratings (which are made up)."""
+    monkeypatch.setattr("factorframe.operators.training.SLICE", 300)
+    rng = np.random.default_rng(4)
+    rows = [(int(rng.integers(0, 400)), 2 if rng.random() < 0.6 else int(rng.integers(0, 40)), float(rng.integers(1, 6)), t // 3)
+            for t in range(3000)]
+    obs = spark.createDataFrame(rows, OBS_SCHEMA).repartition(4)
+    cfg = SGDConfig(rank=3, num_blocks=d, epochs=2, beta=0.6, reg=0.1, init_mean=0.5)
+    fit = BlockedFit(spark, obs, {0: cfg}, order_cols=["t"])
+    try:
+        largest = fit._rows(F.col("stratum") >= 0).groupBy("stratum", "slice", "route").count().agg(F.max("count")).first()[0]
+    finally:
+        fit.close()
+    assert largest < 2 * 300
+    start = as_dict(factorize(spark, obs, replace(cfg, epochs=0)).factors)
+    found = factorize(spark, obs, cfg, order_cols=["t"], track_loss=True)
+    got = as_dict(found.factors)
+    ordered = [r[:3] for r in sorted(rows, key=lambda r: (r[3], *r[:3]))]
+    w, h = dsgd(ordered, *({i: v for (of, i), v in start.items() if of == side} for side in "WH"), 3, d, 2, 0.6, 0.1)
+    for (side, i), vec in got.items():
+        np.testing.assert_allclose(vec, (w if side == "W" else h)[i], rtol=1e-10, atol=1e-12)
+    assert found.history[-1][1] == pytest.approx(sum((v - w[i] @ h[j]) ** 2 for i, j, v in ordered), rel=1e-9)
+
+
 def test_zero_epochs_returns_start(spark):
     rows = small_matrix()
     obs = spark.createDataFrame(rows, OBS_SCHEMA)
