@@ -82,7 +82,7 @@ def test_sliced_blocks_match_plain_loop(spark, d, monkeypatch):
     cfg = SGDConfig(rank=3, num_blocks=d, epochs=2, beta=0.6, reg=0.1, init_mean=0.5)
     fit = BlockedFit(spark, obs, {0: cfg}, order_cols=["t"])
     try:
-        largest = fit._rows(F.col("stratum") >= 0).groupBy("stratum", "slice", "route").count().agg(F.max("count")).first()[0]
+        largest = fit._rows(F.col("stratum") >= 0).groupBy("stratum", "slice", "route").agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0]
     finally:
         fit.close()
     assert largest < 2 * 300
