@@ -6,11 +6,14 @@ import datetime as dt
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from factorframe.operators.factors import init_factors, observed_ids
 from factorframe.operators.matrix import assign_blocks
+from factorframe.operators import training
 from factorframe.operators.training import BlockedFit, SGDConfig, factorize, factorize_by_group, factorize_together
 from factorframe.plans import training_reports
 from factorframe.plans.fit_jobs import FitJob, fit_and_score, run_fit
@@ -96,6 +99,15 @@ def test_sliced_blocks_match_plain_loop(spark, d, monkeypatch):
     assert found.history[-1][1] == pytest.approx(sum((v - w[i] @ h[j]) ** 2 for i, j, v in ordered), rel=1e-9)
 
 
+def test_a_task_plans_one_slice(spark, monkeypatch):
+    monkeypatch.setattr(training, "SLICE", 300)
+    obs = spark.range(3000, numPartitions=4).selectExpr(
+        "id % 2 AS block", "id AS _o0", "id % 400 AS row_id", "id * id % 37 AS col_id", "1.0D AS value")
+    planned = training.plan_slices(obs, 3000, ["block"], 1).groupBy(F.spark_partition_id()).agg(F.sum("n").alias("n"))
+    sizes = [r["n"] for r in planned.collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 2 * 300
+
+
 def test_zero_epochs_returns_start(spark):
     rows = small_matrix()
     obs = spark.createDataFrame(rows, OBS_SCHEMA)
