@@ -108,6 +108,34 @@ def test_a_task_plans_one_slice(spark, monkeypatch):
     assert sum(sizes) == 3000 and max(sizes) < 2 * 300
 
 
+def test_no_task_holds_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(training, "SLICE", 100)
+    monkeypatch.setattr(training, "SLICES_AT_ONCE", 2)
+    made, size = training._group_kernel, training.PACKED.itemsize
+
+    def checked(*args):
+        kernel = made(*args)
+
+        def run(left, right):
+            assert not left.num_rows or pc.sum(pc.binary_length(left.column("ratings"))).as_py() < 4 * 100 * size
+            return kernel(left, right)
+        return run
+
+    monkeypatch.setattr(training, "_group_kernel", checked)
+    rng = np.random.default_rng(8)  # made-up ratings
+    rows = [(int(rng.integers(0, 90)), int(rng.integers(0, 20)), float(rng.integers(1, 6)), t) for t in range(900)]
+    obs = spark.createDataFrame(rows, OBS_SCHEMA).withColumn("g", F.when(F.col("t") % 9 > 0, "large"))
+    start = start_frame(spark, {i: [0.5, 0.4] for i in range(90)}, {j: [0.3, 0.6] for j in range(20)})
+    found = factorize_by_group(obs, ["g"], SGDConfig(rank=2, epochs=2), start, ["t"]).collect()
+    for g in (None, "large"):
+        own = [r[:3] for r in rows if (r[3] % 9 > 0) == (g is not None)]
+        w, h = dsgd(own, {i: [0.5, 0.4] for i in range(90)}, {j: [0.3, 0.6] for j in range(20)}, 2, 1, 2, 0.6, 0.1)
+        got = {(r["side"], r["id"]): r["factors"] for r in found if r["g"] == g}
+        assert set(got) == {("W", r[0]) for r in own} | {("H", r[1]) for r in own}
+        for (side, i), vec in got.items():
+            np.testing.assert_allclose(vec, (w if side == "W" else h)[i], rtol=1e-10)
+
+
 def test_zero_epochs_returns_start(spark):
     rows = small_matrix()
     obs = spark.createDataFrame(rows, OBS_SCHEMA)
