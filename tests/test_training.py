@@ -136,6 +136,15 @@ def test_no_task_holds_a_large_group(spark, monkeypatch):
             np.testing.assert_allclose(vec, (w if side == "W" else h)[i], rtol=1e-10)
 
 
+def test_models_train_side_by_side(spark):
+    fit = BlockedFit(spark, spark.createDataFrame(small_matrix(), OBS_SCHEMA), {m: SGDConfig(rank=2, num_blocks=2, seed=m) for m in range(4)})
+    try:
+        count = lambda left, right: pa.table({"n": [len(pc.unique(right.column("model")))]})
+        assert [r["n"] for r in fit.blocks(0, count, "n long").collect()] == [1] * 8
+    finally:
+        fit.close()
+
+
 def test_zero_epochs_returns_start(spark):
     rows = small_matrix()
     obs = spark.createDataFrame(rows, OBS_SCHEMA)
