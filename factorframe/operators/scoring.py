@@ -19,6 +19,8 @@ from factorframe.functions.vectors import dot_or_zero, is_all_zero, known_ranks,
 
 #: Products of components that one aggregation computes for each cell; Spark compiles them all.
 PRODUCTS_AT_ONCE = 400
+#: About how many cells a task predicts when all are wanted.
+CELLS_OF_A_TASK = 20_000_000
 
 
 def _side(vectors: DataFrame, key: str, name: str, *keys: str) -> DataFrame:
@@ -39,16 +41,17 @@ def reconstruct(W: DataFrame, H: DataFrame, n_cols: int) -> DataFrame:
     """Every cell ``(row_id, col_id)`` with ``row_id`` from ``W`` and ``col_id < n_cols``.
 
     The result has ``|W| × n_cols`` rows by definition, so filter ``W`` to the
-    rows you need first. Each row vector fans out over the column range and
-    meets its column vector by an equi-join on ``col_id``; a column without a
-    vector predicts 0.
+    rows you need first. The row vectors are dealt out evenly, as a saved file may lie in one
+    partition. Each then fans out over the column range and meets its column vector by an
+    equi-join on ``col_id``; a column without a vector predicts 0.
     """
     if n_cols <= 0:
         return W.select(F.col("id").alias("row_id"), F.lit(None).cast("long").alias("col_id"),
                         F.lit(None).cast("double").alias("prediction")).where(F.lit(False))
-    cells = W.select(F.col("id").alias("row_id"), F.col("factors").alias("_w"),
-                     F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_cols - 1).cast("long")))
-                     .alias("col_id"))
+    tasks = max(W.sparkSession.sparkContext.defaultParallelism, W.count() * n_cols // CELLS_OF_A_TASK)
+    cells = W.repartition(tasks, "id").select(
+        F.col("id").alias("row_id"), F.col("factors").alias("_w"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_cols - 1).cast("long"))).alias("col_id"))
     return (cells.join(_side(H, "col_id", "_h"), "col_id", "left")
             .select("row_id", "col_id", dot_or_zero(F.col("_w"), F.col("_h"), known_ranks(W, H)).alias("prediction")))
 

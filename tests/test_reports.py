@@ -6,7 +6,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from factorframe.operators import scoring
 from factorframe.operators.recommend import top_k
 from factorframe.plans import file_reports, matrix_reports, model_reports, recommend_reports, request_reports
 from factorframe.plans.models import serving_model
@@ -203,3 +205,15 @@ def test_retrieval_in_chunks_ranks_ties_by_id(spark, approximate):
         if not approximate:
             assert found == want
     assert top_k(spark, frame(range(5)), frame([]), k=4, approximate=approximate).count() == 0
+
+
+def test_dense_product_of_one_partition_uses_all_cores(spark, scratch):
+    def vectors(n):
+        rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(n)], "id long, factors array<double>")
+        rows.coalesce(1).write.parquet(f"{scratch}/{n}")
+        return spark.read.parquet(f"{scratch}/{n}")
+
+    cells = scoring.reconstruct(vectors(200), vectors(6), 7).withColumn("task", F.spark_partition_id()).collect()
+    assert {(r["row_id"], r["col_id"]): r["prediction"] for r in cells} == {
+        (i, j): i * j + 1.0 if j < 6 else 0.0 for i in range(200) for j in range(7)}
+    assert len({r["task"] for r in cells}) == spark.sparkContext.defaultParallelism
