@@ -136,6 +136,17 @@ def test_no_task_holds_a_large_group(spark, monkeypatch):
             np.testing.assert_allclose(vec, (w if side == "W" else h)[i], rtol=1e-10)
 
 
+def test_a_task_copies_neither_its_ratings_nor_its_new_vectors():
+    rows = {"model": [None, 0], "id": [None, 3], "degree": [None, 5], "factors": pa.array([None, [0.5, 0.4]], pa.list_(pa.float64()))}
+    left = pa.table({"stratum": pa.array([0, -1], pa.int32()), "slice": pa.array([0, 0], pa.int32()),
+                     "ratings": pa.array([np.zeros(5, training.PACKED).tobytes(), None], pa.binary()), **rows})
+    (packs, _, _, parts), = training._each_model(left, pa.table(rows).slice(1), {0: SGDConfig(rank=2)}, False)
+    place = lambda table: table.column("ratings").chunk(0).buffers()[2].address
+    assert place(packs) == place(left) and [len(ratings) for ratings in training._slices(packs)] == [5]
+    made = training._state_table(parts, 2).column("factors").chunks
+    assert [chunk.values.buffers()[1].address for chunk in made] == [parts[side][2].ctypes.data for side in "WH"]
+
+
 def test_models_train_side_by_side(spark):
     fit = BlockedFit(spark, spark.createDataFrame(small_matrix(), OBS_SCHEMA), {m: SGDConfig(rank=2, num_blocks=2, seed=m) for m in range(4)})
     try:
