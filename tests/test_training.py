@@ -108,6 +108,21 @@ def test_a_task_plans_one_slice(spark, monkeypatch):
     assert sum(sizes) == 3000 and max(sizes) < 2 * 300
 
 
+def test_ids_of_a_large_matrix_are_counted_by_more_tasks_than_blocks(spark, monkeypatch):
+    monkeypatch.setattr(training, "SLICE", 100)
+    obs = spark.range(3000, numPartitions=4).selectExpr("id % 400 AS row_id", "id * id % 37 AS col_id", "1.0D AS value")
+    fit = BlockedFit(spark, obs, {0: SGDConfig(rank=2, num_blocks=2)})
+    try:
+        degrees = fit._count_degrees()
+        found = {(r["side"], r["id"]): r["degree"] for r in degrees.collect()}
+        # Each scan has a task for each of the two buckets.
+        assert degrees._jdf.queryExecution().executedPlan().toString().count("Bucketed: true") > 1
+    finally:
+        fit.close()
+    for side, name in (("W", "row_id"), ("H", "col_id")):
+        assert {i: n for (of, i), n in found.items() if of == side} == {r[name]: r["count"] for r in obs.groupBy(name).count().collect()}
+
+
 def test_no_task_holds_a_large_group(spark, monkeypatch):
     monkeypatch.setattr(training, "SLICE", 100)
     monkeypatch.setattr(training, "SLICES_AT_ONCE", 2)
